@@ -25,3 +25,21 @@ def top_n(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: i
     the shuffle."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def global_position(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """``df`` with a 1-based position over the whole table in ``order``
+    (which must end in a unique key), without moving all rows to one task.
+
+    Rows are range-partitioned on the order, numbered within each range, and
+    shifted by the row counts of the earlier ranges; only that small table
+    of per-range counts is gathered."""
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset", F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+    joined = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    position = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int")
+    return joined.withColumn(name, position).drop("_part", "_local", "_offset")

@@ -15,7 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
-from menulytics.operators import cleaning, performance
+from menulytics.operators import (bookings, cleaning, diagnostics, insights, matching, performance, quality,
+                                  rankings, scenarios, staff, timeline)
 from menulytics.sources.tables import read_table
 
 
@@ -134,6 +135,116 @@ class ChainAnalysis:
     def category_summary(self) -> DataFrame:
         return performance.category_summary(self.item_performance)
 
+    @cached_property
+    def scenario_suite(self) -> DataFrame:
+        return scenarios.scenario_suite(self.tagged, self.cfg)
+
+    # ------------------------------------------------------------ lines priced
+    @cached_property
+    def typed_waste(self) -> DataFrame:
+        return cleaning.typed_waste(self.waste_logs)
+
+    @cached_property
+    def priced_lines(self) -> DataFrame:
+        return matching.price_lines(self.clean_order_lines, self.clean_menu)
+
+    @cached_property
+    def staff_performance(self) -> DataFrame:
+        return staff.staff_performance(self.priced_lines, self.staff_roster, self.cfg)
+
+    @cached_property
+    def booking_summary(self) -> DataFrame:
+        return bookings.booking_summary(self.current_bookings)
+
+    # ------------------------------------------------------------ time
+    @cached_property
+    def time_granularity(self) -> DataFrame:
+        return timeline.time_granularity(self.lines_sites, self.clean_order_lines)
+
+    @cached_property
+    def line_gp_after_waste(self) -> DataFrame:
+        return timeline.line_gp_after_waste(self.clean_order_lines, self.item_performance)
+
+    @cached_property
+    def weekday_performance(self) -> DataFrame:
+        return timeline.weekday_performance(self.line_gp_after_waste)
+
+    @cached_property
+    def daypart_performance(self) -> DataFrame:
+        return timeline.daypart_performance(self.line_gp_after_waste, self.time_granularity)
+
+    # ------------------------------------------------------------ quality
+    @cached_property
+    def validate_menu(self) -> DataFrame:
+        return quality.validate_menu(self.lines_sites, self.clean_menu)
+
+    @cached_property
+    def validate_orders(self) -> DataFrame:
+        return quality.validate_orders(self.lines_sites, self.clean_order_lines, self.cost_waste)
+
+    @cached_property
+    def data_quality_report(self) -> DataFrame:
+        return quality.data_quality_report(self.lines_sites, self.clean_menu, self.clean_order_lines,
+                                           self.cost_waste, self.staff_roster, self.current_bookings)
+
+    @cached_property
+    def reliability(self) -> DataFrame:
+        return quality.reliability_score(self.data_quality_report)
+
+    # ------------------------------------------------------------ insights
+    @cached_property
+    def issues(self) -> DataFrame:
+        inputs = insights.insight_inputs(self.classified, self.category_summary, self.topline)
+        return insights.item_issue_detection(inputs)
+
+    @cached_property
+    def opportunity_range(self) -> DataFrame:
+        return insights.opportunity_range(self.item_performance, self.topline, cfg=self.cfg)
+
+    @cached_property
+    def item_insights(self) -> DataFrame:
+        return insights.item_insights(self.issues, self.classified, self.opportunity_range, self.reliability)
+
+    @cached_property
+    def insight_summary(self) -> DataFrame:
+        return insights.insight_summary(self.lines_sites, self.item_insights, self.topline, self.reliability,
+                                        self.item_performance)
+
+    @cached_property
+    def opportunity_list(self) -> DataFrame:
+        return rankings.opportunity_list(self.tagged, self.category_summary, self.topline, self.booking_summary)
+
+    @cached_property
+    def risk_list(self) -> DataFrame:
+        return rankings.risk_list(self.tagged, self.category_summary, self.topline)
+
+    # ------------------------------------------------------------ raw diagnostics
+    @cached_property
+    def diagnose_menu(self) -> DataFrame:
+        return diagnostics.diagnose_menu(self.lines_sites, self.latest_menu)
+
+    @cached_property
+    def diagnose_sales(self) -> DataFrame:
+        return diagnostics.diagnose_sales(self.lines_sites, self.order_lines, self.latest_menu)
+
+    @cached_property
+    def diagnose_waste(self) -> DataFrame:
+        return diagnostics.diagnose_waste(self.lines_sites, self.waste_logs, self.latest_menu)
+
+    @cached_property
+    def diagnose_relationships(self) -> DataFrame:
+        return diagnostics.diagnose_relationships(self.lines_sites, self.latest_menu, self.order_lines)
+
+    @cached_property
+    def overall_quality(self) -> DataFrame:
+        return diagnostics.overall_quality(self.lines_sites, self.diagnose_menu, self.diagnose_sales,
+                                           self.diagnose_waste, self.diagnose_relationships)
+
+    @cached_property
+    def health_status(self) -> DataFrame:
+        return diagnostics.health_status(self.overall_quality, self.diagnose_menu, self.diagnose_sales,
+                                         self.diagnose_waste, self.order_lines)
+
     # ------------------------------------------------------------ lineage
     def materialize(self, folder: str, names: tuple[str, ...] = ("clean_menu", "valid_lines", "cost_waste")) -> None:
         """Write the named shared tables under ``folder`` and read them back,
@@ -147,11 +258,13 @@ class ChainAnalysis:
 
 
 # Cached tables built from each materialisable table, dropped when it is replaced.
+_DOWNSTREAM = ("clean_order_lines", "item_performance", "menu_thresholds", "classified", "tagged", "topline",
+               "category_summary", "scenario_suite", "priced_lines", "staff_performance", "time_granularity",
+               "line_gp_after_waste", "weekday_performance", "daypart_performance", "validate_menu",
+               "validate_orders", "data_quality_report", "reliability", "issues", "opportunity_range",
+               "item_insights", "insight_summary", "opportunity_list", "risk_list")
 _DEPENDENTS = {
-    "clean_menu": ("clean_order_lines", "cost_waste", "item_performance", "menu_thresholds", "classified",
-                   "tagged", "topline", "category_summary"),
-    "valid_lines": ("clean_order_lines", "item_performance", "menu_thresholds", "classified", "tagged",
-                    "topline", "category_summary"),
-    "cost_waste": ("item_performance", "menu_thresholds", "classified", "tagged", "topline",
-                   "category_summary"),
+    "clean_menu": ("cost_waste",) + _DOWNSTREAM,
+    "valid_lines": _DOWNSTREAM,
+    "cost_waste": _DOWNSTREAM,
 }
