@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
-from menulytics.operators.stats import top_n, with_group_stats
+from menulytics.operators.stats import top_n, with_site_stats
 
 # Issue types: (name, type, strength, urgency).
 ISSUES = (
@@ -31,7 +31,7 @@ RANGE_ISSUES = ("underpriced_high_performer", "high_volume_strong_margin")
 def insight_inputs(classified: DataFrame, categories: DataFrame, topline: DataFrame) -> DataFrame:
     """Classified items with the site's median units (``med``), the site's
     margin after waste (``overall``) and the category's (``cat``)."""
-    df = with_group_stats(classified, ["site_id"], F.median(F.col("units_sold").cast("double")).alias("med"))
+    df = with_site_stats(classified, ["site_id"], med=F.median(F.col("units_sold").cast("double")))
     df = df.join(topline.select("site_id", F.col("avg_gp_pct_after_waste").alias("overall")), "site_id", "left")
     cats = categories.select("site_id", "category", F.col("gp_pct_after_waste").alias("_cat"))
     return (df.join(cats, ["site_id", "category"], "left")

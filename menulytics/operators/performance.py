@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.functions.numbers import div0, quantile_by_size, round_half_even
-from menulytics.operators.stats import with_group_stats
+from menulytics.operators.stats import with_site_stats
 
 
 def item_performance(menu: DataFrame, valid_lines: DataFrame, costed_waste: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ def item_performance(menu: DataFrame, valid_lines: DataFrame, costed_waste: Data
 
 def contribution_shares(perf: DataFrame) -> DataFrame:
     """Each item's share of its site's gross profit and waste cost."""
-    df = with_group_stats(perf, ["site_id"], F.sum("gross_profit").alias("_gp"),
-                          F.sum("waste_cost").alias("_waste"))
+    df = with_site_stats(perf, ["site_id"], _gp=F.sum("gross_profit"), _waste=F.sum("waste_cost"))
     return df.select("site_id", "item_id",
                      div0(F.col("gross_profit"), F.col("_gp")).alias("margin_contribution_pct"),
                      div0(F.col("waste_cost"), F.col("_waste")).alias("waste_contribution_pct"))
@@ -46,10 +45,8 @@ def contribution_shares(perf: DataFrame) -> DataFrame:
 
 def category_benchmarks(perf: DataFrame) -> DataFrame:
     """Each item's margin against its category at the same site."""
-    df = with_group_stats(
-        perf, ["site_id", "category"], F.avg("gp_pct").alias("cat_avg_gp_pct"),
-        F.sum("gross_profit").alias("_gp"), F.sum("gp_after_waste").alias("_gaw"),
-        F.sum("revenue").alias("_rev"))
+    df = with_site_stats(perf, ["site_id", "category"], cat_avg_gp_pct=F.avg("gp_pct"),
+                         _gp=F.sum("gross_profit"), _gaw=F.sum("gp_after_waste"), _rev=F.sum("revenue"))
     return df.select(
         "site_id", "item_id", "category", "cat_avg_gp_pct",
         div0(F.col("_gp"), F.col("_rev")).alias("cat_gp_pct"),
@@ -110,14 +107,14 @@ CONSULTANT_TAGS = (
 def tag_items(classified: DataFrame) -> DataFrame:
     """Classified items with the six consultant tags (``tags`` array and the
     comma-joined ``consultant_tags``) and the category comparison points."""
-    bench = category_benchmarks(classified).select("site_id", "item_id", "gp_vs_cat_pct_points")
-    df = classified.join(bench, ["site_id", "item_id"], "left")
-    df = with_group_stats(
+    df = with_site_stats(classified, ["site_id", "category"], _cat_avg=F.avg("gp_pct"))
+    df = df.withColumn("gp_vs_cat_pct_points", (F.col("gp_pct") - F.col("_cat_avg")) * F.lit(100.0)).drop("_cat_avg")
+    df = with_site_stats(
         df, ["site_id"],
-        F.percentile("sell_price", 0.8).alias("_q_price_80"),
-        F.percentile("gp_pct", 0.5).alias("_q_gp_50"),
-        F.percentile(F.col("units_sold").cast("double"), F.array(F.lit(0.3), F.lit(0.4))).alias("_q_units"),
-        F.percentile("waste_cost", 0.8).alias("_q_waste_80"),
+        _q_price_80=F.percentile("sell_price", 0.8),
+        _q_gp_50=F.percentile("gp_pct", 0.5),
+        _q_units=F.percentile(F.col("units_sold").cast("double"), F.array(F.lit(0.3), F.lit(0.4))),
+        _q_waste_80=F.percentile("waste_cost", 0.8),
     )
     pts = F.col("gp_vs_cat_pct_points")
     units = F.col("units_sold")
@@ -198,4 +195,4 @@ def daily_units(valid_lines: DataFrame) -> DataFrame:
     """Units sold per site and date, with the site's mean over its dates."""
     daily = valid_lines.groupBy("site_id", F.to_date("order_ts").alias("sale_date")).agg(
         F.sum("qty").alias("units"))
-    return with_group_stats(daily, ["site_id"], F.avg("units").alias("mean_daily_units"))
+    return with_site_stats(daily, ["site_id"], mean_daily_units=F.avg("units"))

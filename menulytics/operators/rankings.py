@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from menulytics.functions.numbers import div0
 from menulytics.functions.text import short_label
-from menulytics.operators.stats import top_n, with_group_stats
+from menulytics.operators.stats import top_n, with_site_stats
 
 
 def top_margin_items(perf: DataFrame, n: int = 10) -> DataFrame:
@@ -27,9 +27,9 @@ def top_items_by_class(classified: DataFrame, n: int = 10) -> DataFrame:
 def top_waste_items(perf: DataFrame, n: int = 10) -> DataFrame:
     """Items with the highest waste cost, their combined waste cost and its
     share of the site's waste cost."""
-    totals = perf.groupBy("site_id").agg(F.sum("waste_cost").alias("_site_waste"))
-    top = top_n(perf, ["site_id"], [F.desc("waste_cost"), F.asc("item_id")], n)
-    top = with_group_stats(top, ["site_id"], F.sum("waste_cost").alias("top_total")).join(totals, "site_id")
+    totals = with_site_stats(perf, ["site_id"], _site_waste=F.sum("waste_cost"))
+    top = top_n(totals, ["site_id"], [F.desc("waste_cost"), F.asc("item_id")], n)
+    top = with_site_stats(top, ["site_id"], top_total=F.sum("waste_cost"))
     return top.select("site_id", "rank", "item_id", "item_name", "waste_qty", "waste_cost", "top_total",
                       div0(F.col("top_total"), F.col("_site_waste")).alias("top_share"))
 
@@ -39,11 +39,10 @@ def menu_matrix_points(classified: DataFrame) -> DataFrame:
     df = classified.select("site_id", "item_id", short_label("item_name").alias("label"),
                            F.col("units_sold").alias("units"), (F.col("gp_pct") * F.lit(100.0)).alias("margin_pct"),
                            F.col("menu_engineering_class").alias("class"))
-    return with_group_stats(
-        df, ["site_id"], F.median(F.col("units").cast("double")).alias("median_units"),
-        F.median("margin_pct").alias("median_margin_pct"), F.min("units").alias("min_units"),
-        F.max("units").alias("max_units"), F.min("margin_pct").alias("min_margin_pct"),
-        F.max("margin_pct").alias("max_margin_pct"))
+    return with_site_stats(
+        df, ["site_id"], median_units=F.median(F.col("units").cast("double")), median_margin_pct=F.median("margin_pct"),
+        min_units=F.min("units"), max_units=F.max("units"), min_margin_pct=F.min("margin_pct"),
+        max_margin_pct=F.max("margin_pct"))
 
 
 def _rule(df: DataFrame, rule: str, order_no: int, subject: str, value, n: int | None, order) -> DataFrame:
@@ -100,9 +99,8 @@ def opportunity_list(tagged: DataFrame, categories: DataFrame, topline: DataFram
 def risk_list(tagged: DataFrame, categories: DataFrame, topline: DataFrame) -> DataFrame:
     """Up to ten ranked risks per site: overpriced items, true dogs after
     waste, waste-heavy items and small categories."""
-    dogs = with_group_stats(tagged, ["site_id"],
-                            F.percentile(F.col("units_sold").cast("double"), 0.3).alias("_q_units"),
-                            F.percentile("gp_pct_after_waste", 0.4).alias("_q_paw"))
+    dogs = with_site_stats(tagged, ["site_id"], _q_units=F.percentile(F.col("units_sold").cast("double"), 0.3),
+                           _q_paw=F.percentile("gp_pct_after_waste", 0.4))
     dogs = dogs.where((F.col("units_sold") <= F.col("_q_units")) & (F.col("gp_pct_after_waste") <= F.col("_q_paw")))
     small = (categories.join(topline.select("site_id", F.col("total_revenue").alias("_site_rev")), "site_id")
              .where(F.col("total_revenue") < F.lit(0.08) * F.col("_site_rev")))

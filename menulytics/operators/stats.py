@@ -17,6 +17,17 @@ def with_group_stats(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataF
     return df.join(stats, list(keys), "left")
 
 
+def with_site_stats(df: DataFrame, keys: Sequence[str], **aggs: Column) -> DataFrame:
+    """``df`` with each named aggregate over the rows sharing ``keys``,
+    computed as a window.
+
+    For item-grain tables only: a site's rows are bounded by the size of its
+    menu, so a window per site stays small, and no self-join duplicates the
+    table's plan."""
+    w = Window.partitionBy(*keys)
+    return df.select("*", *[agg.over(w).alias(name) for name, agg in aggs.items()])
+
+
 def top_n(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: int,
           rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each partition in ``order``, numbered from 1.

@@ -6,10 +6,17 @@ for; tables that many results share (the clean menu, the clean lines, item
 performance) are built once per instance so that one Spark plan can reuse
 their exchanges.  :meth:`ChainAnalysis.materialize` writes the shared
 tables to a folder and reads them back, which cuts their lineage for long
-jobs and lets them survive the loss of executors."""
+jobs and lets them survive the loss of executors.
+
+With ``stage_items`` the item-grain hub (item performance with classes and
+tags) and the site toplines are written once to the session's shared
+checkpoint folder and read back: reports that combine many item-level
+results then start from those small written tables instead of re-planning
+and re-running the fact-table aggregations for every branch."""
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +24,29 @@ from pyspark.sql import DataFrame, SparkSession
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.operators import (bookings, cleaning, diagnostics, insights, matching, performance, quality,
                                   rankings, scenarios, staff, timeline)
+from menulytics.session import shared_folder
 from menulytics.sources.tables import read_table
 
 
 class ChainAnalysis:
-    def __init__(self, spark: SparkSession, source_dir: str, cfg: AnalysisConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, source_dir: str, cfg: AnalysisConfig = DEFAULT_CONFIG,
+                 stage_items: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.cfg = cfg
+        self.stage_items = stage_items
+
+    @cached_property
+    def stage_folder(self) -> str:
+        """A folder of this analysis under the shared checkpoint folder."""
+        return f"{shared_folder(self.spark)}/menulytics-{uuid.uuid4().hex}"
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.stage_items:
+            return df
+        path = f"{self.stage_folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # ------------------------------------------------------------ raw tables
     def table(self, name: str) -> DataFrame:
@@ -112,24 +134,35 @@ class ChainAnalysis:
 
     # ------------------------------------------------------------ items
     @cached_property
-    def item_performance(self) -> DataFrame:
+    def _performance(self) -> DataFrame:
         return performance.item_performance(self.clean_menu, self.valid_lines, self.cost_waste)
 
     @cached_property
-    def menu_thresholds(self) -> DataFrame:
-        return performance.menu_thresholds(self.item_performance, self.cfg)
+    def tagged(self) -> DataFrame:
+        """Item performance with menu-engineering class, flags and tags."""
+        perf = self._performance
+        classified = performance.classify(perf, performance.menu_thresholds(perf, self.cfg))
+        return self._staged("items", performance.tag_items(classified))
+
+    @cached_property
+    def item_performance(self) -> DataFrame:
+        if not self.stage_items:
+            return self._performance
+        return self.tagged.select(*self._performance.columns)
 
     @cached_property
     def classified(self) -> DataFrame:
-        return performance.classify(self.item_performance, self.menu_thresholds)
+        if not self.stage_items:
+            return performance.classify(self._performance, self.menu_thresholds)
+        return self.tagged.drop("tags", "consultant_tags", "gp_vs_cat_pct_points")
 
     @cached_property
-    def tagged(self) -> DataFrame:
-        return performance.tag_items(self.classified)
+    def menu_thresholds(self) -> DataFrame:
+        return performance.menu_thresholds(self.item_performance, self.cfg)
 
     @cached_property
     def topline(self) -> DataFrame:
-        return performance.topline_metrics(self.item_performance, self.valid_lines)
+        return self._staged("topline", performance.topline_metrics(self.item_performance, self.valid_lines))
 
     @cached_property
     def category_summary(self) -> DataFrame:
@@ -258,7 +291,7 @@ class ChainAnalysis:
 
 
 # Cached tables built from each materialisable table, dropped when it is replaced.
-_DOWNSTREAM = ("clean_order_lines", "item_performance", "menu_thresholds", "classified", "tagged", "topline",
+_DOWNSTREAM = ("clean_order_lines", "_performance", "item_performance", "menu_thresholds", "classified", "tagged", "topline",
                "category_summary", "scenario_suite", "priced_lines", "staff_performance", "time_granularity",
                "line_gp_after_waste", "weekday_performance", "daypart_performance", "validate_menu",
                "validate_orders", "data_quality_report", "reliability", "issues", "opportunity_range",

@@ -18,6 +18,12 @@ def _a(spark: SparkSession, source_dir: str) -> ChainAnalysis:
     return ChainAnalysis(spark, source_dir)
 
 
+def _deep(spark: SparkSession, source_dir: str) -> ChainAnalysis:
+    """An analysis whose item-grain hub is written once and read back, for
+    reports that combine many item-level results."""
+    return ChainAnalysis(spark, source_dir, stage_items=True)
+
+
 # ---------------------------------------------------------------- cleaning
 
 def normalize_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,7 +238,7 @@ def cost_scenario(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scenario_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four standard what-ifs per site."""
-    return _a(spark, source_dir).scenario_suite
+    return _deep(spark, source_dir).scenario_suite
 
 
 # ---------------------------------------------------------------- rankings
@@ -259,17 +265,17 @@ def menu_matrix_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def opportunity_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site, up to ten ranked profit opportunities."""
-    return _a(spark, source_dir).opportunity_list
+    return _deep(spark, source_dir).opportunity_list
 
 
 def risk_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site, up to ten ranked risks."""
-    return _a(spark, source_dir).risk_list
+    return _deep(spark, source_dir).risk_list
 
 
 def action_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site: first opportunities, first risks and scenario effects."""
-    a = _a(spark, source_dir)
+    a = _deep(spark, source_dir)
     return rankings.action_plan(a.opportunity_list, a.risk_list, a.scenario_suite)
 
 
@@ -277,7 +283,7 @@ def action_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_issue_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven quantified item problems and opportunities."""
-    return _a(spark, source_dir).issues
+    return _deep(spark, source_dir).issues
 
 
 def opportunity_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -287,27 +293,27 @@ def opportunity_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detected item issues scored into insights."""
-    return _a(spark, source_dir).item_insights.drop("gross_profit")
+    return _deep(spark, source_dir).item_insights.drop("gross_profit")
 
 
 def top_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site, the leading opportunities and risks."""
-    return insights.top_insights(_a(spark, source_dir).item_insights).drop("id")
+    return insights.top_insights(_deep(spark, source_dir).item_insights).drop("id")
 
 
 def insight_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site, counts of risks and opportunities and the summed uplift."""
-    return _a(spark, source_dir).insight_summary
+    return _deep(spark, source_dir).insight_summary
 
 
 def waste_strategy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site, the waste-related insights and the saving they promise."""
-    return insights.waste_strategy(_a(spark, source_dir).item_insights)
+    return insights.waste_strategy(_deep(spark, source_dir).item_insights)
 
 
 def profit_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site, profit after waste now and under three capture levels."""
-    a = _a(spark, source_dir)
+    a = _deep(spark, source_dir)
     return insights.profit_projection(a.topline, a.insight_summary)
 
 
@@ -393,13 +399,13 @@ def health_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def label_recall(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of analyst-labelled items the engine found, per label."""
-    a = _a(spark, source_dir)
+    a = _deep(spark, source_dir)
     return evaluation.label_recall(a.item_labels, a.tagged, a.item_insights)
 
 
 def validation_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass-fail checks of the rank classifier against the labels."""
-    a = _a(spark, source_dir)
+    a = _deep(spark, source_dir)
     return evaluation.validation_scorecard(a.item_labels, performance.rank_quadrants(a.item_performance),
                                            a.item_performance)
 
@@ -466,7 +472,7 @@ def prep_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def chain_site_league(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every analysed site ranked by margin after waste."""
-    a = _a(spark, source_dir)
+    a = _deep(spark, source_dir)
     return chain.chain_site_league(a.sites, a.topline, a.reliability, a.health_status)
 
 
