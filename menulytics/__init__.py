@@ -10,6 +10,15 @@ ready-made job per report, taking a session and the folder holding the
 exported tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from menulytics.config import AnalysisConfig
 
+# Python functions the library runs on executors (the category matcher, the
+# streaming state function) are shipped with their code, so executors need
+# not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["AnalysisConfig"]

@@ -10,10 +10,8 @@ row."""
 from __future__ import annotations
 
 import difflib
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,11 +72,6 @@ def canonical_category(raw: str | None, cutoff: float = FUZZY_CUTOFF) -> str:
     return stripped.title()
 
 
-# Ship this module's code with the UDF, so executors need not have the
-# library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 @F.pandas_udf(T.StringType())
 def _canonical_udf(raw: pd.Series) -> pd.Series:
     return raw.map(lambda v: canonical_category(None if pd.isna(v) else v))

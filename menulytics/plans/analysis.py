@@ -279,15 +279,22 @@ class ChainAnalysis:
                                          self.diagnose_waste, self.order_lines)
 
     # ------------------------------------------------------------ lineage
+    def use(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (typically a written copy) as the table ``name`` from
+        now on; cached tables built from the old one are rebuilt on demand."""
+        self.__dict__[name] = df
+        for dependent in _DEPENDENTS.get(name, ()):
+            self.__dict__.pop(dependent, None)
+        if name == "tagged":
+            self.stage_items = True
+
     def materialize(self, folder: str, names: tuple[str, ...] = ("clean_menu", "valid_lines", "cost_waste")) -> None:
         """Write the named shared tables under ``folder`` and read them back,
         so later results start from the written files."""
         for name in names:
             path = f"{folder.rstrip('/')}/{name}"
             getattr(self, name).write.mode("overwrite").parquet(path)
-            self.__dict__[name] = self.spark.read.parquet(path)
-            for dependent in _DEPENDENTS.get(name, ()):
-                self.__dict__.pop(dependent, None)
+            self.use(name, self.spark.read.parquet(path))
 
 
 # Cached tables built from each materialisable table, dropped when it is replaced.
@@ -300,4 +307,8 @@ _DEPENDENTS = {
     "clean_menu": ("cost_waste",) + _DOWNSTREAM,
     "valid_lines": _DOWNSTREAM,
     "cost_waste": _DOWNSTREAM,
+    "tagged": tuple(n for n in _DOWNSTREAM if n not in ("clean_order_lines", "_performance", "priced_lines",
+                                                         "staff_performance", "time_granularity", "validate_menu",
+                                                         "validate_orders", "data_quality_report", "reliability")),
+    "topline": ("opportunity_range", "item_insights", "insight_summary", "opportunity_list", "risk_list", "issues"),
 }

@@ -9,9 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menulytics.operators import (chain, cleaning, diagnostics, evaluation, insights, matching, performance, pos,
-                                  quality, rankings, scenarios, staff, timeline)
+from functools import reduce
+
+from pyspark.sql import functions as F
+
+from menulytics.operators import (chain, cleaning, diagnostics, evaluation, headers, insights, matching, performance,
+                                  pos, quality, rankings, scenarios, staff, timeline)
+from menulytics.plans import exports, health_gate, pos_prep, site_analysis
 from menulytics.plans.analysis import ChainAnalysis
+from menulytics.streaming import bookings as booking_stream
+from menulytics.streaming import order_lines as line_stream
 
 
 def _a(spark: SparkSession, source_dir: str) -> ChainAnalysis:
@@ -479,3 +486,84 @@ def chain_site_league(spark: SparkSession, source_dir: str) -> DataFrame:
 def chain_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category performance across the whole chain."""
     return chain.chain_category_summary(_a(spark, source_dir).category_summary)
+
+
+# ---------------------------------------------------------------- headers
+
+# Export tables and the kind of file whose header aliases apply to them.
+HEADER_KINDS = (("menu_items", "menu"), ("order_lines", "sales"), ("waste_logs", "waste"))
+
+
+def map_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each export's headers map to the standard names (by alias for
+    menus, sales and waste, by role keywords for POS exports), whether the
+    required columns are present, and how many rows fill each column."""
+    a = _a(spark, source_dir)
+    parts = []
+    for table, kind in HEADER_KINDS:
+        df = a.table(table)
+        mapping = headers.alias_mapping(df.columns, kind)
+        missing = [c for c in headers.REQUIRED[kind] if c not in mapping.values()]
+        parts.append(_header_rows(df, table, mapping, "alias", missing))
+    raw = a.pos_exports
+    for strict, method in ((True, "role_strict"), (False, "role_lenient")):
+        roles = headers.guess_roles([c for c in raw.columns if c != "site_id"], strict=strict)
+        mapping = {col: role for role, col in roles.items() if col}
+        missing = [role for role, col in roles.items() if col is None and role in ("order_date", "item", "price")]
+        parts.append(_header_rows(raw.select(*mapping), "pos_exports", mapping, method, missing))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _header_rows(df: DataFrame, table: str, mapping: dict, method: str, missing: list) -> DataFrame:
+    filled = df.agg(*[F.count(F.col(c)).alias(c) for c in mapping])
+    entries = ", ".join(f"'{src}', '{dst}', `{src}`" for src, dst in mapping.items())
+    rows = filled.selectExpr(f"stack({len(mapping)}, {entries}) as (source_column, standard_name, filled_rows)")
+    return rows.select(F.lit(table).alias("table"), F.lit(method).alias("method"), "source_column", "standard_name",
+                       "filled_rows", F.array(*[F.lit(m) for m in missing]).cast("array<string>").alias("missing_required"))
+
+
+# ---------------------------------------------------------------- writing jobs and streams
+
+def full_site_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Analyse every site, writing its tables; one summary row per site."""
+    return site_analysis.full_site_analysis(spark, source_dir)
+
+
+def health_check_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every site's raw exports and gate its analysis."""
+    return health_gate.health_check_gate(spark, source_dir)
+
+
+def prepare_pos_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prepared sales and derived menus of export sites, written."""
+    return pos_prep.prepare_pos_exports(spark, source_dir)
+
+
+def prepare_pos_exports_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strict POS preparation, written."""
+    return pos_prep.prepare_pos_exports_strict(spark, source_dir)
+
+
+def prepare_pos_exports_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lenient POS preparation, written."""
+    return pos_prep.prepare_pos_exports_lenient(spark, source_dir)
+
+
+def export_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the analysis tables and metrics; one row per dataset written."""
+    return exports.export_results(spark, source_dir)
+
+
+def ingest_order_lines_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Till lines ingested as a stream into the clean, upserted line table."""
+    return line_stream.ingest_order_lines_stream(spark, source_dir)
+
+
+def stream_daily_site_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-site daily totals kept current as till lines stream in."""
+    return line_stream.stream_daily_site_revenue(spark, source_dir)
+
+
+def ingest_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booking messages merged as a stream into current bookings."""
+    return booking_stream.ingest_bookings(spark, source_dir)
