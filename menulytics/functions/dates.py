@@ -31,33 +31,36 @@ POS_LAYOUTS = (
     "dd/MM/yyyy HH:mm",
 )
 
-_FIELDS = {"yyyy": ("year", r"(\d{4})"), "MM": ("month", r"(\d{2})"), "dd": ("day", r"(\d{2})"),
-           "HH": ("hour", r"(\d{2})"), "mm": ("minute", r"(\d{2})"), "ss": ("second", r"(\d{2})")}
+_FIELDS = {"yyyy": ("year", r"\d{4}"), "MM": ("month", r"\d{2}"), "dd": ("day", r"\d{2}"),
+           "HH": ("hour", r"\d{2}"), "mm": ("minute", r"\d{2}"), "ss": ("second", r"\d{2}")}
 _TOKEN = re.compile(r"yyyy|MM|dd|HH|mm|ss|'[^']*'|.")
 
 
-def _compile(layout: str) -> tuple[str, dict[str, int]]:
-    """Regular expression of a layout and the group number of each field."""
-    regex, groups = "^", {}
+def _compile(layout: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """Regular expression of a layout and the (1-based position, width) of
+    each field; every field has a fixed width."""
+    regex, fields, pos = "^", {}, 1
     for token in _TOKEN.findall(layout):
         if token in _FIELDS:
             name, part = _FIELDS[token]
-            groups[name] = len(groups) + 1
+            fields[name] = (pos, len(token))
             regex += part
-        elif token.startswith("'"):
-            regex += re.escape(token[1:-1])
+            pos += len(token)
         else:
-            regex += re.escape(token)
-    return regex + "$", groups
+            literal = token[1:-1] if token.startswith("'") else token
+            regex += re.escape(literal)
+            pos += len(literal)
+    return regex + "$", fields
 
 
 def _read_layout(text: Column, layout: str) -> Column:
-    regex, groups = _compile(layout)
+    regex, fields = _compile(layout)
 
     def field(name: str) -> Column:
-        if name not in groups:
+        if name not in fields:
             return F.lit(0)
-        return F.regexp_extract(text, regex, groups[name]).cast("int")
+        pos, width = fields[name]
+        return F.substring(text, pos, width).cast("int")
 
     ts = F.try_make_timestamp_ntz(
         field("year"), field("month"), field("day"), field("hour"), field("minute"),
