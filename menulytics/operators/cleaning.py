@@ -236,3 +236,188 @@ def ingest_bookings(bookings: DataFrame) -> DataFrame:
     latest = bookings.groupBy("booking_id").agg(
         F.max_by(F.struct(*cols), F.col("updated_at")).alias("v"))
     return booking_state(latest.select("booking_id", *[F.col(f"v.{c}").alias(c) for c in cols]))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL stating what the cleaning reports return, over the export
+# tables registered as views under their names.  The common table
+# expressions are shared by the SQL of later reports.
+
+# White space stripped from exported text, and the plain-decimal pattern.
+SQL_WHITE_SPACE = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+SQL_PLAIN_DECIMAL = r"'-?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+
+
+def sql_strip(x: str) -> str:
+    return f"trim({x}, {SQL_WHITE_SPACE})"
+
+
+def sql_plain_decimal(x: str) -> str:
+    t = sql_strip(x)
+    return f"(CASE WHEN regexp_full_match({t}, {SQL_PLAIN_DECIMAL}) THEN CAST({t} AS DOUBLE) END)"
+
+
+def sql_money(x: str) -> str:
+    t = f"regexp_replace({x}, '[£$€]', '', 'g')"
+    t = f"regexp_replace({t}, '(?i)GBP|USD|EUR', '', 'g')"
+    t = f"regexp_replace({t}, '[ \\t\\n\\r\\f\\v]', '', 'g')"
+    t = f"regexp_replace({t}, ',', '', 'g')"
+    return f"(CASE WHEN regexp_full_match({t}, {SQL_PLAIN_DECIMAL}) THEN CAST({t} AS DOUBLE) END)"
+
+
+def sql_timestamp(x: str) -> str:
+    t = sql_strip(x)
+    layouts = [(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+               (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}", "%Y-%m-%dT%H:%M:%S"),
+               (r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"),
+               (r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}", "%m/%d/%Y %H:%M"),
+               (r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}", "%d/%m/%Y %H:%M")]
+    parts = [f"CASE WHEN regexp_full_match({t}, '{rx}') THEN try_strptime({t}, '{fmt}') END" for rx, fmt in layouts]
+    return f"CAST(coalesce({', '.join(parts)}) AS TIMESTAMP)"
+
+
+def _synonym_rows() -> str:
+    from menulytics.functions.categories import CATEGORY_SYNONYMS
+    return ", ".join(f"('{k}', '{v}')" for k, v in CATEGORY_SYNONYMS.items())
+
+
+# Ratcliff-Obershelp similarity of each raw spelling to each synonym: the
+# matching blocks are found by a recursive work list of segments, each
+# taking its longest common run (earliest in the synonym, then in the
+# spelling) and queueing the segments to its left and right.
+CATEGORY_CTES = f"""
+synonyms(s, grp) AS (VALUES {_synonym_rows()}),
+raw_categories AS (SELECT DISTINCT category AS raw FROM menu_items),
+category_keys AS (SELECT raw, lower({sql_strip('raw')}) AS t FROM raw_categories),
+fuzzy_pairs AS (
+  SELECT k.raw, y.s, k.t FROM category_keys k, synonyms y
+  WHERE k.t <> '' AND k.t NOT IN (SELECT s FROM synonyms)),
+blocks(raw, s, t, segs, matched) AS (
+  SELECT raw, s, t, [{{'alo': 0, 'ahi': length(s), 'blo': 0, 'bhi': length(t)}}], 0 FROM fuzzy_pairs
+  UNION ALL
+  SELECT raw, s, t,
+         list_concat(segs[2:],
+           CASE WHEN k > 0 AND seg.alo < i AND seg.blo < j
+                THEN [{{'alo': seg.alo, 'ahi': i, 'blo': seg.blo, 'bhi': j}}] ELSE [] END,
+           CASE WHEN k > 0 AND i + k < seg.ahi AND j + k < seg.bhi
+                THEN [{{'alo': i + k, 'ahi': seg.ahi, 'blo': j + k, 'bhi': seg.bhi}}] ELSE [] END),
+         matched + k
+  FROM (
+    SELECT raw, s, t, segs, matched, seg,
+           code // 1000000 AS k, 999 - (code // 1000) % 1000 AS i, 999 - code % 1000 AS j
+    FROM (
+      SELECT raw, s, t, segs, matched, segs[1] AS seg,
+             coalesce(list_max(flatten([[
+               coalesce(list_position([substr(s, ii + L + 1, 1) <> substr(t, jj + L + 1, 1)
+                                       FOR L IN range(0, least(segs[1].ahi - ii, segs[1].bhi - jj))], true) - 1,
+                        least(segs[1].ahi - ii, segs[1].bhi - jj)) * 1000000 + (999 - ii) * 1000 + (999 - jj)
+               FOR jj IN range(segs[1].blo, segs[1].bhi)] FOR ii IN range(segs[1].alo, segs[1].ahi)])), 0) AS code
+      FROM blocks WHERE len(segs) > 0)) AS step),
+similarity AS (
+  SELECT raw, s, 2.0 * matched / (length(s) + length(t)) AS ratio FROM blocks WHERE len(segs) = 0),
+best_synonym AS (
+  SELECT raw, arg_max(s, (ratio, s)) AS s FROM similarity WHERE ratio >= 0.8 GROUP BY raw),
+category_map AS (
+  SELECT c.raw AS raw_category,
+    CASE WHEN c.raw IS NULL OR {sql_strip('c.raw')} = '' THEN 'Uncategorized'
+         WHEN exact.grp IS NOT NULL THEN exact.grp
+         WHEN fuzzy.grp IS NOT NULL THEN fuzzy.grp
+         ELSE array_to_string([CASE WHEN ix = 1 OR NOT regexp_matches(substr({sql_strip('c.raw')}, ix - 1, 1), '\\pL')
+                                    THEN upper(substr({sql_strip('c.raw')}, ix, 1))
+                                    ELSE lower(substr({sql_strip('c.raw')}, ix, 1)) END
+                               FOR ix IN range(1, length({sql_strip('c.raw')}) + 1)], '') END AS category
+  FROM category_keys c
+  LEFT JOIN synonyms exact ON exact.s = c.t
+  LEFT JOIN best_synonym b ON b.raw IS NOT DISTINCT FROM c.raw
+  LEFT JOIN synonyms fuzzy ON fuzzy.s = b.s)"""
+
+# The clean tables: menu rows of the latest exports, the gate, the clean
+# menu, the current typed lines, the clean lines and the costed waste.
+CLEAN_TABLES_SQL = f"""WITH RECURSIVE {CATEGORY_CTES},
+latest_menu AS (
+  SELECT m.* FROM menu_items m
+  JOIN (SELECT site_id, max(exported_at) AS exported_at FROM menu_items GROUP BY site_id) l
+    USING (site_id, exported_at)),
+menu_rows AS (
+  SELECT m.site_id, m.item_id, {sql_strip('m.item_name')} AS item_name, m.category AS raw_category,
+         (m.category IS NULL OR {sql_strip('m.category')} = '') AS uncategorized, c.category,
+         {sql_money('m.sell_price')} AS sell_price, {sql_money('m.cost_per_unit')} AS cost_per_unit
+  FROM latest_menu m LEFT JOIN category_map c ON c.raw_category IS NOT DISTINCT FROM m.category),
+kept_versions AS (
+  SELECT site_id, item_name, category, sell_price, cost_per_unit, min(item_id) AS item_id, count(*) AS copies
+  FROM menu_rows WHERE sell_price IS NOT NULL AND cost_per_unit IS NOT NULL
+  GROUP BY site_id, item_name, category, sell_price, cost_per_unit),
+menu_gate AS (
+  SELECT s.site_id, coalesce(r.rows_read, 0) AS rows_read, coalesce(r.uncategorized_rows, 0) AS uncategorized_rows,
+         coalesce(r.rows_dropped, 0) AS rows_dropped,
+         CASE WHEN coalesce(r.rows_read, 0) > 0 THEN r.rows_dropped / r.rows_read ELSE 0.0 END AS dropped_share,
+         coalesce(d.duplicate_names, 0) AS duplicate_names
+  FROM sites s
+  LEFT JOIN (SELECT site_id, count(*) AS rows_read, count(*) FILTER (WHERE uncategorized) AS uncategorized_rows,
+                    count(*) FILTER (WHERE sell_price IS NULL OR cost_per_unit IS NULL) AS rows_dropped
+             FROM menu_rows GROUP BY site_id) r USING (site_id)
+  LEFT JOIN (SELECT site_id, count(*) AS duplicate_names
+             FROM (SELECT site_id, item_name FROM kept_versions GROUP BY ALL HAVING count(*) > 1) GROUP BY site_id) d
+    USING (site_id)
+  WHERE s.feed = 'lines'),
+menu_gate_result AS (
+  SELECT *, (rows_read > 0 AND uncategorized_rows = 0 AND dropped_share <= 0.05 AND duplicate_names = 0) AS accepted
+  FROM menu_gate),
+clean_menu AS (
+  SELECT site_id,
+         CASE WHEN max(CASE WHEN item_id IS NOT NULL THEN 1 ELSE 0 END) OVER (PARTITION BY site_id) = 1 THEN item_id
+              ELSE row_number() OVER (PARTITION BY site_id ORDER BY item_name) END AS item_id,
+         item_name, category, sell_price, cost_per_unit,
+         round_even((sell_price - cost_per_unit) * 100, 0) / 100 AS gp_per_unit,
+         CASE WHEN sell_price > 0 THEN (round_even((sell_price - cost_per_unit) * 100, 0) / 100) / sell_price
+              ELSE 0.0 END AS gp_pct,
+         CASE WHEN sell_price > 0 THEN cost_per_unit / sell_price ELSE 0.0 END AS cost_pct
+  FROM kept_versions WHERE site_id IN (SELECT site_id FROM menu_gate_result WHERE accepted)),
+current_lines AS (
+  SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY order_id, line_no ORDER BY ingested_at DESC) = 1),
+typed_lines AS (
+  SELECT site_id, order_id, line_no, {sql_timestamp('order_datetime')} AS order_ts,
+         {sql_strip('item_name')} AS item_name, CAST(trunc(coalesce({sql_plain_decimal('qty')}, 0)) AS BIGINT) AS qty,
+         staff_id, item_id AS exported_item_id, ingested_at
+  FROM current_lines),
+valid_lines AS (SELECT * FROM typed_lines WHERE order_ts IS NOT NULL AND qty > 0),
+clean_order_lines AS (
+  SELECT v.site_id, v.order_id, v.line_no, v.order_ts, v.item_name, v.qty, v.staff_id, m.item_id,
+         m.item_id IS NOT NULL AS matched, v.ingested_at
+  FROM valid_lines v LEFT JOIN clean_menu m ON m.site_id = v.site_id AND m.item_name = v.item_name),
+typed_waste AS (
+  SELECT site_id, logged_at, {sql_strip('item_name')} AS item_name,
+         coalesce({sql_plain_decimal('waste_qty')}, 0.0) AS waste_qty
+  FROM waste_logs),
+cost_waste AS (
+  SELECT w.site_id, w.logged_at, w.item_name, m.item_id, w.waste_qty, w.waste_qty * m.cost_per_unit AS waste_cost
+  FROM typed_waste w JOIN clean_menu m ON m.site_id = w.site_id AND m.item_name = w.item_name)
+"""
+
+NORMALIZE_CATEGORIES_SQL = CLEAN_TABLES_SQL + "SELECT raw_category, category FROM category_map"
+PARSE_MONEY_SQL = f"""
+SELECT raw_text, {sql_money('raw_text')} AS amount, {sql_money('raw_text')} IS NULL AS failed
+FROM (SELECT sell_price AS raw_text FROM menu_items UNION SELECT cost_per_unit FROM menu_items)
+WHERE raw_text IS NOT NULL"""
+MENU_GATE_SQL = CLEAN_TABLES_SQL + "SELECT * FROM menu_gate_result"
+DUPLICATE_MENU_ITEMS_SQL = CLEAN_TABLES_SQL + """
+SELECT site_id, item_name, sum(copies) AS rows, count(*) AS versions, count(*) > 1 AS conflicting
+FROM kept_versions GROUP BY site_id, item_name HAVING sum(copies) > 1"""
+CLEAN_MENU_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_menu"
+CLEAN_ORDER_LINES_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_order_lines"
+COST_WASTE_SQL = CLEAN_TABLES_SQL + "SELECT * FROM cost_waste"
+ORDER_DATE_GATE_SQL = CLEAN_TABLES_SQL + """
+SELECT s.site_id, coalesce(n, 0) AS lines, coalesce(bad, 0) AS bad_dates,
+       CASE WHEN coalesce(n, 0) > 0 THEN bad / n ELSE 0.0 END AS bad_share,
+       CASE WHEN coalesce(n, 0) > 0 THEN bad / n ELSE 0.0 END <= 0.05 AS passed
+FROM sites s LEFT JOIN (SELECT site_id, count(*) AS n, count(*) FILTER (WHERE order_ts IS NULL) AS bad
+                        FROM typed_lines GROUP BY site_id) USING (site_id)
+WHERE s.feed = 'lines'"""
+INGEST_BOOKINGS_SQL = """
+SELECT booking_id, site_id, booking_datetime, covers, trim(source, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS source,
+       CASE regexp_replace(lower(trim(status, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))), '[^\\pL]', '', 'g')
+         WHEN 'arrived' THEN 'Arrived' WHEN 'show' THEN 'Arrived' WHEN 'seated' THEN 'Arrived'
+         WHEN 'noshow' THEN 'No-show' WHEN 'cancelled' THEN 'Cancelled' WHEN 'booked' THEN 'Booked' END AS status,
+       dayname(booking_datetime) AS day_of_week, updated_at
+FROM bookings QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC) = 1"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.functions.numbers import div0, quantile_by_size, round_half_even
+from menulytics.operators.cleaning import CLEAN_TABLES_SQL
 from menulytics.operators.stats import with_site_stats
 
 
@@ -196,3 +197,117 @@ def daily_units(valid_lines: DataFrame) -> DataFrame:
     daily = valid_lines.groupBy("site_id", F.to_date("order_ts").alias("sale_date")).agg(
         F.sum("qty").alias("units"))
     return with_site_stats(daily, ["site_id"], mean_daily_units=F.avg("units"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL of the item-grain reports, built on the clean tables.
+
+ITEM_TABLES_SQL = CLEAN_TABLES_SQL + """,
+units AS (SELECT site_id, item_name, sum(qty) AS units_sold FROM valid_lines GROUP BY ALL),
+waste AS (SELECT site_id, item_id, sum(waste_qty) AS waste_qty, sum(waste_cost) AS waste_cost FROM cost_waste GROUP BY ALL),
+perf0 AS (
+  SELECT m.site_id, m.item_id, m.item_name, m.category, m.sell_price, m.cost_per_unit, m.gp_per_unit,
+         CAST(coalesce(u.units_sold, 0) AS BIGINT) AS units_sold, coalesce(w.waste_qty, 0.0) AS waste_qty,
+         coalesce(w.waste_cost, 0.0) AS waste_cost, m.gp_pct
+  FROM clean_menu m LEFT JOIN units u USING (site_id, item_name) LEFT JOIN waste w USING (site_id, item_id)),
+perf AS (
+  SELECT site_id, item_id, item_name, category, sell_price, cost_per_unit, gp_per_unit, units_sold, waste_qty,
+         waste_cost, units_sold * sell_price AS revenue, units_sold * gp_per_unit AS gross_profit,
+         units_sold * gp_per_unit - waste_cost AS gp_after_waste, gp_pct,
+         CASE WHEN units_sold * sell_price > 0 THEN (units_sold * gp_per_unit - waste_cost) / (units_sold * sell_price)
+              ELSE 0.0 END AS gp_pct_after_waste
+  FROM perf0),
+thresholds AS (
+  SELECT site_id, count(*) AS item_count,
+         CASE WHEN count(*) < 30 THEN 0.7 WHEN count(*) < 80 THEN 0.6 ELSE 0.5 END::DOUBLE AS p,
+         CASE WHEN count(*) < 30 THEN quantile_cont(units_sold::DOUBLE, 0.7)
+              WHEN count(*) < 80 THEN quantile_cont(units_sold::DOUBLE, 0.6)
+              ELSE quantile_cont(units_sold::DOUBLE, 0.5) END AS units_threshold,
+         CASE WHEN count(*) < 30 THEN quantile_cont(gp_pct, 0.7) WHEN count(*) < 80 THEN quantile_cont(gp_pct, 0.6)
+              ELSE quantile_cont(gp_pct, 0.5) END AS margin_threshold
+  FROM perf GROUP BY site_id),
+classified AS (
+  SELECT p.*, p.units_sold >= t.units_threshold AS is_high_volume, p.gp_pct >= t.margin_threshold AS is_high_margin,
+         CASE WHEN p.units_sold >= t.units_threshold AND p.gp_pct >= t.margin_threshold THEN 'Star'
+              WHEN p.units_sold >= t.units_threshold THEN 'Plowhorse'
+              WHEN p.gp_pct >= t.margin_threshold THEN 'Puzzle' ELSE 'Dog' END AS menu_engineering_class
+  FROM perf p JOIN thresholds t USING (site_id)),
+site_quantiles AS (
+  SELECT site_id, quantile_cont(sell_price, 0.8) AS q_price_80, quantile_cont(gp_pct, 0.5) AS q_gp_50,
+         quantile_cont(units_sold::DOUBLE, 0.3) AS q_units_30, quantile_cont(units_sold::DOUBLE, 0.4) AS q_units_40,
+         quantile_cont(waste_cost, 0.8) AS q_waste_80, quantile_cont(gp_pct_after_waste, 0.4) AS q_paw_40,
+         median(units_sold::DOUBLE) AS med_units
+  FROM perf GROUP BY site_id),
+benchmarks AS (
+  SELECT site_id, item_id, category, avg(gp_pct) OVER w AS cat_avg_gp_pct,
+         CASE WHEN sum(revenue) OVER w > 0 THEN sum(gross_profit) OVER w / sum(revenue) OVER w ELSE 0.0 END AS cat_gp_pct,
+         CASE WHEN sum(revenue) OVER w > 0 THEN sum(gp_after_waste) OVER w / sum(revenue) OVER w ELSE 0.0 END
+           AS cat_gp_pct_after_waste,
+         (gp_pct - avg(gp_pct) OVER w) * 100 AS gp_vs_cat_pct_points
+  FROM perf WINDOW w AS (PARTITION BY site_id, category)),
+tagged AS (
+  SELECT c.*, b.gp_vs_cat_pct_points,
+    list_filter([
+      CASE WHEN c.sell_price > q.q_price_80 AND c.gp_pct > q.q_gp_50 THEN 'Strategic Anchor' END,
+      CASE WHEN b.gp_vs_cat_pct_points > 3 AND c.is_high_volume THEN 'Underpriced Driver' END,
+      CASE WHEN c.units_sold < q.q_units_30 AND b.gp_vs_cat_pct_points < 1 THEN 'Overpriced Risk' END,
+      CASE WHEN b.gp_vs_cat_pct_points > 5 AND c.units_sold < q.q_units_40 THEN 'Premium Opportunity' END,
+      CASE WHEN c.waste_cost > 0 AND c.waste_cost > 0.15 * greatest(c.gross_profit, 1.0) THEN 'High Waste Risk' END,
+      CASE WHEN c.waste_cost > q.q_waste_80 THEN 'Top Waste Contributor' END], lambda x: x IS NOT NULL) AS tags
+  FROM classified c JOIN site_quantiles q USING (site_id) JOIN benchmarks b USING (site_id, item_id)),
+topline AS (
+  SELECT site_id, sum(revenue) AS total_revenue, sum(gross_profit) AS total_gp, sum(gross_profit) AS total_gp_before_waste,
+         sum(gp_after_waste) AS total_gp_after_waste, sum(waste_cost) AS total_waste_cost,
+         CAST(sum(units_sold) AS BIGINT) AS total_units_sold,
+         CASE WHEN sum(revenue) > 0 THEN sum(gross_profit) / sum(revenue) ELSE 0.0 END AS avg_gp_pct,
+         CASE WHEN sum(revenue) > 0 THEN sum(gross_profit) / sum(revenue) ELSE 0.0 END AS avg_gp_pct_before_waste,
+         CASE WHEN sum(revenue) > 0 THEN sum(gp_after_waste) / sum(revenue) ELSE 0.0 END AS avg_gp_pct_after_waste,
+         coalesce((SELECT count(DISTINCT CAST(order_ts AS DATE)) FROM valid_lines v WHERE v.site_id = perf.site_id), 0)
+           AS days_of_data
+  FROM perf GROUP BY site_id),
+category_summary AS (
+  SELECT site_id, category, sum(revenue) AS total_revenue, sum(gross_profit) AS total_gp,
+         sum(gp_after_waste) AS total_gp_after_waste, sum(waste_cost) AS total_waste,
+         CAST(sum(units_sold) AS BIGINT) AS units_sold,
+         CASE WHEN sum(revenue) > 0 THEN sum(gross_profit) / sum(revenue) ELSE 0.0 END AS gp_pct,
+         CASE WHEN sum(revenue) > 0 THEN sum(gp_after_waste) / sum(revenue) ELSE 0.0 END AS gp_pct_after_waste
+  FROM perf GROUP BY site_id, category)
+"""
+
+ITEM_PERFORMANCE_SQL = ITEM_TABLES_SQL + "SELECT * FROM perf"
+MENU_THRESHOLDS_SQL = ITEM_TABLES_SQL + "SELECT * FROM thresholds"
+MENU_ENGINEERING_SQL = ITEM_TABLES_SQL + """
+SELECT site_id, item_id, item_name, units_sold, gp_pct, is_high_volume, is_high_margin, menu_engineering_class
+FROM classified"""
+CONSULTANT_TAGS_SQL = ITEM_TABLES_SQL + "SELECT site_id, item_id, tags, array_to_string(tags, ', ') AS consultant_tags FROM tagged"
+TOPLINE_METRICS_SQL = ITEM_TABLES_SQL + "SELECT * FROM topline"
+CATEGORY_SUMMARY_SQL = ITEM_TABLES_SQL + "SELECT * FROM category_summary"
+CATEGORY_BENCHMARKS_SQL = ITEM_TABLES_SQL + "SELECT * FROM benchmarks"
+CONTRIBUTION_SHARES_SQL = ITEM_TABLES_SQL + """
+SELECT site_id, item_id,
+       CASE WHEN sum(gross_profit) OVER w > 0 THEN gross_profit / sum(gross_profit) OVER w ELSE 0.0 END
+         AS margin_contribution_pct,
+       CASE WHEN sum(waste_cost) OVER w > 0 THEN waste_cost / sum(waste_cost) OVER w ELSE 0.0 END AS waste_contribution_pct
+FROM perf WINDOW w AS (PARTITION BY site_id)"""
+DAILY_UNITS_SQL = ITEM_TABLES_SQL + """
+SELECT site_id, sale_date, units, avg(units) OVER (PARTITION BY site_id) AS mean_daily_units
+FROM (SELECT site_id, CAST(order_ts AS DATE) AS sale_date, CAST(sum(qty) AS BIGINT) AS units FROM valid_lines GROUP BY ALL)"""
+RANK_QUADRANTS_SQL = ITEM_TABLES_SQL + """,
+sold AS (
+  SELECT *, CASE WHEN sell_price <> 0 THEN round_even((units_sold * (sell_price - cost_per_unit)) / (units_sold * sell_price)
+                                                       * 100.0 * 10, 0) / 10 END AS margin
+  FROM perf WHERE units_sold > 0),
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY site_id ORDER BY units_sold)
+             + (count(*) OVER (PARTITION BY site_id, units_sold) - 1) / 2.0) / count(*) OVER (PARTITION BY site_id)
+             AS volume_rank,
+         CASE WHEN margin IS NOT NULL THEN
+           (rank() OVER (PARTITION BY site_id, margin IS NULL ORDER BY margin)
+            + (count(*) OVER (PARTITION BY site_id, margin) - 1) / 2.0)
+           / count(*) OVER (PARTITION BY site_id, margin IS NULL) END AS margin_rank
+  FROM sold)
+SELECT site_id, item_id, item_name, units_sold, margin, volume_rank, margin_rank,
+       CASE WHEN volume_rank >= 0.5 AND coalesce(margin_rank >= 0.5, false) THEN 'Star'
+            WHEN volume_rank >= 0.5 THEN 'Plowhorse' WHEN coalesce(margin_rank >= 0.5, false) THEN 'Puzzle'
+            ELSE 'Dog' END AS quadrant
+FROM ranked"""
