@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menulytics.functions.dates import weekday_number
+from menulytics.operators.cleaning import INGEST_BOOKINGS_SQL
 
 NO_SHOW_STATES = ("No-show", "Cancelled")
 
@@ -21,3 +22,15 @@ def booking_summary(current: DataFrame) -> DataFrame:
     return df.select("site_id", "day_of_week", "weekday_no", "booking_count", "total_covers", "no_show_count",
                      (F.col("total_covers") / F.col("booking_count")).alias("avg_covers_per_booking"),
                      (F.col("no_show_count") / F.col("booking_count") * F.lit(100.0)).alias("no_show_rate_pct"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+BOOKING_SUMMARY_SQL = f"""
+WITH current AS ({INGEST_BOOKINGS_SQL})
+SELECT site_id, day_of_week, CAST(isodow(booking_datetime) AS INTEGER) AS weekday_no, count(*) AS booking_count,
+       CAST(sum(coalesce(covers, 0)) AS BIGINT) AS total_covers,
+       count(*) FILTER (WHERE status IN ('No-show', 'Cancelled')) AS no_show_count,
+       sum(coalesce(covers, 0)) / count(*) AS avg_covers_per_booking,
+       count(*) FILTER (WHERE status IN ('No-show', 'Cancelled')) / count(*) * 100 AS no_show_rate_pct
+FROM current WHERE booking_datetime IS NOT NULL GROUP BY ALL"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.functions.numbers import div0
+from menulytics.operators.cleaning import CLEAN_TABLES_SQL
 from menulytics.operators.stats import top_n
 
 
@@ -104,3 +105,54 @@ def assign_item_ids(menu: DataFrame, clean_lines: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("site_id").orderBy("item_name"))
     off_ids = off.select("site_id", "item_name", (F.col("_m") + rank).alias("item_id"), F.lit(False).alias("on_menu"))
     return menu_ids.unionByName(off_ids)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+UNMATCHED_SALES_SQL = CLEAN_TABLES_SQL + """,
+counts AS (SELECT site_id, count(*) AS lines, count(*) FILTER (WHERE NOT matched) AS unmatched_lines
+           FROM clean_order_lines GROUP BY site_id),
+names AS (SELECT site_id, list(item_name ORDER BY n DESC, item_name) AS top_unmatched
+          FROM (SELECT site_id, item_name, count(*) AS n FROM clean_order_lines
+                WHERE NOT matched AND item_name IS NOT NULL GROUP BY site_id, item_name
+                QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY n DESC, item_name) <= 10)
+          GROUP BY site_id)
+SELECT s.site_id, coalesce(c.lines, 0) AS lines, coalesce(c.unmatched_lines, 0) AS unmatched_lines,
+       CASE WHEN coalesce(c.lines, 0) > 0 THEN c.unmatched_lines / c.lines ELSE 0.0 END AS unmatched_share,
+       coalesce(n.top_unmatched, []) AS top_unmatched,
+       CASE WHEN coalesce(c.lines, 0) > 0 THEN c.unmatched_lines / c.lines ELSE 0.0 END <= 0.2 AS passed
+FROM sites s LEFT JOIN counts c USING (site_id) LEFT JOIN names n USING (site_id) WHERE s.feed = 'lines'"""
+UNMATCHED_WASTE_SQL = CLEAN_TABLES_SQL + """,
+flagged AS (SELECT w.site_id, w.item_name, m.item_id IS NULL AS unmatched
+            FROM typed_waste w LEFT JOIN clean_menu m ON m.site_id = w.site_id AND m.item_name = w.item_name)
+SELECT site_id, count(*) AS waste_rows, count(*) FILTER (WHERE unmatched) AS unmatched_rows,
+       count(*) FILTER (WHERE unmatched) / count(*) AS unmatched_share,
+       coalesce((SELECT list(item_name ORDER BY item_name)[1:5] FROM (SELECT DISTINCT item_name FROM flagged f2
+                 WHERE f2.site_id = f.site_id AND f2.unmatched)), []) AS sample_names
+FROM flagged f GROUP BY site_id"""
+UNSOLD_ITEMS_SQL = CLEAN_TABLES_SQL + """
+SELECT site_id, item_name, item_id, category FROM clean_menu m
+WHERE NOT EXISTS (SELECT 1 FROM valid_lines v WHERE v.site_id = m.site_id AND v.item_name = m.item_name)"""
+PRICE_LINES_SQL = CLEAN_TABLES_SQL + """
+SELECT l.order_id, l.line_no, l.site_id, l.item_id, l.qty, l.qty * m.sell_price AS line_revenue,
+       l.qty * m.gp_per_unit AS line_gp
+FROM clean_order_lines l LEFT JOIN clean_menu m ON m.site_id = l.site_id AND m.item_id = l.item_id"""
+ORPHAN_KEYS_SQL = CLEAN_TABLES_SQL + """
+SELECT site_id, 'sales_id' AS source, CAST(exported_item_id AS VARCHAR) AS key_value, count(*) AS rows
+FROM valid_lines v WHERE exported_item_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM clean_menu m WHERE m.site_id = v.site_id AND m.item_id = v.exported_item_id)
+GROUP BY ALL
+UNION ALL
+SELECT site_id, 'sales_name', item_name, count(*) FROM valid_lines v WHERE item_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM clean_menu m WHERE m.site_id = v.site_id AND m.item_name = v.item_name)
+GROUP BY ALL
+UNION ALL
+SELECT site_id, 'waste_name', item_name, count(*) FROM typed_waste w WHERE item_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM clean_menu m WHERE m.site_id = w.site_id AND m.item_name = w.item_name)
+GROUP BY ALL"""
+ASSIGN_ITEM_IDS_SQL = CLEAN_TABLES_SQL + """
+SELECT site_id, item_name, item_id, true AS on_menu FROM clean_menu
+UNION ALL
+SELECT o.site_id, o.item_name, t.m + row_number() OVER (PARTITION BY o.site_id ORDER BY o.item_name), false
+FROM (SELECT DISTINCT site_id, item_name FROM clean_order_lines WHERE NOT matched AND item_name IS NOT NULL) o
+JOIN (SELECT site_id, max(item_id) AS m FROM clean_menu GROUP BY site_id) t USING (site_id)"""

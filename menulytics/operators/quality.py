@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menulytics.functions.categories import mentions
+from menulytics.operators.cleaning import INGEST_BOOKINGS_SQL
+from menulytics.operators.performance import ITEM_TABLES_SQL
 
 
 def _fired(df: DataFrame, checks: list[tuple[Column, str, str, Column]]) -> DataFrame:
@@ -170,3 +172,109 @@ def reconcile_totals(topline: DataFrame, categories: DataFrame) -> DataFrame:
     return df.select("site_id", "topline_units", "category_units", "topline_revenue", "category_revenue",
                      F.coalesce(units_bad, F.lit(False)).alias("units_mismatch"),
                      F.coalesce(rev_bad, F.lit(False)).alias("revenue_mismatch"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+QUALITY_TABLES_SQL = ITEM_TABLES_SQL + f""",
+current_bookings AS ({INGEST_BOOKINGS_SQL}),
+lines_sites AS (SELECT site_id FROM sites WHERE feed = 'lines'),
+menu_profile AS (
+  SELECT s.site_id, count(m.item_id) AS rows, count(*) FILTER (WHERE m.sell_price <= 0) AS price_not_positive,
+         count(*) FILTER (WHERE m.cost_per_unit > m.sell_price AND m.sell_price > 0) AS cost_above_price,
+         count(*) FILTER (WHERE contains(lower(m.category), 'main')) AS mains_rows,
+         avg(m.sell_price) AS avg_price, min(m.sell_price) AS min_price, max(m.sell_price) AS max_price,
+         coalesce(list_sort(list_distinct(list(m.category))), []) AS categories,
+         count(*) FILTER (WHERE m.item_id IS NOT NULL AND (m.sell_price IS NULL OR m.cost_per_unit IS NULL))
+           AS missing_price_count,
+         quantile_cont(m.sell_price, 0.99) FILTER (WHERE m.sell_price > 0) AS p99,
+         coalesce((SELECT count(*) FROM (SELECT item_name FROM clean_menu x WHERE x.site_id = s.site_id GROUP BY item_name
+                                         HAVING count(*) > 1)), 0) AS duplicate_names
+  FROM lines_sites s LEFT JOIN clean_menu m USING (site_id) GROUP BY s.site_id),
+lines_profile AS (
+  SELECT s.site_id, count(l.order_id) AS lines, count(*) FILTER (WHERE NOT l.matched) AS unmatched,
+         min(l.order_ts) AS first_order, max(l.order_ts) AS last_order,
+         count(DISTINCT CAST(l.order_ts AS DATE)) AS days, count(*) FILTER (WHERE l.qty <= 0) AS qty_not_positive,
+         coalesce((SELECT count(*) FROM cost_waste w WHERE w.site_id = s.site_id), 0) AS waste_rows,
+         coalesce((SELECT sum(waste_cost) FROM cost_waste w WHERE w.site_id = s.site_id), 0.0) AS waste_total,
+         date_diff('day', min(l.order_ts), max(l.order_ts))
+           - CASE WHEN max(l.order_ts)::TIME < min(l.order_ts)::TIME THEN 1 ELSE 0 END AS days_span
+  FROM lines_sites s LEFT JOIN clean_order_lines l USING (site_id) GROUP BY s.site_id),
+menu_checks AS (
+  SELECT site_id, 'menu_empty' AS "check", 'error' AS severity, 0 AS count FROM menu_profile WHERE rows = 0
+  UNION ALL SELECT site_id, 'price_not_positive', 'warning', price_not_positive FROM menu_profile
+    WHERE rows > 0 AND price_not_positive > 0
+  UNION ALL SELECT site_id, 'cost_above_price', 'warning', cost_above_price FROM menu_profile
+    WHERE rows > 0 AND cost_above_price > 0
+  UNION ALL SELECT site_id, 'duplicate_names', 'warning', duplicate_names FROM menu_profile
+    WHERE rows > 0 AND duplicate_names > 0
+  UNION ALL SELECT site_id, 'no_mains', 'warning', 0 FROM menu_profile WHERE rows > 0 AND mains_rows = 0),
+order_checks AS (
+  SELECT site_id, 'orders_empty' AS "check", 'error' AS severity, 0 AS count FROM lines_profile WHERE lines = 0
+  UNION ALL SELECT site_id, 'few_orders', 'warning', lines FROM lines_profile WHERE lines > 0 AND lines < 100
+  UNION ALL SELECT site_id, 'some_orders', 'info', lines FROM lines_profile WHERE lines >= 100 AND lines < 500
+  UNION ALL SELECT site_id, 'short_span', 'warning', days_span FROM lines_profile WHERE lines > 0 AND days_span < 30
+  UNION ALL SELECT site_id, 'orphan_items', 'warning', unmatched FROM lines_profile WHERE lines > 0 AND unmatched > 0
+  UNION ALL SELECT site_id, 'no_waste', 'info', 0 FROM lines_profile WHERE waste_rows = 0),
+quality_report AS (
+  SELECT m.site_id, o.lines AS orders_row_count, m.rows AS menu_item_count, o.waste_rows AS waste_row_count,
+         coalesce((SELECT count(*) FROM staff_roster r WHERE r.site_id = m.site_id), 0) AS staff_row_count,
+         coalesce((SELECT count(*) FROM current_bookings b WHERE b.site_id = m.site_id), 0) AS bookings_row_count,
+         o.first_order AS date_min, o.last_order AS date_max, o.days AS num_days_covered,
+         coalesce(date_diff('day', CAST(o.first_order AS DATE), CAST(o.last_order AS DATE)) + 1 > o.days, false)
+           AS has_gaps_in_days,
+         m.missing_price_count, m.price_not_positive AS zero_or_negative_price_count,
+         coalesce((SELECT count(*) FROM clean_menu x WHERE x.site_id = m.site_id AND x.sell_price > 1.5 * m.p99), 0)
+           AS suspicious_high_price_count,
+         o.qty_not_positive AS zero_or_negative_qty_count
+  FROM menu_profile m JOIN lines_profile o USING (site_id)),
+reliability AS (
+  SELECT site_id, least(greatest(100.0
+           - CASE WHEN orders_row_count < 5000 THEN 20 WHEN orders_row_count < 20000 THEN 10 ELSE 0 END
+           - CASE WHEN num_days_covered < 90 THEN 20 WHEN num_days_covered < 180 THEN 10 ELSE 0 END
+           - CASE WHEN has_gaps_in_days THEN 10 ELSE 0 END - CASE WHEN menu_item_count = 0 THEN 5 ELSE 0 END
+           - CASE WHEN waste_row_count = 0 THEN 5 ELSE 0 END - CASE WHEN staff_row_count = 0 THEN 5 ELSE 0 END
+           - CASE WHEN bookings_row_count = 0 THEN 5 ELSE 0 END, 0.0), 100.0) AS score,
+         list_filter([CASE WHEN orders_row_count < 5000 THEN 'sales_very_low' END,
+                      CASE WHEN orders_row_count >= 5000 AND orders_row_count < 20000 THEN 'sales_low' END,
+                      CASE WHEN num_days_covered < 90 THEN 'days_very_short' END,
+                      CASE WHEN num_days_covered >= 90 AND num_days_covered < 180 THEN 'days_short' END,
+                      CASE WHEN has_gaps_in_days THEN 'gaps' END, CASE WHEN menu_item_count = 0 THEN 'no_menu' END,
+                      CASE WHEN waste_row_count = 0 THEN 'no_waste' END, CASE WHEN staff_row_count = 0 THEN 'no_staff' END,
+                      CASE WHEN bookings_row_count = 0 THEN 'no_bookings' END], lambda x: x IS NOT NULL) AS penalties
+  FROM quality_report)
+"""
+VALIDATE_MENU_SQL = QUALITY_TABLES_SQL + "SELECT * FROM menu_checks"
+VALIDATE_ORDERS_SQL = QUALITY_TABLES_SQL + "SELECT * FROM order_checks"
+VALIDATION_SUMMARY_SQL = QUALITY_TABLES_SQL + """
+SELECT m.site_id,
+       NOT EXISTS (SELECT 1 FROM (SELECT * FROM menu_checks UNION ALL SELECT * FROM order_checks) f
+                   WHERE f.site_id = m.site_id AND f.severity = 'error') AS valid,
+       m.rows AS menu_items, m.avg_price, m.min_price, m.max_price, m.categories, m.mains_rows AS mains_items_matched,
+       o.lines AS total_orders, o.first_order, o.last_order, o.days_span, o.waste_rows > 0 AS has_waste_data,
+       o.waste_total AS total_waste
+FROM menu_profile m JOIN lines_profile o USING (site_id)"""
+DATA_QUALITY_REPORT_SQL = QUALITY_TABLES_SQL + "SELECT * FROM quality_report"
+RELIABILITY_SCORE_SQL = QUALITY_TABLES_SQL + """
+SELECT site_id, score, CASE WHEN score >= 80 THEN 'high' WHEN score >= 60 THEN 'medium' ELSE 'low' END AS level, penalties
+FROM reliability"""
+DATA_QUALITY_NOTES_SQL = QUALITY_TABLES_SQL + """
+SELECT site_id, CAST(generate_subscripts(notes, 1) AS INTEGER) AS position, unnest(notes) AS note
+FROM (SELECT site_id, list_filter([
+        CASE WHEN orders_row_count = 0 THEN 'no_sales' ELSE 'coverage' END,
+        CASE WHEN has_gaps_in_days THEN 'gaps' END, CASE WHEN missing_price_count > 0 THEN 'missing_price' END,
+        CASE WHEN zero_or_negative_price_count > 0 THEN 'non_positive_price' END,
+        CASE WHEN zero_or_negative_qty_count > 0 THEN 'non_positive_qty' END,
+        CASE WHEN suspicious_high_price_count > 0 THEN 'high_price' END,
+        CASE WHEN orders_row_count > 0 AND NOT (has_gaps_in_days OR missing_price_count > 0
+             OR zero_or_negative_price_count > 0 OR zero_or_negative_qty_count > 0 OR suspicious_high_price_count > 0)
+             THEN 'all_clear' END], lambda x: x IS NOT NULL) AS notes FROM quality_report)"""
+RECONCILE_TOTALS_SQL = QUALITY_TABLES_SQL + """
+SELECT c.site_id, t.total_units_sold AS topline_units, c.cu AS category_units, t.total_revenue AS topline_revenue,
+       c.cr AS category_revenue,
+       coalesce((t.total_units_sold = 0 AND c.cu > 0) OR abs(t.total_units_sold - c.cu) > 2, false) AS units_mismatch,
+       coalesce((t.total_revenue = 0 AND c.cr > 0)
+                OR (t.total_revenue > 0 AND abs(t.total_revenue - c.cr) > 1 AND abs(t.total_revenue - c.cr) > 0.001 * t.total_revenue),
+                false) AS revenue_mismatch
+FROM (SELECT site_id, CAST(sum(units_sold) AS BIGINT) AS cu, sum(total_revenue) AS cr FROM category_summary GROUP BY site_id) c
+LEFT JOIN topline t USING (site_id)"""

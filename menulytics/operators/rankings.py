@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from menulytics.functions.numbers import div0
 from menulytics.functions.text import short_label
+from menulytics.operators.performance import ITEM_TABLES_SQL
 from menulytics.operators.stats import top_n, with_site_stats
 
 
@@ -128,3 +129,30 @@ def action_plan(opportunities: DataFrame, risks: DataFrame, scenarios: DataFrame
     scen = scenarios.select("site_id", F.lit("scenario").alias("section"), order.cast("int").alias("position"),
                             F.col("scenario").alias("subject"), F.col("delta_gp_after_waste").alias("value"))
     return opp.unionByName(risk).unionByName(scen)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TOP_MARGIN_ITEMS_SQL = ITEM_TABLES_SQL + """
+SELECT site_id, CAST(row_number() OVER (PARTITION BY site_id ORDER BY gross_profit DESC, item_id) AS INTEGER) AS rank,
+       item_id, item_name, category, units_sold, gross_profit, gp_pct
+FROM perf QUALIFY rank <= 10"""
+TOP_ITEMS_BY_CLASS_SQL = ITEM_TABLES_SQL + """
+SELECT site_id, menu_engineering_class,
+       CAST(row_number() OVER (PARTITION BY site_id, menu_engineering_class ORDER BY gross_profit DESC, item_id) AS INTEGER)
+         AS rank, item_id, item_name, units_sold, gross_profit
+FROM classified QUALIFY rank <= 10"""
+TOP_WASTE_ITEMS_SQL = ITEM_TABLES_SQL + """,
+top AS (SELECT *, CAST(row_number() OVER (PARTITION BY site_id ORDER BY waste_cost DESC, item_id) AS INTEGER) AS rank,
+               sum(waste_cost) OVER (PARTITION BY site_id) AS site_waste
+        FROM perf QUALIFY rank <= 10)
+SELECT site_id, rank, item_id, item_name, waste_qty, waste_cost, sum(waste_cost) OVER (PARTITION BY site_id) AS top_total,
+       CASE WHEN site_waste > 0 THEN sum(waste_cost) OVER (PARTITION BY site_id) / site_waste ELSE 0.0 END AS top_share
+FROM top"""
+MENU_MATRIX_POINTS_SQL = ITEM_TABLES_SQL + """
+SELECT site_id, item_id, CASE WHEN length(item_name) <= 22 THEN item_name ELSE substr(item_name, 1, 19) || '...' END AS label,
+       units_sold AS units, gp_pct * 100 AS margin_pct, menu_engineering_class AS class,
+       median(units_sold::DOUBLE) OVER w AS median_units, median(gp_pct * 100) OVER w AS median_margin_pct,
+       min(units_sold) OVER w AS min_units, max(units_sold) OVER w AS max_units,
+       min(gp_pct * 100) OVER w AS min_margin_pct, max(gp_pct * 100) OVER w AS max_margin_pct
+FROM classified WINDOW w AS (PARTITION BY site_id)"""

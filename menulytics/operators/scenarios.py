@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.functions.categories import mentions
+from menulytics.operators.performance import ITEM_TABLES_SQL
 
 
 def _price_projection(selected: Column, pct: float, elasticity: float) -> dict[str, Column]:
@@ -86,3 +87,46 @@ def scenario_suite(tagged: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> D
                        "scenario_gp_after_waste",
                        (F.col("scenario_revenue") - F.col("base_revenue")).alias("delta_revenue"),
                        delta.alias("delta_gp_after_waste"), direction.alias("direction"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _sql_price(selected: str, pct: float) -> tuple[str, str, str]:
+    new_price = f"(CASE WHEN {selected} THEN sell_price * {1.0 + pct!r} ELSE sell_price END)"
+    ratio = f"(CASE WHEN sell_price = 0 THEN 1.0 ELSE {new_price} / sell_price END)"
+    new_units = f"CAST(greatest(0.0, round_even(units_sold * pow({ratio}, -1.0), 0)) AS BIGINT)"
+    new_waste = f"(CASE WHEN units_sold = 0 THEN waste_qty ELSE round_even({new_units} * waste_qty / units_sold, 0) END)"
+    return (f"{new_units} * {new_price}",
+            f"{new_units} * ({new_price} - cost_per_unit) - {new_waste} * cost_per_unit", new_waste)
+
+
+PRICE_SCENARIO_SQL = ITEM_TABLES_SQL + f"""
+SELECT site_id, item_id, true AS selected, sell_price * 1.1 AS new_price,
+       CAST(greatest(0.0, round_even(units_sold * pow(CASE WHEN sell_price = 0 THEN 1.0 ELSE sell_price * 1.1 / sell_price END,
+                                                       -1.0), 0)) AS BIGINT) AS new_units,
+       {_sql_price('true', 0.10)[2]} AS new_waste_qty, {_sql_price('true', 0.10)[0]} AS new_revenue, {_sql_price('true', 0.10)[1]} AS new_gp_after_waste
+FROM perf"""
+COST_SCENARIO_SQL = ITEM_TABLES_SQL + """
+SELECT site_id, item_id, cost_per_unit * 1.05 AS inflated_cost, sell_price - cost_per_unit * 1.05 AS inflated_gp_per_unit,
+       revenue AS new_revenue, (sell_price - cost_per_unit * 1.05) * units_sold - waste_cost AS new_gp_after_waste
+FROM perf"""
+_A = _sql_price("(menu_engineering_class = 'Star' OR list_contains(tags, 'Strategic Anchor'))", 0.08)
+_B = _sql_price("menu_engineering_class = 'Puzzle'", -0.10)
+_C = _sql_price("coalesce(contains(lower(category), 'main'), false)", 0.05)
+SCENARIO_SUITE_SQL = ITEM_TABLES_SQL + f""",
+totals AS (
+  SELECT site_id, sum(revenue) AS base_revenue, sum(gp_after_waste) AS base_gp_after_waste,
+         sum({_A[0]}) AS ra, sum({_A[1]}) AS ga, sum({_B[0]}) AS rb, sum({_B[1]}) AS gb,
+         sum({_C[0]}) AS rc, sum({_C[1]}) AS gc, sum(revenue) AS rd,
+         sum((sell_price - cost_per_unit * 1.05) * units_sold - waste_cost) AS gd
+  FROM tagged GROUP BY site_id),
+long AS (
+  SELECT site_id, base_revenue, base_gp_after_waste, 'A_premium_up_8' AS scenario, ra AS scenario_revenue, ga AS scenario_gp_after_waste FROM totals
+  UNION ALL SELECT site_id, base_revenue, base_gp_after_waste, 'B_puzzles_down_10', rb, gb FROM totals
+  UNION ALL SELECT site_id, base_revenue, base_gp_after_waste, 'C_mains_up_5', rc, gc FROM totals
+  UNION ALL SELECT site_id, base_revenue, base_gp_after_waste, 'D_cost_inflation_5', rd, gd FROM totals)
+SELECT site_id, scenario, base_revenue, base_gp_after_waste, scenario_revenue, scenario_gp_after_waste,
+       scenario_revenue - base_revenue AS delta_revenue, scenario_gp_after_waste - base_gp_after_waste AS delta_gp_after_waste,
+       CASE WHEN scenario_gp_after_waste - base_gp_after_waste > 100 THEN 'positive'
+            WHEN scenario_gp_after_waste - base_gp_after_waste < -100 THEN 'negative' ELSE 'neutral' END AS direction
+FROM long"""

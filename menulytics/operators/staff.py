@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.functions.numbers import div0
+from menulytics.operators.cleaning import CLEAN_TABLES_SQL
 from menulytics.operators.stats import top_n
 
 
@@ -59,3 +60,44 @@ def staff_attendance_summary(priced: DataFrame, roster: DataFrame, valid_lines:
     return df.select("site_id", "staff_name", "orders_handled", "units_sold", "revenue", gp.alias("gp"),
                      F.coalesce("_role", F.lit("Server")).alias("role"), F.lit("average").alias("performance_level"),
                      (F.col("revenue") / hours).alias("revenue_per_hour"), (gp / hours).alias("gp_per_hour"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STAFF_TABLES_SQL = CLEAN_TABLES_SQL + """,
+priced AS (
+  SELECT l.*, l.qty * m.sell_price AS line_revenue, l.qty * m.gp_per_unit AS line_gp, l.qty * m.cost_per_unit AS line_cost
+  FROM clean_order_lines l LEFT JOIN clean_menu m ON m.site_id = l.site_id AND m.item_id = l.item_id),
+per_staff AS (
+  SELECT site_id, staff_id, count(*) AS orders_handled, CAST(sum(qty) AS BIGINT) AS units_sold,
+         sum(coalesce(line_revenue, 0.0)) AS revenue, sum(coalesce(line_gp, 0.0)) AS gp
+  FROM priced WHERE staff_id IS NOT NULL GROUP BY ALL),
+staff_perf AS (
+  SELECT p.site_id, p.staff_id, r.staff_name, r.role, p.orders_handled, p.units_sold, p.revenue, p.gp,
+         CASE WHEN sum(p.orders_handled) OVER (PARTITION BY p.site_id) > 0
+              THEN coalesce((SELECT count(*) FROM staff_roster x WHERE x.site_id = p.site_id), 0) * 1920.0
+                   * p.orders_handled / sum(p.orders_handled) OVER (PARTITION BY p.site_id) ELSE 0.0 END AS est_hours_worked
+  FROM per_staff p LEFT JOIN staff_roster r ON r.staff_id = p.staff_id),
+staff_performance AS (
+  SELECT *, CASE WHEN est_hours_worked > 0 THEN revenue / est_hours_worked ELSE 0.0 END AS revenue_per_hour,
+         CASE WHEN est_hours_worked > 0 THEN gp / est_hours_worked ELSE 0.0 END AS gp_per_hour
+  FROM staff_perf)
+"""
+STAFF_PERFORMANCE_SQL = STAFF_TABLES_SQL + "SELECT * FROM staff_performance"
+TOP_STAFF_SQL = STAFF_TABLES_SQL + """
+SELECT site_id, CAST(row_number() OVER (PARTITION BY site_id ORDER BY gp_per_hour DESC, staff_id) AS INTEGER) AS rank,
+       staff_id, staff_name, role, orders_handled, revenue, gp_per_hour
+FROM staff_performance QUALIFY rank <= 20"""
+STAFF_ATTENDANCE_SUMMARY_SQL = STAFF_TABLES_SQL + """,
+named AS (SELECT p.*, r.staff_name FROM priced p JOIN staff_roster r ON r.staff_id = p.staff_id),
+roles AS (SELECT site_id, staff_name, role FROM staff_roster WHERE role IS NOT NULL GROUP BY site_id, staff_name, role
+          QUALIFY row_number() OVER (PARTITION BY site_id, staff_name ORDER BY count(*) DESC, role) = 1),
+days AS (SELECT site_id, count(DISTINCT CAST(order_ts AS DATE)) AS d FROM valid_lines GROUP BY site_id),
+sums AS (SELECT site_id, staff_name, count(*) AS orders_handled, CAST(sum(qty) AS BIGINT) AS units_sold,
+                sum(coalesce(line_revenue, 0.0)) AS revenue, sum(coalesce(line_cost, 0.0)) AS cost
+         FROM named GROUP BY ALL)
+SELECT s.site_id, s.staff_name, s.orders_handled, s.units_sold, s.revenue, s.revenue - s.cost AS gp,
+       coalesce(r.role, 'Server') AS role, 'average' AS performance_level,
+       s.revenue / (greatest(coalesce(d.d, 0), 1) * 0.6 * 8) AS revenue_per_hour,
+       (s.revenue - s.cost) / (greatest(coalesce(d.d, 0), 1) * 0.6 * 8) AS gp_per_hour
+FROM sums s LEFT JOIN roles r USING (site_id, staff_name) LEFT JOIN days d USING (site_id)"""

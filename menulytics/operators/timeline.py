@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from menulytics.functions.dates import daypart, weekday_name, weekday_number
 from menulytics.functions.numbers import ratio_or_one
+from menulytics.operators.performance import ITEM_TABLES_SQL
 
 
 def time_granularity(lines_sites: DataFrame, clean_lines: DataFrame) -> DataFrame:
@@ -77,3 +78,48 @@ def time_highlights(weekdays: DataFrame, dayparts: DataFrame) -> DataFrame:
     df = week.join(parts, "site_id", "left")
     return df.select("site_id", "best_weekday", "worst_weekday", "best_daypart", "worst_daypart",
                      ratio_or_one(F.col("_weekend"), F.col("_total")).alias("weekend_share"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+LINE_GP_SQL = ITEM_TABLES_SQL + """,
+line_gp AS (
+  SELECT l.order_id, l.line_no, l.site_id, l.order_ts, l.qty,
+         coalesce(l.qty * p.sell_price, 0.0) AS line_revenue,
+         coalesce(l.qty * (p.gp_per_unit - CASE WHEN p.units_sold > 0 THEN p.waste_cost / p.units_sold ELSE 0.0 END), 0.0)
+           AS line_gp_after_waste
+  FROM clean_order_lines l LEFT JOIN perf p ON p.site_id = l.site_id AND p.item_id = l.item_id),
+granularity AS (
+  SELECT s.site_id, g.midnight IS NOT NULL AS has_datetime, coalesce(g.midnight, false) AS has_date_only
+  FROM sites s LEFT JOIN (SELECT site_id, bool_and(hour(order_ts) = 0 AND minute(order_ts) = 0) AS midnight
+                          FROM clean_order_lines GROUP BY site_id) g USING (site_id)
+  WHERE s.feed = 'lines'),
+weekdays AS (
+  SELECT site_id, dayname(order_ts) AS day_of_week, CAST(isodow(order_ts) AS INTEGER) AS weekday_no,
+         sum(line_revenue) AS revenue, sum(line_gp_after_waste) AS gp_after_waste, count(DISTINCT order_id) AS transactions
+  FROM line_gp GROUP BY ALL),
+dayparts AS (
+  SELECT site_id, CASE WHEN hour(order_ts) < 5 THEN 'Overnight (00-05)' WHEN hour(order_ts) < 11 THEN 'Breakfast (05-11)'
+                       WHEN hour(order_ts) < 15 THEN 'Lunch (11-15)' WHEN hour(order_ts) < 17 THEN 'Afternoon (15-17)'
+                       WHEN hour(order_ts) < 22 THEN 'Dinner (17-22)' ELSE 'Late Night (22-24)' END AS daypart,
+         sum(line_revenue) AS revenue, sum(line_gp_after_waste) AS gp_after_waste, count(DISTINCT order_id) AS transactions
+  FROM line_gp WHERE site_id IN (SELECT site_id FROM granularity WHERE NOT has_date_only) GROUP BY ALL)
+"""
+LINE_GP_AFTER_WASTE_SQL = LINE_GP_SQL + "SELECT * FROM line_gp"
+TIME_GRANULARITY_SQL = LINE_GP_SQL + "SELECT * FROM granularity"
+MONTHLY_PERFORMANCE_SQL = LINE_GP_SQL + """
+SELECT site_id, strftime(order_ts, '%Y-%m') AS month, sum(line_revenue) AS revenue,
+       sum(line_gp_after_waste) AS gp_after_waste, count(DISTINCT order_id) AS transactions
+FROM line_gp GROUP BY ALL"""
+WEEKDAY_PERFORMANCE_SQL = LINE_GP_SQL + "SELECT * FROM weekdays"
+DAYPART_PERFORMANCE_SQL = LINE_GP_SQL + "SELECT * FROM dayparts"
+TIME_HIGHLIGHTS_SQL = LINE_GP_SQL + """
+SELECT w.site_id, w.best_weekday, w.worst_weekday, d.best_daypart, d.worst_daypart,
+       w.weekend / CASE WHEN w.total > 0 THEN w.total ELSE 1.0 END AS weekend_share
+FROM (SELECT site_id, arg_min(day_of_week, (-revenue, weekday_no)) AS best_weekday,
+             arg_min(day_of_week, (revenue, weekday_no)) AS worst_weekday,
+             sum(CASE WHEN weekday_no IN (5, 6) THEN revenue ELSE 0.0 END) AS weekend, sum(revenue) AS total
+      FROM weekdays GROUP BY site_id) w
+LEFT JOIN (SELECT site_id, arg_min(daypart, (-revenue, daypart)) AS best_daypart,
+                  arg_min(daypart, (revenue, daypart)) AS worst_daypart
+           FROM dayparts GROUP BY site_id) d USING (site_id)"""
