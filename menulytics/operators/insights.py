@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
+from menulytics.operators.quality import QUALITY_TABLES_SQL
 from menulytics.operators.stats import top_n, with_site_stats
 
 # Issue types: (name, type, strength, urgency).
@@ -180,3 +181,113 @@ def profit_projection(topline: DataFrame, summary: DataFrame) -> DataFrame:
         "stack(4, 'baseline', total_gp_after_waste, 'conservative', total_gp_after_waste + uplift_low, "
         "'target', total_gp_after_waste + uplift_mid, 'optimistic', total_gp_after_waste + uplift_high) "
         "as (projection, gp_after_waste)")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INSIGHT_TABLES_SQL = QUALITY_TABLES_SQL + """,
+inputs AS (
+  SELECT t.*, q.med_units AS med, tl.avg_gp_pct_after_waste AS overall,
+         coalesce(cs.gp_pct_after_waste, tl.avg_gp_pct_after_waste) AS cat,
+         CASE WHEN t.gross_profit <> 0 THEN t.waste_cost / t.gross_profit END AS wr
+  FROM tagged t JOIN site_quantiles q USING (site_id) LEFT JOIN topline tl USING (site_id)
+  LEFT JOIN category_summary cs USING (site_id, category)),
+flags AS (
+  SELECT *, gp_after_waste < 0 AS neg,
+         menu_engineering_class IN ('Star', 'Plowhorse') AND gp_pct_after_waste >= cat + 0.03
+           AND gp_pct_after_waste >= overall + 0.03 AS underpriced
+  FROM inputs),
+issues AS (
+  SELECT site_id, item_id, 'negative_gp_after_waste' AS issue, 'risk' AS type, abs(gp_after_waste) AS impact_estimate
+  FROM flags WHERE neg
+  UNION ALL SELECT site_id, item_id, 'high_waste_ratio', 'risk', 0.5 * waste_cost FROM flags
+    WHERE NOT neg AND gross_profit > 0 AND waste_cost > 0 AND wr > 0.20
+  UNION ALL SELECT site_id, item_id, 'overpriced_low_volume', 'risk', 0.02 * revenue FROM flags
+    WHERE menu_engineering_class IN ('Puzzle', 'Dog') AND units_sold < med AND gp_pct_after_waste <= cat + 0.01
+  UNION ALL SELECT site_id, item_id, 'underperformer', 'risk',
+                   CASE WHEN gp_after_waste < 0 THEN abs(gp_after_waste) ELSE 0.01 * revenue END FROM flags
+    WHERE units_sold < 0.3 * med AND gp_pct_after_waste < cat - 0.05 AND revenue > 0
+  UNION ALL SELECT site_id, item_id, 'underpriced_high_performer', 'opportunity', 0.03 * revenue FROM flags WHERE underpriced
+  UNION ALL SELECT site_id, item_id, 'avoidable_waste', 'opportunity', 0.4 * waste_cost FROM flags
+    WHERE gp_after_waste > 0 AND waste_cost > 0 AND gross_profit > 0 AND wr > 0.10 AND wr <= 0.30
+  UNION ALL SELECT site_id, item_id, 'high_volume_strong_margin', 'opportunity', 0.02 * revenue FROM flags
+    WHERE units_sold >= 1.5 * med AND gp_pct_after_waste >= overall + 0.05 AND NOT underpriced),
+ranges AS (
+  SELECT p.site_id, p.item_id, t.avg_gp_pct_after_waste + 0.05 AS target,
+         ((t.avg_gp_pct_after_waste + 0.05) * p.sell_price - p.gp_after_waste / greatest(p.units_sold, 1))
+           * greatest(p.units_sold, 1) AS uplift
+  FROM perf p LEFT JOIN topline t USING (site_id)),
+insights AS (
+  SELECT i.site_id, i.item_id, i.issue,
+         i.issue || '_' || substr(replace(replace(replace(lower(t.item_name), ' ', '_'), '(', ''), ')', ''), 1, 30) AS id,
+         i.type, t.item_name || ' – ' || array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN string_split(i.issue, '_')], ' ')
+           AS label,
+         CASE WHEN i.impact_estimate > 0 THEN 0.5 * i.impact_estimate
+              WHEN i.issue IN ('underpriced_high_performer', 'high_volume_strong_margin')
+                THEN CASE WHEN r.uplift > 0 THEN r.uplift * 0.3 ELSE 0.0 END ELSE 0.0 END AS impact_low,
+         CASE WHEN i.impact_estimate > 0 THEN 1.5 * i.impact_estimate
+              WHEN i.issue IN ('underpriced_high_performer', 'high_volume_strong_margin')
+                THEN CASE WHEN r.uplift > 0 THEN r.uplift * 0.9 ELSE 0.0 END ELSE 0.0 END AS impact_high,
+         CAST(CASE i.issue WHEN 'negative_gp_after_waste' THEN 95 WHEN 'high_waste_ratio' THEN 85
+              WHEN 'underpriced_high_performer' THEN 80 WHEN 'avoidable_waste' THEN 75 WHEN 'high_volume_strong_margin' THEN 70
+              WHEN 'overpriced_low_volume' THEN 70 ELSE 60 END AS INTEGER) AS strength,
+         CASE WHEN i.issue IN ('negative_gp_after_waste', 'high_waste_ratio') THEN 'high'
+              WHEN i.issue IN ('underpriced_high_performer', 'avoidable_waste', 'overpriced_low_volume') THEN 'medium'
+              ELSE 'low' END AS urgency,
+         rel.score AS confidence, [i.issue, lower(t.category), lower(t.menu_engineering_class)] AS tags, t.gross_profit
+  FROM issues i JOIN tagged t USING (site_id, item_id) LEFT JOIN ranges r USING (site_id, item_id)
+  LEFT JOIN reliability rel USING (site_id)),
+summary AS (
+  SELECT s.site_id, coalesce(c.risk_count, 0) AS risk_count, coalesce(c.opportunity_count, 0) AS opportunity_count,
+         coalesce(c.uplift_low, 0.0) AS uplift_low, coalesce(c.uplift_high, 0.0) AS uplift_high,
+         (coalesce(c.uplift_low, 0.0) + coalesce(c.uplift_high, 0.0)) / 2 AS uplift_mid,
+         coalesce(t.avg_gp_pct_after_waste, 0.0) AS overall_gp_pct_after_waste,
+         CAST(coalesce(t.days_of_data, 0) AS BIGINT) AS days_of_data,
+         CAST(coalesce(t.total_units_sold, 0) AS BIGINT) AS total_units_sold,
+         CASE WHEN t.site_id IS NOT NULL THEN r.score ELSE 0.0 END AS reliability_score,
+         CASE WHEN t.site_id IS NOT NULL THEN CASE WHEN r.score >= 80 THEN 'high' WHEN r.score >= 60 THEN 'medium'
+              ELSE 'low' END ELSE 'low' END AS reliability_level
+  FROM lines_sites s
+  LEFT JOIN (SELECT site_id, count(*) FILTER (WHERE type = 'risk') AS risk_count,
+                    count(*) FILTER (WHERE type = 'opportunity') AS opportunity_count,
+                    sum(impact_low) FILTER (WHERE type = 'opportunity') AS uplift_low,
+                    sum(impact_high) FILTER (WHERE type = 'opportunity') AS uplift_high
+             FROM insights GROUP BY site_id) c USING (site_id)
+  LEFT JOIN topline t USING (site_id) LEFT JOIN reliability r USING (site_id))
+"""
+ITEM_ISSUE_DETECTION_SQL = INSIGHT_TABLES_SQL + "SELECT * FROM issues"
+OPPORTUNITY_RANGE_SQL = INSIGHT_TABLES_SQL + """
+SELECT site_id, item_id, target, uplift, CASE WHEN uplift > 0 THEN uplift * 0.3 ELSE 0.0 END AS impact_low,
+       CASE WHEN uplift > 0 THEN uplift * 0.9 ELSE 0.0 END AS impact_high
+FROM ranges"""
+ITEM_INSIGHTS_SQL = INSIGHT_TABLES_SQL + """
+SELECT site_id, item_id, issue, id, type, label, impact_low, impact_high, strength, urgency, confidence, tags FROM insights"""
+INSIGHT_SUMMARY_SQL = INSIGHT_TABLES_SQL + "SELECT * FROM summary"
+PROFIT_PROJECTION_SQL = INSIGHT_TABLES_SQL + """
+SELECT t.site_id, p.projection,
+       t.total_gp_after_waste + CASE p.projection WHEN 'baseline' THEN 0.0 WHEN 'conservative' THEN coalesce(s.uplift_low, 0.0)
+         WHEN 'target' THEN coalesce(s.uplift_mid, 0.0) ELSE coalesce(s.uplift_high, 0.0) END AS gp_after_waste
+FROM topline t LEFT JOIN summary s USING (site_id)
+CROSS JOIN (VALUES ('baseline'), ('conservative'), ('target'), ('optimistic')) p(projection)"""
+TOP_INSIGHTS_SQL = INSIGHT_TABLES_SQL + """
+SELECT site_id, type,
+       CAST(row_number() OVER (PARTITION BY site_id, type ORDER BY
+         CASE WHEN type = 'opportunity' THEN impact_high ELSE strength END DESC, gross_profit DESC, item_id, issue)
+         AS INTEGER) AS rank,
+       item_id, issue, label, impact_low, impact_high, strength
+FROM insights QUALIFY rank <= 10"""
+WASTE_STRATEGY_SQL = INSIGHT_TABLES_SQL + """,
+waste_insights AS (
+  SELECT *, row_number() OVER (PARTITION BY site_id, type ORDER BY
+              CASE WHEN type = 'opportunity' THEN impact_high ELSE strength END DESC, gross_profit DESC, item_id, issue) AS pos
+  FROM insights WHERE list_has_any(tags, ['waste', 'high_waste_ratio', 'avoidable_waste']))
+SELECT s.site_id, coalesce(w.risk_count, 0) AS risk_count, coalesce(w.opportunity_count, 0) AS opportunity_count,
+       coalesce(w.top_risk_ids, []) AS top_risk_ids, coalesce(w.top_opportunity_ids, []) AS top_opportunity_ids,
+       coalesce(w.estimated_saving, 0.0) AS estimated_saving
+FROM (SELECT DISTINCT site_id FROM insights) s
+LEFT JOIN (SELECT site_id, count(*) FILTER (WHERE type = 'risk') AS risk_count,
+                  count(*) FILTER (WHERE type = 'opportunity') AS opportunity_count,
+                  list(id ORDER BY pos) FILTER (WHERE type = 'risk' AND pos <= 5) AS top_risk_ids,
+                  list(id ORDER BY pos) FILTER (WHERE type = 'opportunity' AND pos <= 5) AS top_opportunity_ids,
+                  sum(impact_high) FILTER (WHERE type = 'opportunity') AS estimated_saving
+           FROM waste_insights GROUP BY site_id) w USING (site_id)"""
