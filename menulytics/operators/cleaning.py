@@ -421,3 +421,4 @@ SELECT booking_id, site_id, booking_datetime, covers, trim(source, ' ' || chr(9)
          WHEN 'noshow' THEN 'No-show' WHEN 'cancelled' THEN 'Cancelled' WHEN 'booked' THEN 'Booked' END AS status,
        dayname(booking_datetime) AS day_of_week, updated_at
 FROM bookings QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC) = 1"""
+INGEST_BOOKINGS_BATCH_SQL = INGEST_BOOKINGS_SQL

@@ -14,6 +14,7 @@ from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.functions.dates import ORDER_LINE_LAYOUTS, parse_timestamp
 from menulytics.functions.numbers import div0, plain_decimal
 from menulytics.functions.text import is_blank
+from menulytics.operators.cleaning import CLEAN_TABLES_SQL, sql_plain_decimal, sql_strip, sql_timestamp
 
 SEVERITIES = ("critical", "error", "warning", "info")
 
@@ -211,3 +212,160 @@ def health_check_gate(menu_diag: DataFrame, sales_diag: DataFrame, waste_diag: D
     passed = F.col("safe") & (F.col("score") >= cfg.min_health_score)
     return df.select("site_id", "menu_score", "sales_score", "waste_score", F.col("score").alias("overall_score"),
                      "safe", "level", "critical_count", "error_count", passed.alias("passed"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _sql_scored(fired: list[str]) -> str:
+    """Score, checks and severities from a list of check structs."""
+    lst = f"list_filter([{', '.join(fired)}], lambda x: x IS NOT NULL)"
+    return (f"greatest(0.0, 100.0 - coalesce(list_sum([CAST(x.penalty AS DOUBLE) FOR x IN {lst}]), 0.0)) AS score, "
+            f"[x.c FOR x IN {lst}] AS checks, [x.s FOR x IN {lst}] AS severities")
+
+
+def _check(cond: str, name: str, severity: str, penalty: str) -> str:
+    return f"CASE WHEN coalesce({cond}, false) THEN {{'c': '{name}', 's': {severity}, 'penalty': {penalty}}} END"
+
+
+_PRICE = sql_plain_decimal("m.sell_price")
+_COST = sql_plain_decimal("m.cost_per_unit")
+_QTY = sql_plain_decimal("qty")
+_WQTY = sql_plain_decimal("waste_qty")
+
+DIAGNOSTIC_CTES = f""",
+menu_profile_raw AS (
+  SELECT s.site_id, count(m.site_id) AS rows,
+         coalesce((SELECT max(n) FROM (SELECT count(*) AS n FROM latest_menu x WHERE x.site_id = s.site_id
+                                       GROUP BY x.item_name)), 0) AS max_copies,
+         count(*) FILTER (WHERE m.site_id IS NOT NULL AND (m.category IS NULL OR {sql_strip('m.category')} = ''))
+           AS blank_category,
+         count(*) FILTER (WHERE {_COST} > {_PRICE} AND {_PRICE} > 0) AS cost_above_price,
+         count(*) FILTER (WHERE {_PRICE} <= 0) AS price_not_positive,
+         count(DISTINCT m.sell_price) AS distinct_prices, max({_PRICE}) AS top_price,
+         min({_PRICE}) FILTER (WHERE {_PRICE} > 0) AS least_positive_price,
+         count(DISTINCT m.category) AS distinct_categories
+  FROM lines_sites s LEFT JOIN latest_menu m USING (site_id) GROUP BY s.site_id),
+diag_menu AS (
+  SELECT site_id, {_sql_scored([
+      _check("rows = 0", "no_menu", "'critical'", "50"),
+      _check("rows > 0 AND max_copies > 1", "duplicate_names", "'critical'", "30"),
+      _check("rows > 0 AND blank_category > 0", "blank_category", "'error'", "20"),
+      _check("rows > 0 AND cost_above_price > 0", "cost_above_price", "'warning'", "10"),
+      _check("rows > 0 AND price_not_positive > 0", "price_not_positive", "'warning'", "5"),
+      _check("rows > 10 AND distinct_prices < 0.3 * rows", "few_distinct_prices", "'info'", "5"),
+      _check("rows > 0 AND (top_price > 100 OR least_positive_price < 1)", "price_range", "'info'", "0"),
+      _check("distinct_categories < 3 AND rows > 20", "few_categories", "'info'", "0")])}
+  FROM menu_profile_raw),
+sales_names AS (
+  SELECT o.site_id, o.item_name, count(*) AS n,
+         count(*) FILTER (WHERE {sql_timestamp('o.order_datetime')} IS NULL) AS bad_dates,
+         count(*) FILTER (WHERE {_QTY} < 0) AS negative_qty, count(*) FILTER (WHERE {_QTY} = 0) AS zero_qty,
+         min({sql_timestamp('o.order_datetime')}) AS first_ts, max({sql_timestamp('o.order_datetime')}) AS last_ts,
+         EXISTS (SELECT 1 FROM latest_menu m WHERE m.site_id = o.site_id AND m.item_name = o.item_name) AS on_menu
+  FROM order_lines o GROUP BY o.site_id, o.item_name),
+sales_profile AS (
+  SELECT s.site_id, coalesce(sum(n), 0) AS rows, sum(bad_dates) AS bad_dates,
+         sum(CASE WHEN NOT on_menu THEN n ELSE 0 END) AS unmatched, sum(negative_qty) AS negative_qty,
+         sum(zero_qty) AS zero_qty, min(first_ts) AS first_ts, max(last_ts) AS last_ts,
+         max(n) FILTER (WHERE item_name IS NOT NULL) AS top_name_rows
+  FROM lines_sites s LEFT JOIN sales_names USING (site_id) GROUP BY s.site_id),
+diag_sales AS (
+  SELECT site_id, {_sql_scored([
+      _check("rows = 0", "no_sales", "'critical'", "50"),
+      _check("rows > 0 AND bad_dates > 0", "bad_dates",
+             "CASE WHEN bad_dates / rows * 100 > 5 THEN 'critical' ELSE 'warning' END", "least(30.0, 2 * bad_dates / rows * 100)"),
+      _check("rows > 0 AND unmatched > 0", "unmatched_items",
+             "CASE WHEN unmatched / rows * 100 > 20 THEN 'error' WHEN unmatched / rows * 100 > 5 THEN 'warning' ELSE 'info' END",
+             "least(25.0, unmatched / rows * 100)"),
+      _check("rows > 0 AND negative_qty > 0", "negative_qty", "'error'", "15"),
+      _check("rows > 0 AND zero_qty > 0", "zero_qty", "'warning'", "5"),
+      _check("rows > 0 AND rows < 100", "few_rows", "'warning'", "10"),
+      _check("rows > 0 AND date_diff('day', first_ts, last_ts) - CASE WHEN last_ts::TIME < first_ts::TIME THEN 1 ELSE 0 END < 7",
+             "short_span", "'info'", "5"),
+      _check("rows > 0 AND top_name_rows > 0.5 * rows", "dominant_item", "'info'", "0")])}
+  FROM sales_profile),
+waste_names AS (
+  SELECT w.site_id, w.item_name, count(*) AS n, count(*) FILTER (WHERE {_WQTY} < 0) AS negative,
+         count(*) FILTER (WHERE {_WQTY} > 100) AS large,
+         EXISTS (SELECT 1 FROM latest_menu m WHERE m.site_id = w.site_id AND m.item_name = w.item_name) AS on_menu
+  FROM waste_logs w WHERE w.site_id IN (SELECT site_id FROM lines_sites) GROUP BY w.site_id, w.item_name),
+waste_profile AS (
+  SELECT site_id, sum(n) AS rows, count(*) FILTER (WHERE NOT on_menu) AS unmatched_names, sum(negative) AS negative,
+         sum(large) AS large
+  FROM waste_names GROUP BY site_id),
+diag_waste AS (
+  SELECT site_id, {_sql_scored([
+      _check("unmatched_names > 0", "unmatched_names",
+             "CASE WHEN unmatched_names / rows * 100 > 10 THEN 'warning' ELSE 'info' END",
+             "least(20.0, unmatched_names / rows * 100)"),
+      _check("negative > 0", "negative_qty", "'warning'", "15"),
+      _check("large > 0", "large_qty", "'info'", "0")])}
+  FROM waste_profile),
+diag_relationships AS (
+  SELECT s.site_id, coalesce(r.menu_rows, 0) AS menu_rows, coalesce(u.unsold_names, 0) AS unsold_names,
+         CASE WHEN coalesce(r.menu_rows, 0) > 0 THEN coalesce(u.unsold_names, 0) / r.menu_rows ELSE 0.0 END AS unsold_share,
+         CASE WHEN coalesce(r.menu_rows, 0) > 0 THEN coalesce(u.unsold_names, 0) / r.menu_rows ELSE 0.0 END > 0.3 AS flagged
+  FROM lines_sites s
+  LEFT JOIN (SELECT site_id, count(*) AS menu_rows FROM latest_menu GROUP BY site_id) r USING (site_id)
+  LEFT JOIN (SELECT site_id, count(*) AS unsold_names FROM (SELECT DISTINCT site_id, item_name FROM latest_menu m
+             WHERE item_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_lines o WHERE o.site_id = m.site_id
+                                                         AND o.item_name = m.item_name)) GROUP BY site_id) u USING (site_id)),
+quality AS (
+  SELECT s.site_id,
+         CASE WHEN (CASE WHEN m.score IS NOT NULL THEN 0.4 ELSE 0 END + CASE WHEN sa.score IS NOT NULL THEN 0.5 ELSE 0 END
+                    + CASE WHEN w.score IS NOT NULL THEN 0.1 ELSE 0 END) > 0
+              THEN (coalesce(m.score * 0.4, 0.0) + coalesce(sa.score * 0.5, 0.0) + coalesce(w.score * 0.1, 0.0))
+                   / (CASE WHEN m.score IS NOT NULL THEN 0.4 ELSE 0 END + CASE WHEN sa.score IS NOT NULL THEN 0.5 ELSE 0 END
+                      + CASE WHEN w.score IS NOT NULL THEN 0.1 ELSE 0 END) ELSE 0.0 END AS overall_score,
+         list_concat(coalesce(m.severities, []), coalesce(sa.severities, []), coalesce(w.severities, [])) AS sev,
+         coalesce(r.flagged, false) AS flagged
+  FROM lines_sites s LEFT JOIN diag_menu m USING (site_id) LEFT JOIN diag_sales sa USING (site_id)
+  LEFT JOIN diag_waste w USING (site_id) LEFT JOIN diag_relationships r USING (site_id)),
+overall AS (
+  SELECT site_id, overall_score, CAST(len(list_filter(sev, lambda x: x = 'critical')) AS BIGINT) AS critical_count,
+         CAST(len(list_filter(sev, lambda x: x = 'error')) AS BIGINT) AS error_count,
+         CAST(len(list_filter(sev, lambda x: x = 'warning')) AS BIGINT) AS warning_count,
+         CAST(len(list_filter(sev, lambda x: x = 'info')) + CASE WHEN flagged THEN 1 ELSE 0 END AS BIGINT) AS info_count
+  FROM quality),
+overall_quality AS (
+  SELECT *, critical_count = 0 AND error_count < 3 AS safe,
+         CASE WHEN overall_score >= 90 THEN 'excellent' WHEN overall_score >= 75 THEN 'good'
+              WHEN overall_score >= 60 THEN 'acceptable' ELSE 'poor' END AS level
+  FROM overall),
+health AS (
+  SELECT q.site_id, q.overall_score AS score,
+         CASE WHEN q.overall_score >= 90 THEN 'excellent' WHEN q.overall_score >= 75 THEN 'good'
+              WHEN q.overall_score >= 60 THEN 'acceptable' WHEN q.overall_score >= 40 THEN 'poor' ELSE 'critical' END AS level,
+         CASE WHEN q.overall_score >= 85 AND coalesce(n.n, 0) > 1000 THEN 'high'
+              WHEN q.overall_score >= 70 AND coalesce(n.n, 0) > 100 THEN 'medium' ELSE 'low' END AS reliability,
+         q.safe, q.critical_count, q.error_count, q.warning_count, q.info_count,
+         list_concat(
+           coalesce([x[1] FOR x IN list_zip(m.checks, m.severities) IF x[2] IN ('critical', 'error')], []),
+           coalesce([x[1] FOR x IN list_zip(sa.checks, sa.severities) IF x[2] IN ('critical', 'error')], []),
+           coalesce([x[1] FOR x IN list_zip(w.checks, w.severities) IF x[2] IN ('critical', 'error')], []))[1:5]
+           AS top_findings
+  FROM overall_quality q LEFT JOIN (SELECT site_id, count(*) AS n FROM order_lines GROUP BY site_id) n USING (site_id)
+  LEFT JOIN diag_menu m USING (site_id) LEFT JOIN diag_sales sa USING (site_id) LEFT JOIN diag_waste w USING (site_id))
+"""
+DIAGNOSTIC_TABLES_SQL = (CLEAN_TABLES_SQL + ",\nlines_sites AS (SELECT site_id FROM sites WHERE feed = 'lines')"
+                         + DIAGNOSTIC_CTES)
+DIAGNOSE_MENU_SQL = DIAGNOSTIC_TABLES_SQL + "SELECT * FROM diag_menu"
+DIAGNOSE_SALES_SQL = DIAGNOSTIC_TABLES_SQL + "SELECT * FROM diag_sales"
+DIAGNOSE_WASTE_SQL = DIAGNOSTIC_TABLES_SQL + "SELECT * FROM diag_waste"
+DIAGNOSE_RELATIONSHIPS_SQL = DIAGNOSTIC_TABLES_SQL + "SELECT * FROM diag_relationships"
+OVERALL_QUALITY_SQL = DIAGNOSTIC_TABLES_SQL + "SELECT * FROM overall_quality"
+HEALTH_STATUS_SQL = DIAGNOSTIC_TABLES_SQL + "SELECT * FROM health"
+HEALTH_CHECK_GATE_SQL = DIAGNOSTIC_TABLES_SQL + """
+SELECT h.site_id, m.score AS menu_score, s.score AS sales_score, w.score AS waste_score, h.score AS overall_score, h.safe,
+       h.level, h.critical_count, h.error_count, h.safe AND h.score >= 60 AS passed
+FROM health h LEFT JOIN diag_menu m USING (site_id) LEFT JOIN diag_sales s USING (site_id)
+LEFT JOIN diag_waste w USING (site_id)"""
+BASIC_CHECKS_SQL = DIAGNOSTIC_TABLES_SQL + """
+SELECT s.site_id, list_filter([CASE WHEN coalesce(m.n, 0) = 0 THEN 'menu_empty' END,
+                               CASE WHEN coalesce(o.n, 0) = 0 THEN 'sales_empty' END,
+                               CASE WHEN coalesce(o.n, 0) BETWEEN 1 AND 9 THEN 'few_sales' END], lambda x: x IS NOT NULL) AS issues,
+       100.0 - 10 * len(list_filter([CASE WHEN coalesce(m.n, 0) = 0 THEN 1 END, CASE WHEN coalesce(o.n, 0) = 0 THEN 1 END,
+                                     CASE WHEN coalesce(o.n, 0) BETWEEN 1 AND 9 THEN 1 END], lambda x: x IS NOT NULL))
+         AS fallback_score
+FROM lines_sites s LEFT JOIN (SELECT site_id, count(*) AS n FROM latest_menu GROUP BY site_id) m USING (site_id)
+LEFT JOIN (SELECT site_id, count(*) AS n FROM order_lines GROUP BY site_id) o USING (site_id)"""

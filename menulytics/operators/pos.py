@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from menulytics.functions.dates import POS_LAYOUTS, parse_timestamp
 from menulytics.functions.numbers import plain_decimal, round_half_even
 from menulytics.functions.text import is_missing_text, strip
+from menulytics.operators.cleaning import sql_plain_decimal, sql_strip
 from menulytics.operators.headers import guess_roles
 from menulytics.operators.stats import with_group_stats
 
@@ -169,3 +170,69 @@ def prep_summary(pos: DataFrame, prepared: DataFrame, menu: DataFrame, costed: D
                      F.coalesce("items_per_category", F.create_map().cast("map<string,bigint>")).alias("items_per_category"),
                      "first_order", "last_order", "min_price", "max_price", "mean_cost_share",
                      F.coalesce("sales_value", F.lit(0.0)).alias("sales_value"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _sql_pos_timestamp(x: str) -> str:
+    t = sql_strip(x)
+    layouts = [(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+               (r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}", "%m/%d/%Y %H:%M"), (r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}", "%d/%m/%Y %H:%M")]
+    parts = [f"CASE WHEN regexp_full_match({t}, '{rx}') THEN try_strptime({t}, '{fmt}') END" for rx, fmt in layouts]
+    return f"CAST(coalesce({', '.join(parts)}) AS TIMESTAMP)"
+
+
+def _sql_missing_text(x: str) -> str:
+    return f"({x} IS NULL OR {sql_strip(x)} = '' OR lower({sql_strip(x)}) = 'nan')"
+
+
+POS_TABLES_SQL = f"""WITH
+amounts AS (
+  SELECT *, {sql_plain_decimal('price')} AS p0, {sql_plain_decimal('quantity')} AS q0,
+         {sql_plain_decimal('order_total')} AS t0
+  FROM pos_exports),
+step1 AS (SELECT *, coalesce(p0, CASE WHEN q0 <> 0 THEN t0 / q0 END) AS p1 FROM amounts),
+step2 AS (SELECT *, coalesce(q0, CASE WHEN p1 <> 0 THEN t0 / p1 END) AS q1 FROM step1),
+repaired AS (
+  SELECT *, coalesce(t0, p1 * q1) AS t1,
+         CASE WHEN p0 IS NULL AND p1 IS NOT NULL THEN 'price' WHEN q0 IS NULL AND q1 IS NOT NULL THEN 'quantity'
+              WHEN t0 IS NULL AND coalesce(t0, p1 * q1) IS NOT NULL THEN 'order_total' END AS filled
+  FROM step2),
+prepared AS (
+  SELECT site_id, {_sql_pos_timestamp('order_date')} AS order_datetime, item AS item_name, category,
+         CAST(round_even(q1, 0) AS BIGINT) AS qty, round_even(p1 * 100, 0) / 100 AS price, p1 AS raw_price
+  FROM repaired
+  WHERE NOT {_sql_missing_text('item')} AND NOT {_sql_missing_text('category')} AND p1 IS NOT NULL AND q1 IS NOT NULL
+    AND {_sql_pos_timestamp('order_date')} IS NOT NULL),
+strict_rows AS (
+  SELECT site_id, {_sql_pos_timestamp('order_date')} AS order_datetime, item AS item_name, category,
+         coalesce({sql_plain_decimal('quantity')}, 1.0) AS q, {sql_plain_decimal('price')} AS p
+  FROM pos_exports),
+strict_sites AS (
+  SELECT site_id, median(p / q) FILTER (WHERE q > 1 AND p IS NOT NULL) AS unit_med, count(order_datetime) AS dated
+  FROM strict_rows GROUP BY site_id),
+standardized AS (
+  SELECT r.site_id, r.order_datetime, r.item_name, r.category, CAST(trunc(r.q) AS BIGINT) AS qty,
+         round_even(CASE WHEN r.q > 1 AND r.p IS NOT NULL AND s.unit_med > 0 THEN r.p / r.q ELSE r.p END * 100, 0) / 100
+           AS price
+  FROM strict_rows r JOIN strict_sites s USING (site_id) WHERE s.dated > 0),
+lenient AS (
+  SELECT site_id, {_sql_pos_timestamp('order_date')} AS order_datetime, coalesce({sql_strip('item')}, 'None') AS item_name,
+         coalesce({sql_strip('category')}, 'None') AS category,
+         coalesce(CAST(trunc({sql_plain_decimal('quantity')}) AS BIGINT), 1) AS qty,
+         coalesce({sql_plain_decimal('price')}, 0.0) AS price
+  FROM pos_exports WHERE {_sql_pos_timestamp('order_date')} IS NOT NULL)
+"""
+REPAIR_POS_AMOUNTS_SQL = POS_TABLES_SQL + """
+SELECT site_id, order_id, p1 AS price, q1 AS quantity, t1 AS order_total, filled FROM repaired"""
+PREPARED_POS_SALES_SQL = POS_TABLES_SQL + "SELECT site_id, order_datetime, item_name, category, qty, price FROM prepared"
+STANDARDIZE_POS_SALES_SQL = POS_TABLES_SQL + "SELECT * FROM standardized"
+STANDARDIZE_POS_SALES_LENIENT_SQL = POS_TABLES_SQL + "SELECT * FROM lenient"
+DERIVE_MENU_MEDIAN_SQL = POS_TABLES_SQL + """
+SELECT site_id, item_name, category, median(raw_price) AS sell_price FROM prepared GROUP BY ALL"""
+DERIVE_MENU_DISTINCT_SQL = POS_TABLES_SQL + """
+SELECT DISTINCT site_id, item_name, coalesce(category, 'Mains') AS category, price AS sell_price FROM standardized"""
+DERIVE_MENU_MEAN_SQL = POS_TABLES_SQL + """
+SELECT site_id, item_name, category, avg(price) AS sell_price, count(*) AS times_ordered,
+       CAST(row_number() OVER (PARTITION BY site_id ORDER BY count(*) DESC, item_name, category) AS INTEGER) AS rank
+FROM lenient GROUP BY site_id, item_name, category"""

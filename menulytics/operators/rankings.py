@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from menulytics.functions.numbers import div0
 from menulytics.functions.text import short_label
+from menulytics.operators.bookings import BOOKING_SUMMARY_SQL
 from menulytics.operators.performance import ITEM_TABLES_SQL
+from menulytics.operators.scenarios import SCENARIO_CTES
 from menulytics.operators.stats import top_n, with_site_stats
 
 
@@ -156,3 +158,66 @@ SELECT site_id, item_id, CASE WHEN length(item_name) <= 22 THEN item_name ELSE s
        min(units_sold) OVER w AS min_units, max(units_sold) OVER w AS max_units,
        min(gp_pct * 100) OVER w AS min_margin_pct, max(gp_pct * 100) OVER w AS max_margin_pct
 FROM classified WINDOW w AS (PARTITION BY site_id)"""
+
+_BOOKING_DAYS_SQL = f"""
+  SELECT site_id, 6 AS rule_no, 1 AS pos, 'booking_days' AS rule,
+         arg_min(day_of_week, (-total_covers, weekday_no)) || ' / ' || arg_min(day_of_week, (total_covers, weekday_no))
+           AS subject, CAST(max(total_covers) AS DOUBLE) AS value
+  FROM ({BOOKING_SUMMARY_SQL}) GROUP BY site_id"""
+
+LIST_TABLES_SQL = ITEM_TABLES_SQL + f""",
+opportunity_rules AS (
+  SELECT site_id, 1 AS rule_no, row_number() OVER (PARTITION BY site_id ORDER BY gross_profit DESC, item_id) AS pos,
+         'underpriced_driver' AS rule, item_name AS subject, gross_profit AS value
+  FROM tagged WHERE list_contains(tags, 'Underpriced Driver') QUALIFY pos <= 5
+  UNION ALL
+  SELECT site_id, 2, row_number() OVER (PARTITION BY site_id ORDER BY gross_profit DESC, item_id) AS pos, 'premium_puzzle',
+         item_name, gross_profit
+  FROM tagged WHERE menu_engineering_class = 'Puzzle' AND list_contains(tags, 'Premium Opportunity') QUALIFY pos <= 5
+  UNION ALL
+  SELECT site_id, 3, row_number() OVER (PARTITION BY site_id ORDER BY units_sold DESC, item_id) AS pos, 'plowhorse',
+         item_name, CAST(units_sold AS DOUBLE)
+  FROM tagged WHERE menu_engineering_class = 'Plowhorse' QUALIFY pos <= 5
+  UNION ALL
+  SELECT c.site_id, 4, row_number() OVER (PARTITION BY c.site_id ORDER BY c.total_revenue DESC, c.category) AS pos,
+         'weak_category', c.category, CASE WHEN t.total_revenue > 0 THEN c.total_revenue / t.total_revenue ELSE 0.0 END
+  FROM category_summary c JOIN topline t USING (site_id)
+  WHERE c.gp_pct_after_waste < t.avg_gp_pct_after_waste QUALIFY pos <= 3
+  UNION ALL
+  SELECT site_id, 5, row_number() OVER (PARTITION BY site_id ORDER BY waste_cost DESC, item_id) AS pos, 'waste_reduction',
+         item_name, waste_cost
+  FROM tagged WHERE waste_cost > 0 QUALIFY pos <= 5
+  UNION ALL {_BOOKING_DAYS_SQL}),
+opportunity_list AS (
+  SELECT site_id, CAST(row_number() OVER (PARTITION BY site_id ORDER BY rule_no, pos) AS INTEGER) AS position, rule,
+         subject, value
+  FROM opportunity_rules QUALIFY position <= 10),
+risk_rules AS (
+  SELECT site_id, 1 AS rule_no, row_number() OVER (PARTITION BY site_id ORDER BY units_sold, item_id) AS pos,
+         'overpriced' AS rule, item_name AS subject, CAST(units_sold AS DOUBLE) AS value
+  FROM tagged WHERE list_contains(tags, 'Overpriced Risk') QUALIFY pos <= 5
+  UNION ALL
+  SELECT t.site_id, 2, row_number() OVER (PARTITION BY t.site_id ORDER BY t.gp_after_waste, t.item_id) AS pos, 'true_dog',
+         t.item_name, t.gp_after_waste
+  FROM tagged t JOIN site_quantiles q USING (site_id)
+  WHERE t.units_sold <= q.q_units_30 AND t.gp_pct_after_waste <= q.q_paw_40 QUALIFY pos <= 5
+  UNION ALL
+  SELECT site_id, 3, row_number() OVER (PARTITION BY site_id ORDER BY waste_cost DESC, item_id) AS pos, 'waste_heavy',
+         item_name, waste_cost
+  FROM tagged WHERE list_contains(tags, 'Top Waste Contributor') QUALIFY pos <= 5
+  UNION ALL
+  SELECT c.site_id, 4, row_number() OVER (PARTITION BY c.site_id ORDER BY c.category) AS pos, 'small_category', c.category,
+         CASE WHEN t.total_revenue > 0 THEN c.total_revenue / t.total_revenue ELSE 0.0 END
+  FROM category_summary c JOIN topline t USING (site_id) WHERE c.total_revenue < 0.08 * t.total_revenue),
+risk_list AS (
+  SELECT site_id, CAST(row_number() OVER (PARTITION BY site_id ORDER BY rule_no, pos) AS INTEGER) AS position, rule,
+         subject, value
+  FROM risk_rules QUALIFY position <= 10)
+"""
+OPPORTUNITY_LIST_SQL = LIST_TABLES_SQL + "SELECT * FROM opportunity_list"
+RISK_LIST_SQL = LIST_TABLES_SQL + "SELECT * FROM risk_list"
+ACTION_PLAN_SQL = LIST_TABLES_SQL + SCENARIO_CTES + """
+SELECT site_id, 'opportunity' AS section, position, subject, value FROM opportunity_list WHERE position <= 5
+UNION ALL SELECT site_id, 'risk', position, subject, value FROM risk_list WHERE position <= 3
+UNION ALL SELECT site_id, 'scenario', CAST(CASE left(scenario, 1) WHEN 'A' THEN 1 WHEN 'B' THEN 2 WHEN 'C' THEN 3 ELSE 4 END
+                                           AS INTEGER), scenario, scenario_gp_after_waste - base_gp_after_waste FROM long"""

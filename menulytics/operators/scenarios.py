@@ -113,7 +113,7 @@ FROM perf"""
 _A = _sql_price("(menu_engineering_class = 'Star' OR list_contains(tags, 'Strategic Anchor'))", 0.08)
 _B = _sql_price("menu_engineering_class = 'Puzzle'", -0.10)
 _C = _sql_price("coalesce(contains(lower(category), 'main'), false)", 0.05)
-SCENARIO_SUITE_SQL = ITEM_TABLES_SQL + f""",
+SCENARIO_CTES = f""",
 totals AS (
   SELECT site_id, sum(revenue) AS base_revenue, sum(gp_after_waste) AS base_gp_after_waste,
          sum({_A[0]}) AS ra, sum({_A[1]}) AS ga, sum({_B[0]}) AS rb, sum({_B[1]}) AS gb,
@@ -125,6 +125,8 @@ long AS (
   UNION ALL SELECT site_id, base_revenue, base_gp_after_waste, 'B_puzzles_down_10', rb, gb FROM totals
   UNION ALL SELECT site_id, base_revenue, base_gp_after_waste, 'C_mains_up_5', rc, gc FROM totals
   UNION ALL SELECT site_id, base_revenue, base_gp_after_waste, 'D_cost_inflation_5', rd, gd FROM totals)
+"""
+SCENARIO_SUITE_SQL = ITEM_TABLES_SQL + SCENARIO_CTES + """
 SELECT site_id, scenario, base_revenue, base_gp_after_waste, scenario_revenue, scenario_gp_after_waste,
        scenario_revenue - base_revenue AS delta_revenue, scenario_gp_after_waste - base_gp_after_waste AS delta_gp_after_waste,
        CASE WHEN scenario_gp_after_waste - base_gp_after_waste > 100 THEN 'positive'

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.operators import diagnostics
+from menulytics.operators.diagnostics import HEALTH_CHECK_GATE_SQL as GATE_ROWS_SQL
 from menulytics.plans.analysis import ChainAnalysis
 from menulytics.plans.outputs import output_folder
 
@@ -57,3 +58,7 @@ def health_check_gate(spark: SparkSession, source_dir: str, output_dir: str | No
     """The gate rows of every 'lines' site, after writing the job's output."""
     gate, _ = run_health_check_gate(spark, source_dir, output_dir)
     return gate
+
+
+# The gate rows the job returns, as SQL over the raw exports.
+HEALTH_CHECK_GATE_SQL = GATE_ROWS_SQL

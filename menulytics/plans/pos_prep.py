@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.operators import pos
+from menulytics.operators.pos import (PREPARED_POS_SALES_SQL, STANDARDIZE_POS_SALES_LENIENT_SQL,
+                                      STANDARDIZE_POS_SALES_SQL)
 from menulytics.plans.outputs import output_folder
 from menulytics.sources.tables import read_table
 
@@ -71,3 +73,9 @@ def prepare_pos_exports_lenient(spark: SparkSession, source_dir: str, output_dir
     menu = pos.impute_menu_costs(pos.derive_menu_mean(written), cfg.cost_seed, plural=True)
     menu.orderBy("site_id", "rank").write.mode("overwrite").parquet(f"{out}/menu")
     return written
+
+
+# The rows each job returns, as SQL over the raw exports.
+PREPARE_POS_EXPORTS_SQL = PREPARED_POS_SALES_SQL
+PREPARE_POS_EXPORTS_STRICT_SQL = STANDARDIZE_POS_SALES_SQL
+PREPARE_POS_EXPORTS_LENIENT_SQL = STANDARDIZE_POS_SALES_LENIENT_SQL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from menulytics.operators import cleaning
+from menulytics.operators.cleaning import INGEST_BOOKINGS_SQL
 from menulytics.plans.outputs import output_folder
 from menulytics.sources.tables import SCHEMAS
 from menulytics.streaming.upserts import current_versions, file_stream, latest_by_key, run_change_log
@@ -21,3 +22,7 @@ def ingest_bookings(spark: SparkSession, source_dir: str, output_dir: str | None
     stream = file_stream(spark, source_dir, "bookings", SCHEMAS["bookings"], max_files_per_trigger)
     run_change_log(latest_by_key(stream, ("booking_id",), "updated_at", BOOKING_COLUMNS), out)
     return cleaning.booking_state(current_versions(spark, out, ("booking_id",)))
+
+
+# The batch definition the stream converges to.
+INGEST_BOOKINGS_STREAM_SQL = INGEST_BOOKINGS_SQL
