@@ -229,12 +229,12 @@ quality_report AS (
          o.qty_not_positive AS zero_or_negative_qty_count
   FROM menu_profile m JOIN lines_profile o USING (site_id)),
 reliability AS (
-  SELECT site_id, least(greatest(100.0
+  SELECT site_id, CAST(least(greatest(100.0
            - CASE WHEN orders_row_count < 5000 THEN 20 WHEN orders_row_count < 20000 THEN 10 ELSE 0 END
            - CASE WHEN num_days_covered < 90 THEN 20 WHEN num_days_covered < 180 THEN 10 ELSE 0 END
            - CASE WHEN has_gaps_in_days THEN 10 ELSE 0 END - CASE WHEN menu_item_count = 0 THEN 5 ELSE 0 END
            - CASE WHEN waste_row_count = 0 THEN 5 ELSE 0 END - CASE WHEN staff_row_count = 0 THEN 5 ELSE 0 END
-           - CASE WHEN bookings_row_count = 0 THEN 5 ELSE 0 END, 0.0), 100.0) AS score,
+           - CASE WHEN bookings_row_count = 0 THEN 5 ELSE 0 END, 0.0), 100.0) AS DOUBLE) AS score,
          list_filter([CASE WHEN orders_row_count < 5000 THEN 'sales_very_low' END,
                       CASE WHEN orders_row_count >= 5000 AND orders_row_count < 20000 THEN 'sales_low' END,
                       CASE WHEN num_days_covered < 90 THEN 'days_very_short' END,

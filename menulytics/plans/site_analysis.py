@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.operators import cleaning, insights, matching, rankings
+from menulytics.operators.insights import INSIGHT_TABLES_SQL
 from menulytics.plans.analysis import ChainAnalysis
 from menulytics.plans.outputs import is_complete, output_folder
 
@@ -88,3 +89,29 @@ def full_site_analysis(spark: SparkSession, source_dir: str, output_dir: str | N
         F.when(F.col("valid"), F.col("risk_count")).alias("risk_count"),
         F.when(F.col("valid"), F.col("opportunity_count")).alias("opportunity_count"),
         F.when(F.col("valid"), F.col("reliability_score")).alias("reliability_score"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The summary rows the job returns, as SQL over the exports.
+
+FULL_SITE_ANALYSIS_SQL = INSIGHT_TABLES_SQL + """,
+gates AS (
+  SELECT g.site_id, g.accepted AS menu_ok,
+         (SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE order_ts IS NULL) / count(*) ELSE 0.0 END
+          FROM typed_lines t WHERE t.site_id = g.site_id) <= 0.05 AS dates_ok,
+         (SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE NOT matched) / count(*) ELSE 0.0 END
+          FROM clean_order_lines l WHERE l.site_id = g.site_id) <= 0.20 AS match_ok,
+         (SELECT count(*) FROM (SELECT * FROM menu_checks UNION ALL SELECT * FROM order_checks) f
+          WHERE f.site_id = g.site_id AND f.severity = 'error') AS error_count,
+         (SELECT count(*) FROM (SELECT * FROM menu_checks UNION ALL SELECT * FROM order_checks) f
+          WHERE f.site_id = g.site_id AND f.severity = 'warning') AS warning_count
+  FROM menu_gate_result g),
+status AS (SELECT *, menu_ok AND dates_ok AND match_ok AND error_count = 0 AS valid FROM gates)
+SELECT s.site_id, s.valid, s.error_count, s.warning_count,
+       CASE WHEN s.valid THEN (SELECT count(*) FROM clean_menu m WHERE m.site_id = s.site_id) END AS item_count,
+       CASE WHEN s.valid THEN t.total_revenue END AS total_revenue,
+       CASE WHEN s.valid THEN t.total_gp_after_waste END AS total_gp_after_waste,
+       CASE WHEN s.valid THEN su.risk_count END AS risk_count,
+       CASE WHEN s.valid THEN su.opportunity_count END AS opportunity_count,
+       CASE WHEN s.valid THEN su.reliability_score END AS reliability_score
+FROM status s LEFT JOIN topline t USING (site_id) LEFT JOIN summary su USING (site_id)"""

@@ -26,9 +26,12 @@ def _a(spark: SparkSession, source_dir: str) -> ChainAnalysis:
 
 
 def _deep(spark: SparkSession, source_dir: str) -> ChainAnalysis:
-    """An analysis whose item-grain hub is written once and read back, for
-    reports that combine many item-level results."""
-    return ChainAnalysis(spark, source_dir, stage_items=True)
+    """An analysis for reports that combine many results: the clean tables
+    and the item-grain hub are written once to the shared folder and every
+    branch reads them back, instead of re-cleaning the exports per branch."""
+    analysis = ChainAnalysis(spark, source_dir, stage_items=True)
+    analysis.materialize(f"{analysis.stage_folder}/clean")
+    return analysis
 
 
 # ---------------------------------------------------------------- cleaning

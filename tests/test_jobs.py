@@ -95,6 +95,25 @@ def test_full_site_analysis_is_idempotent(spark, odd, tmp_path):
     assert spark.read.parquet(f"{out}/clean_order_lines").count() == reports.clean_order_lines(spark, odd).count()
 
 
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_full_site_analysis_equals_reference_sql(spark, data_dir, sample, tmp_path):
+    import duckdb
+
+    from menulytics.plans.site_analysis import FULL_SITE_ANALYSIS_SQL
+    from menulytics.sources.tables import TABLES
+    folder = f"{data_dir}/{sample}"
+    con = duckdb.connect()
+    for table in TABLES:
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    expected = sorted(con.sql(FULL_SITE_ANALYSIS_SQL).fetchall())
+    got = sorted(tuple(r) for r in full_site_analysis(spark, folder, str(tmp_path / "out")).collect())
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[:5] == e[:5] and g[7:9] == e[7:9]
+        for a, b in ((g[5], e[5]), (g[6], e[6]), (g[9], e[9])):
+            assert (a is None and b is None) or a == pytest.approx(b)
+
+
 def test_health_gate_exit_status(spark, odd, tmp_path):
     gate, status = run_health_check_gate(spark, odd, str(tmp_path / "gate"))
     rows = gate.collect()
