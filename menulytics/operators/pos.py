@@ -26,6 +26,8 @@ DEFAULT_COST_SHARE = (0.28, 0.35)
 PLURAL_COST_SHARE_RANGES = (("starters", 0.25, 0.32), ("mains", 0.28, 0.36), ("desserts", 0.20, 0.30),
                             ("sides", 0.25, 0.35), ("drinks", 0.15, 0.25))
 PLURAL_DEFAULT_COST_SHARE = (0.25, 0.35)
+# Fixed cost shares by canonical category, for menus costed without a draw.
+FIXED_COST_SHARES = {"Mains": 0.32, "Starters": 0.28, "Desserts": 0.25, "Drinks": 0.20}
 
 
 def repair_pos_amounts(pos: DataFrame) -> DataFrame:
@@ -62,18 +64,27 @@ def _role(df: DataFrame, roles: dict, role: str) -> Column:
     return F.col(roles[role]) if roles.get(role) else F.lit(None).cast("string")
 
 
+def line_total_to_unit_price(df: DataFrame, price: str = "price", qty: str = "qty") -> DataFrame:
+    """Per site, when the median of ``price / qty`` over lines with more than
+    one unit is above 0, those lines' prices are line totals and become unit
+    prices.  The median's buffer holds distinct values with their counts, so
+    it stays small however many lines a site has."""
+    multi = (F.col(qty) > 1) & F.col(price).isNotNull()
+    df = with_group_stats(df, ["site_id"], F.median(F.when(multi, F.col(price) / F.col(qty))).alias("_unit_med"))
+    unit = F.when(multi & (F.col("_unit_med") > 0), F.col(price) / F.col(qty)).otherwise(F.col(price))
+    return df.withColumn(price, unit).drop("_unit_med")
+
+
 def _standardize_strict_all(pos: DataFrame) -> DataFrame:
     roles = guess_roles([c for c in pos.columns if c != "site_id"], strict=True)
     qty = F.coalesce(plain_decimal(_role(pos, roles, "quantity")), F.lit(1.0))
     df = pos.select("site_id", parse_timestamp(_role(pos, roles, "order_date"), POS_LAYOUTS).alias("order_datetime"),
                     _role(pos, roles, "item").alias("item_name"), _role(pos, roles, "category").alias("category"),
                     qty.alias("_qty"), plain_decimal(_role(pos, roles, "price")).alias("_price"))
-    multi = (F.col("_qty") > 1) & F.col("_price").isNotNull()
-    df = with_group_stats(df, ["site_id"], F.median(F.when(multi, F.col("_price") / F.col("_qty"))).alias("_unit_med"),
-                          F.count(F.col("order_datetime")).alias("_dated"))
-    price = F.when(multi & (F.col("_unit_med") > 0), F.col("_price") / F.col("_qty")).otherwise(F.col("_price"))
+    df = line_total_to_unit_price(df, "_price", "_qty")
+    df = with_group_stats(df, ["site_id"], F.count(F.col("order_datetime")).alias("_dated"))
     return df.select("site_id", "order_datetime", "item_name", "category", F.col("_qty").cast("long").alias("qty"),
-                     round_half_even(price, 2).alias("price"), "_dated")
+                     round_half_even("_price", 2).alias("price"), "_dated")
 
 
 def standardize_pos_sales(pos: DataFrame) -> DataFrame:
@@ -139,6 +150,15 @@ def seeded_uniform(seed: int, *cols: Column) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
+def fixed_rate_costs(menu: DataFrame, default: float = 0.30) -> DataFrame:
+    """A derived menu costed at a fixed share of price per canonical category."""
+    rates = F.create_map(*[F.lit(x) for pair in FIXED_COST_SHARES.items() for x in pair])
+    share = F.coalesce(F.try_element_at(rates, F.col("category")), F.lit(default))
+    cost = round_half_even(F.col("sell_price") * F.col("cost_share"), 2)
+    return (menu.withColumn("cost_share", share).withColumn("cost_per_unit", cost)
+            .withColumn("gp_per_unit", round_half_even(F.col("sell_price") - F.col("cost_per_unit"), 2)))
+
+
 def impute_menu_costs(menu: DataFrame, seed: int = 2025, plural: bool = False) -> DataFrame:
     """A derived menu with unit costs: a seeded cost share drawn uniformly
     from the range of the item's category."""

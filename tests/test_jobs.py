@@ -119,3 +119,25 @@ def test_health_gate_exit_status(spark, odd, tmp_path):
     rows = gate.collect()
     assert status == (0 if all(r.passed for r in rows) else 1)
     assert spark.read.parquet(str(tmp_path / "gate" / "findings")).count() > 0
+
+
+def test_gates_raise_for_rejected_sites(spark, odd, data_dir):
+    from menulytics.plans.analysis import ChainAnalysis
+    from menulytics.plans.gates import GateError, enforce_gates
+    with pytest.raises(GateError) as err:
+        enforce_gates(ChainAnalysis(spark, odd))
+    assert all(reasons for reasons in err.value.failures.values())
+    enforce_gates(ChainAnalysis(spark, f"{data_dir}/sf0.01"))
+
+
+def test_fixed_rate_costs_and_line_totals(spark):
+    menu = spark.createDataFrame([(1, "Soup", "Starters", 10.0), (1, "Tea", "Bar", 3.0)],
+                                 "site_id long, item_name string, category string, sell_price double")
+    costs = {r.item_name: r for r in pos.fixed_rate_costs(menu).collect()}
+    assert costs["Soup"].cost_per_unit == 2.8 and costs["Soup"].gp_per_unit == 7.2
+    assert costs["Tea"].cost_share == 0.30
+    # Made-up till lines: site 1 records line totals, site 2 unit prices with negative refunds.
+    lines = spark.createDataFrame([(1, 20.0, 2.0), (1, 30.0, 3.0), (1, 5.0, 1.0), (2, -4.0, 2.0), (2, 6.0, 1.0)],
+                                  "site_id long, price double, qty double")
+    got = sorted((r.site_id, r.price) for r in pos.line_total_to_unit_price(lines).collect())
+    assert got == [(1, 5.0), (1, 10.0), (1, 10.0), (2, -4.0), (2, 6.0)]
