@@ -62,3 +62,25 @@ def health_check_gate(spark: SparkSession, source_dir: str, output_dir: str | No
 
 # The gate rows the job returns, as SQL over the raw exports.
 HEALTH_CHECK_GATE_SQL = GATE_ROWS_SQL
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``spark-submit -m menulytics.plans.health_gate SOURCE_DIR [OUTPUT_DIR]``:
+    run the gate and exit 0 when every site passes, 1 otherwise."""
+    import sys
+
+    from pyspark.sql import SparkSession
+
+    args = sys.argv[1:] if argv is None else argv
+    if not args:
+        print("usage: health_gate SOURCE_DIR [OUTPUT_DIR]", file=sys.stderr)
+        return 2
+    spark = SparkSession.builder.appName("health_check_gate").getOrCreate()
+    gate, status = run_health_check_gate(spark, args[0], args[1] if len(args) > 1 else None)
+    for row in gate.orderBy("site_id").collect():
+        print(f"site {row.site_id}: score {row.overall_score:.1f} {row.level} {'passed' if row.passed else 'FAILED'}")
+    return status
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
