@@ -48,7 +48,7 @@ def menu_rows(latest: DataFrame) -> DataFrame:
     """Rows of the latest exports with stripped names, canonical categories
     and parsed amounts, plus the flags the gates count."""
     typed = latest.select(
-        "site_id", "item_id",
+        "site_id", "item_id", "exported_at",
         strip("item_name").alias("item_name"),
         F.col("category").alias("raw_category"),
         is_uncategorized_raw("category").alias("uncategorized"),

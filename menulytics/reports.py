@@ -13,8 +13,8 @@ from functools import reduce
 
 from pyspark.sql import functions as F
 
-from menulytics.operators import (chain, cleaning, diagnostics, evaluation, headers, insights, matching, performance,
-                                  pos, quality, rankings, scenarios, staff, timeline)
+from menulytics.operators import (chain, cleaning, diagnostics, evaluation, headers, history, insights, matching,
+                                  performance, pos, quality, rankings, scenarios, staff, timeline)
 from menulytics.plans import exports, health_gate, pos_prep, site_analysis
 from menulytics.plans.analysis import ChainAnalysis
 from menulytics.streaming import bookings as booking_stream
@@ -570,3 +570,16 @@ def stream_daily_site_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 def ingest_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booking messages merged as a stream into current bookings."""
     return booking_stream.ingest_bookings(spark, source_dir)
+
+
+# ---------------------------------------------------------------- export history
+
+def menu_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price and cost changes of each item between a site's menu exports."""
+    a = _a(spark, source_dir)
+    return history.menu_price_history(cleaning.menu_rows(a.menu_items))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-arriving till lines per site and order date."""
+    return history.late_arrivals(_a(spark, source_dir).typed_lines)

@@ -16,6 +16,8 @@ from menulytics.sources.tables import TABLES
 
 # Report name -> (operator module, SQL constant).
 REFERENCE_SQL = {
+    "menu_price_history": ("history", "MENU_PRICE_HISTORY_SQL"),
+    "late_arrivals": ("history", "LATE_ARRIVALS_SQL"),
     "action_plan": ("rankings", "ACTION_PLAN_SQL"),
     "assign_item_ids": ("matching", "ASSIGN_ITEM_IDS_SQL"),
     "basic_checks": ("diagnostics", "BASIC_CHECKS_SQL"),
