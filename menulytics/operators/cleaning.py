@@ -136,12 +136,15 @@ LINE_COLUMNS = ("site_id", "order_datetime", "item_id", "item_name", "qty", "sta
 def current_order_lines(order_lines: DataFrame) -> DataFrame:
     """The latest arrival of every (order_id, line_no).
 
-    A ``groupBy`` on the line key with ``max_by`` keeps one version per line;
-    the key has no hot values, and partial aggregation collapses repeats
-    before the shuffle.  Only the used columns enter the shuffle."""
+    Lines are hash-partitioned on the line key (which has no hot values) and
+    ``max_by`` keeps one version per line.  Repeats are rare, so there is
+    no map-side partial aggregation to gain: shuffling first lets the
+    aggregation run after the single shuffle with a single sort.  Only the
+    used columns enter the shuffle."""
     cols = [c for c in LINE_COLUMNS if c in order_lines.columns]
     latest = F.max_by(F.struct(*cols), F.col("ingested_at"))
-    return order_lines.groupBy("order_id", "line_no").agg(latest.alias("v")).select(
+    keyed = order_lines.select("order_id", "line_no", *cols).repartition("order_id", "line_no")
+    return keyed.groupBy("order_id", "line_no").agg(latest.alias("v")).select(
         "order_id", "line_no", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
@@ -233,7 +236,7 @@ def ingest_bookings(bookings: DataFrame) -> DataFrame:
     """One current row per booking: its latest message, status normalised and
     weekday derived from the reserved slot."""
     cols = [c for c in bookings.columns if c != "booking_id"]
-    latest = bookings.groupBy("booking_id").agg(
+    latest = bookings.repartition("booking_id").groupBy("booking_id").agg(
         F.max_by(F.struct(*cols), F.col("updated_at")).alias("v"))
     return booking_state(latest.select("booking_id", *[F.col(f"v.{c}").alias(c) for c in cols]))
 
