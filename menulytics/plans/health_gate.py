@@ -65,7 +65,7 @@ HEALTH_CHECK_GATE_SQL = GATE_ROWS_SQL
 
 
 def main(argv: list[str] | None = None) -> int:
-    """``spark-submit -m menulytics.plans.health_gate SOURCE_DIR [OUTPUT_DIR]``:
+    """``python -m menulytics.plans.health_gate SOURCE_DIR [OUTPUT_DIR]``:
     run the gate and exit 0 when every site passes, 1 otherwise."""
     import sys
 
