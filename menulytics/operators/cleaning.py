@@ -110,14 +110,29 @@ def unit_economics(menu: DataFrame) -> DataFrame:
             .withColumn("cost_pct", div0(F.col("cost_per_unit"), F.col("sell_price"))))
 
 
-def clean_menu(rows: DataFrame, gate: DataFrame) -> DataFrame:
-    """One typed row per (site_id, item_name) of each accepted site.
-
-    ``item_id`` is the exported code at sites that export codes, else 1..n by
-    name in code-point order within the site."""
-    accepted = gate.where("accepted").select("site_id")
-    versions = _kept_versions(rows).join(accepted, "site_id", "left_semi")
-    by_site = Window.partitionBy("site_id")
+def clean_menu(rows: DataFrame, lines_sites: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One typed row per (site_id, item_name) of each site the menu gate
+    accepts.
+
+    One aggregation collapses identical cleaned rows (rows without a price
+    or cost form their own groups); the gate's counts per site and the
+    versions per name are then windows over that menu-grain result, so the
+    menu is cleaned once.  ``item_id`` is the exported code at sites that
+    export codes, else 1..n by name in code-point order within the site."""
+    complete = F.col("sell_price").isNotNull() & F.col("cost_per_unit").isNotNull()
+    groups = (rows.join(lines_sites, "site_id", "left_semi")
+              .groupBy("site_id", "item_name", "category", "sell_price", "cost_per_unit")
+              .agg(F.min("item_id").alias("item_id"), F.count(F.lit(1)).alias("_n"),
+                   F.count_if("uncategorized").alias("_uncategorized")))
+    by_site, by_name = Window.partitionBy("site_id"), Window.partitionBy("site_id", "item_name")
+    groups = groups.withColumn("_versions", F.count_if(complete).over(by_name))
+    groups = groups.select(
+        "*", F.sum("_n").over(by_site).alias("_rows"), F.sum("_uncategorized").over(by_site).alias("_uncat"),
+        F.sum(F.when(~complete, F.col("_n")).otherwise(F.lit(0))).over(by_site).alias("_dropped"),
+        F.max(F.when(complete & (F.col("_versions") > 1), 1).otherwise(0)).over(by_site).alias("_conflicts"))
+    accepted = ((F.col("_uncat") == 0) & (div0(F.col("_dropped"), F.col("_rows")) <= cfg.max_dropped_menu_share)
+                & (F.col("_conflicts") == 0))
+    versions = groups.where(complete & accepted)
     has_codes = F.max(F.col("item_id").isNotNull().cast("int")).over(by_site) == 1
     position = F.row_number().over(by_site.orderBy("item_name")).cast("long")
     menu = versions.withColumn("item_id", F.when(has_codes, F.col("item_id")).otherwise(position))

@@ -104,7 +104,7 @@ class ChainAnalysis:
 
     @cached_property
     def clean_menu(self) -> DataFrame:
-        return cleaning.clean_menu(self.menu_rows, self.menu_gate)
+        return cleaning.clean_menu(self.menu_rows, self.lines_sites, self.cfg)
 
     # ------------------------------------------------------------ order lines
     @cached_property
