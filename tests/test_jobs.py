@@ -141,3 +141,21 @@ def test_fixed_rate_costs_and_line_totals(spark):
                                   "site_id long, price double, qty double")
     got = sorted((r.site_id, r.price) for r in pos.line_total_to_unit_price(lines).collect())
     assert got == [(1, 5.0), (1, 10.0), (1, 10.0), (2, -4.0), (2, 6.0)]
+
+
+def test_menu_price_history_on_made_up_exports(spark, tmp_path):
+    from datetime import datetime
+
+    from tests.conftest import write_exports
+    first, second = datetime(2023, 12, 31), datetime(2024, 6, 1)
+    # Made-up exports: Soup unchanged, Pie repriced (listed twice in the second export), Tea unpriced then priced.
+    menu = [(1, None, "Soup", "Starters", "6.00", "2.00", first), (1, None, "Soup ", "Starters", "6", "2", second),
+            (1, None, "Pie", "Mains", "12", "4", first), (1, None, "Pie", "Mains", "13", "4", second),
+            (1, None, "Pie", "Mains", "14", "4", second), (1, None, "Tea", "Drinks", "TBC", "1", first),
+            (1, None, "Tea", "Drinks", "3", "1", second)]
+    folder = write_exports(spark, str(tmp_path / "exports"), menu_items=menu)
+    rows = {(r.item_name, r.exported_at): r for r in reports.menu_price_history(spark, folder).collect()}
+    assert set(rows) == {("Soup", first), ("Pie", first), ("Pie", second), ("Tea", second)}
+    pie = rows[("Pie", second)]
+    assert (pie.previous_price, pie.sell_price, pie.previous_gp_per_unit, pie.gp_per_unit) == (12.0, 13.0, 8.0, 9.0)
+    assert rows[("Tea", second)].previous_price is None
