@@ -4,11 +4,16 @@ as Parquet) and returns one row per document, page or result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulytics.llm import decontamination
+from menulytics.llm import lines
 from menulytics.llm import near_duplicates
+from menulytics.llm import pieces
+from menulytics.llm import toxicity
 from menulytics.llm.wordscan import bound_batches
 from menulytics.sources.tables import table_path
 
@@ -35,3 +40,26 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest doc_id."""
     return near_duplicates.near_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    found = lines.without_repeated_lines(corpus_table(spark, folder, "documents"))
+    return found.select("doc_id", "text", "removed_lines")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and verdict of every document, and whether its label was held out of training."""
+    found = toxicity.with_score(corpus_table(spark, folder, "documents").select("doc_id", "text"), corpus_table(spark, folder, "labels"))
+    return found.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, their number, and whether they decode to its text."""
+    found = pieces.encode_documents(corpus_table(spark, folder, "documents"), piece_model())
+    return found.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "round_trip")

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Bytes of text one call of a kernel sees (a longer text comes alone), and bytes hashed at a time.
 CHUNK_BYTES, BLOCK_BYTES = 4 << 20, 1 << 18
@@ -143,7 +144,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             low = high
 
 
-def map_texts(frame: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, column: str = "text") -> DataFrame:
+def map_texts(frame: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, column: str = "text") -> DataFrame:
     """Apply ``kernel`` to bounded slices of the frame's batches inside its tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, column):
