@@ -18,9 +18,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menulytics.llm.wordscan import chunks
+from menulytics.llm.wordscan import chunks, text_bytes
 
-WORD = re.compile("\n|▁+[^▁\n]*|[^▁\n]+")
 #: Distinct words a task remembers with their pieces (about 100 MB).
 REMEMBERED = 400_000
 NONE = np.iinfo(np.int64).max
@@ -63,6 +62,13 @@ class PieceTable:
             if len(piece) == 1:
                 self.symbol[ord(piece)] = i
 
+    def _pairs(self, word: np.ndarray, symbol: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and piece of the symbols ``at`` joined with their right neighbours, rank NONE if that is no piece."""
+        after = np.minimum(at + 1, len(word) - 1)
+        pair = np.where((after > at) & (word[after] == word[at]) & (symbol[after] >= 0) & (symbol[at] >= 0), symbol[at] << 32 | symbol[after], -1)
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == pair, self.rank[place], NONE), self.joined[place]
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words in a row, and where each word's ids start (one more entry than words)."""
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -70,20 +76,25 @@ class PieceTable:
         symbol = self.symbol[points].astype(np.int64)
         point = points.astype(np.int64)
         done = []
+        rank, joined = self._pairs(word, symbol, np.arange(len(word)))
         while len(word):
-            pair = np.where((word[1:] == word[:-1]) & (symbol[1:] >= 0) & (symbol[:-1] >= 0), symbol[:-1] << 32 | symbol[1:], -1)
-            place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            rank = np.append(np.where(self.pairs[place] == pair, self.rank[place], NONE), NONE)
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            order = np.where(rank < NONE, rank * len(rank) + np.arange(len(rank)), NONE)  # ties go to the left
-            best = np.minimum.reduceat(order, starts)
-            at = best[best < NONE] % len(rank)
-            symbol[at] = self.joined[place[at]]
+            lengths = np.diff(np.append(starts, len(word)))
+            best = np.minimum.reduceat(rank, starts)
+            at = np.flatnonzero((rank == np.repeat(best, lengths)) & (rank < NONE))
+            at = at[np.append(True, word[at[1:]] != word[at[:-1]])] if len(at) else at  # ties go to the left
+            symbol[at] = joined[at]
             kept = np.ones(len(word), bool)
             kept[at + 1] = False
-            active = np.repeat(best < NONE, np.diff(np.append(starts, len(word))))
+            changed = np.zeros(len(word), bool)
+            changed[at] = True
+            active = np.repeat(best < NONE, lengths)
             done.append((word[~active], symbol[~active], point[~active]))
-            word, symbol, point = (x[active & kept] for x in (word, symbol, point))
+            kept &= active
+            word, symbol, point, rank, joined, changed = (x[kept] for x in (word, symbol, point, rank, joined, changed))
+            changed[:-1] |= changed[1:]
+            again = np.flatnonzero(changed)
+            rank[again], joined[again] = self._pairs(word, symbol, again)
         word, symbol, point = (np.concatenate(x) for x in zip(*done)) if done else [np.zeros(0, np.int64)] * 3
         order = np.argsort(word, kind="stable")
         word, symbol, point = word[order], symbol[order], point[order]
@@ -99,6 +110,23 @@ class PieceTable:
         return b"".join([self.text[i] for i in ids.tolist()])[1:]
 
 
+def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the spaces before it, and where each
+    text's words start.  Every text gets a space in front, as the models expect."""
+    data, offsets = text_bytes(column)
+    filled = np.diff(offsets) > 0
+    data = np.insert(data, offsets[:-1][filled], 0x20)
+    offsets = offsets + np.append(0, np.cumsum(filled))
+    space, line = data == 0x20, data == 0x0A
+    begins = line | space
+    begins[1:] &= ~(space[1:] & space[:-1])
+    begins[1:] |= line[:-1]
+    begins[offsets[:-1][filled]] = True
+    starts = np.flatnonzero(begins)
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+    return words, np.searchsorted(starts, offsets)
+
+
 class Encoder:
     """Encodes texts, remembering the pieces of words it has met."""
 
@@ -110,20 +138,21 @@ class Encoder:
         self.number: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's ids start."""
-        words = [WORD.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
+        words, last = split_words(texts)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.number) > REMEMBERED:
             self.forget()
-        fresh = list({w for text in words for w in text} - self.number.keys())
-        ids, starts = self.table.encode_words(fresh)
+        fresh = [w for w in distinct if w not in self.number]
+        ids, starts = self.table.encode_words([w.replace(" ", "▁") for w in fresh])
         self.number.update(zip(fresh, range(len(self.number), len(self.number) + len(fresh))))
         self.ids, self.starts = np.concatenate([self.ids, ids.astype(np.int32)]), np.concatenate([self.starts, self.starts[-1] + starts[1:]])
-        number = np.fromiter((n for text in words for n in map(self.number.__getitem__, text)), np.int64)
+        number = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         width = self.starts[number + 1] - self.starts[number]
         ends = np.cumsum(width)
         out = self.ids[np.repeat(self.starts[number] - (ends - width), width) + np.arange(width.sum())]
-        last = np.cumsum([0, *map(len, words)])
         return out, np.append(0, ends)[last]
 
 
@@ -140,9 +169,9 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(table.value)
         for batch in chunks(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            ids, starts = encoder.encode(texts)
-            same = [table.value.decode(ids[a:b]) == (t or "").encode() for t, a, b in zip(texts, starts, starts[1:])]
+            ids, starts = encoder.encode(batch.column("text"))
+            texts = batch.column("text").cast(pa.large_binary()).to_pylist()
+            same = [table.value.decode(ids[a:b]) == (t or b"") for t, a, b in zip(texts, starts, starts[1:])]
             pieces = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pieces, pa.array(same)], ["doc_id", "pieces", "round_trip"])
 

@@ -14,6 +14,7 @@ from menulytics.llm import lines
 from menulytics.llm import near_duplicates
 from menulytics.llm import pieces
 from menulytics.llm import toxicity
+from menulytics.llm import vectors
 from menulytics.llm.wordscan import bound_batches
 from menulytics.sources.tables import table_path
 
@@ -63,3 +64,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, their number, and whether they decode to its text."""
     found = pieces.encode_documents(corpus_table(spark, folder, "documents"), piece_model())
     return found.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "round_trip")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    found = corpus_table(spark, folder, "embeddings")
+    return vectors.nearest(found, found.where("vec_id % 50 = 0"))

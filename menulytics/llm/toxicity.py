@@ -37,8 +37,8 @@ IDENTITY_TERMS = (
 SLOTS, PREFIX_BYTES = 1 << 18, 4
 #: Labelled texts per class that training uses at most, chosen by a hash of their id.
 SAMPLE_PER_CLASS = 5_000
-#: Weight of score changes under swapped identity terms, sparsity, and passes over the sample.
-COUNTERFACTUAL_WEIGHT, SPARSITY, PASSES = 1.0, 2e-4, 150
+#: Weight of score changes under swapped identity terms, sparsity, step size, and passes over the sample.
+COUNTERFACTUAL_WEIGHT, SPARSITY, RATE, PASSES = 1.0, 5e-4, 1.0, 100
 
 
 def term_swaps(terms: tuple[str, ...] = IDENTITY_TERMS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,8 +90,9 @@ def fit(sample: pa.Table, totals: dict[int, int]) -> tuple[np.ndarray, float]:
         slot = column.flatten().to_numpy()
         sides.append((np.repeat(np.arange(len(toxic)), np.diff(column.offsets.to_numpy())), slot))
     (row, slot), (row_swapped, slot_swapped) = sides
-    common = np.bincount(slot, minlength=SLOTS)
-    usable = (common >= 3) & (common <= 0.3 * len(toxic))
+    in_toxic, everywhere = np.bincount(slot, toxic[row], SLOTS), np.bincount(slot, minlength=SLOTS)
+    usual = np.minimum(in_toxic / toxic.sum(), (everywhere - in_toxic) / (1 - toxic).sum())
+    usable = (everywhere >= 3) & (usual <= 0.3)  # words usual in both classes tell nothing
     row, slot = row[usable[slot]], slot[usable[slot]]
     paired = np.isin(row, row_swapped)
     row_plain, slot_plain = row[paired], slot[paired]
@@ -108,11 +109,11 @@ def fit(sample: pa.Table, totals: dict[int, int]) -> tuple[np.ndarray, float]:
             change = share * COUNTERFACTUAL_WEIGHT * (np.bincount(row_plain, weights[slot_plain], count) - np.bincount(row_swapped, weights[slot_swapped], count))
             slope += np.bincount(slot_plain, change[row_plain], SLOTS) - np.bincount(slot_swapped, change[row_swapped], SLOTS)
         seen += slope**2
-        step = 0.3 / np.sqrt(seen)
+        step = RATE / np.sqrt(seen)
         weights -= step * slope
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step * SPARSITY, 0)
         seen_intercept += error.sum() ** 2
-        intercept -= 0.3 / seen_intercept**0.5 * error.sum()
+        intercept -= RATE / seen_intercept**0.5 * error.sum()
     return weights, intercept
 
 
@@ -144,12 +145,11 @@ def with_score(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         weights, intercept = model.value
-        words = Words(*text_bytes(batch.column("_text")), PREFIX_BYTES)
+        words = Words(*text_bytes(batch.column("text")), PREFIX_BYTES)
         row, slot = features(words.text, words.hash, words.prefix)
         score = intercept + np.bincount(row, weights[slot], len(batch))
-        columns = [*batch.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(score, -30, 30))))]
-        return pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "score"])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(score, -30, 30))))], [*batch.schema.names, "score"])
 
     kept = documents.drop("score")
     schema = type(kept.schema)([*kept.schema.fields]).add("score", "double")
-    return map_texts(kept.withColumn("_text", F.col("text").cast("string")), kernel, schema, "_text")
+    return map_texts(kept, kernel, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import sentencepiece
 
 from menulytics.llm import pieces
@@ -36,8 +37,8 @@ def test_forgetting_words_changes_nothing(monkeypatch):
     table = pieces.PieceTable(model_file())
     monkeypatch.setattr(pieces, "REMEMBERED", 2)
     encoder, texts = pieces.Encoder(table), ["one two three", "two four", "one"]
-    assert [encoder.encode([t])[0].tolist() for t in texts] == [pieces.Encoder(table).encode([t])[0].tolist() for t in texts]
-    assert encoder.encode([])[0].tolist() == []
+    assert [encoder.encode(pa.array([t]))[0].tolist() for t in texts] == [pieces.Encoder(table).encode(pa.array([t]))[0].tolist() for t in texts]
+    assert encoder.encode(pa.array([], pa.string()))[0].tolist() == []
 
 
 def test_empty_table(spark):
