@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from menulytics.llm import decontamination
 from menulytics.llm import lines
 from menulytics.llm import near_duplicates
+from menulytics.llm import pages
 from menulytics.llm import pieces
+from menulytics.llm import secrets
 from menulytics.llm import toxicity
 from menulytics.llm import vectors
+from menulytics.llm import warc
+from menulytics.llm.staging import new_folder
 from menulytics.llm.wordscan import bound_batches
 from menulytics.sources.tables import table_path
 
@@ -70,3 +74,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     found = corpus_table(spark, folder, "embeddings")
     return vectors.nearest(found, found.where("vec_id % 50 = 0"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without the parts around it."""
+    return pages.with_article(corpus_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: counts by known shape, a digest of these spans, and all spans."""
+    found = secrets.secret_spans(corpus_table(spark, folder, "documents"))
+    number = lambda kind: F.size(F.filter("known", lambda x: x["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, ("assign", "access", "hex")), F.sha2(secrets.span_text("known"), 256).alias("base_sha256"),
+                        secrets.span_text("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as read back from the archives it was written to."""
+    archives = f"{new_folder(spark)}/archives"
+    warc.write_archives(corpus_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).where("record_type is not null").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from menulytics.session import shared_folder
 
 
+def new_folder(spark: SparkSession) -> str:
+    """The path of a folder to be written under ``spark.checkpoint.dir``, which
+    is removed when the application ends."""
+    path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return path
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Write ``frame`` as Parquet under ``spark.checkpoint.dir`` and read it
     back: later steps start from the files, so a lost executor repeats only
-    the work since.  The folder is removed when the application ends."""
+    the work since."""
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    path = f"{new_folder(spark)}/table"
     frame.write.parquet(path)
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
