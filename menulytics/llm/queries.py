@@ -15,6 +15,7 @@ from menulytics.llm import near_duplicates
 from menulytics.llm import pages
 from menulytics.llm import pieces
 from menulytics.llm import secrets
+from menulytics.llm import substrings
 from menulytics.llm import toxicity
 from menulytics.llm import vectors
 from menulytics.llm import warc
@@ -94,3 +95,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = f"{new_folder(spark)}/archives"
     warc.write_archives(corpus_table(spark, folder, "pages"), archives)
     return warc.read_archives(spark, archives).where("record_type is not null").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of the rest."""
+    found = substrings.without_repeated_passages(corpus_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -23,8 +23,10 @@ def new_folder(spark: SparkSession) -> str:
 def staged(frame: DataFrame) -> DataFrame:
     """Write ``frame`` as Parquet under ``spark.checkpoint.dir`` and read it
     back: later steps start from the files, so a lost executor repeats only
-    the work since."""
+    the work since.  A collection of the driver's garbage then lets Spark remove
+    the shuffle files of the finished steps."""
     spark = frame.sparkSession
     path = f"{new_folder(spark)}/table"
     frame.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(frame.schema).parquet(path)

@@ -132,13 +132,13 @@ def lists(owner: np.ndarray, values: np.ndarray | pa.Array, rows: int, kind: pa.
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind) if isinstance(values, np.ndarray) else values)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of at most :data:`CHUNK_BYTES` of text, or one row."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most ``size`` bytes of text, or one row."""
     for batch in batches:
         ends = text_bytes(batch.column(column))[1][1:]
         low = 0
         while low < len(ends):
-            limit = (ends[low - 1] if low else 0) + CHUNK_BYTES
+            limit = (ends[low - 1] if low else 0) + size
             high = max(low + 1, int(np.searchsorted(ends, limit, "right")))
             yield batch.slice(low, high - low)
             low = high
