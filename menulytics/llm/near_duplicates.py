@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menulytics.llm.components import components
-from menulytics.llm.staging import staged
+from menulytics.llm.staging import staged, staged_for_some
 from menulytics.llm.wordscan import Words, lists, map_texts, mix, sequence_hash, text_bytes
 
 #: Words of a sequence, least similarity, components of a signature.
@@ -150,7 +150,7 @@ def candidates(texts: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs whose multisets overlap enough."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bag = staged(bags(documents.join(named, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
+    bag = staged_for_some(documents, named, lambda texts: bags(texts).dropDuplicates(["doc_id"]))
     both = pairs.join(bag.toDF("a", "bag_a"), "a").join(bag.toDF("b", "bag_b"), "b")
     common = F.size(F.array_intersect("bag_a", "bag_b"))
     return both.where(common >= similarity * (F.size("bag_a") + F.size("bag_b") - common)).select("a", "b")
