@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menulytics.llm.staging import staged
+from menulytics.llm.staging import staged, staged_for_some
 from menulytics.llm.wordscan import Words, lists, map_texts, mix, powers, text_bytes
 
 #: Lines of fewer words are repeats only when all their words are equal.
@@ -99,23 +99,24 @@ def variants(documents: DataFrame) -> DataFrame:
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Per document with any, the numbers of the lines that repeat an earlier
-    line (by doc_id, then line) of the corpus exactly or within one edit."""
+    line (by doc_id, a whole number, then line) exactly or within one edit."""
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null")
     lines = staged(line_table(texts))
-    place = F.struct("doc_id", "line")
-    firsts = staged(lines.groupBy("content").agg(F.min(place).alias("first")))
+    place = (F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("line")).alias("place")
+    lines = lines.withColumn("place", place)
+    firsts = staged(lines.groupBy("content").agg(F.min("place").alias("first")))
     long_lines = lines.where("size(halves) > 0").select("content", F.explode("halves").alias("half"))
     shared = long_lines.groupBy("half").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("half")
     close = long_lines.join(shared, "half", "left_semi").select("content").distinct()
-    wanted = firsts.join(close, "content", "left_semi").groupBy("first.doc_id").agg(F.collect_set("first.line").alias("lines"))
-    keys = variants(texts.join(wanted, "doc_id").select("doc_id", "text", "lines")).distinct()
-    keys = staged(keys.select("content", "key", "kind", place.alias("first")))
+    located = lines.join(firsts.join(close, "content", "left_semi"), "content").where("place = first")
+    wanted = located.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    keys = staged_for_some(texts, wanted, lambda some: variants(some).withColumn("first", place).drop("doc_id", "line"))
     earliest = keys.groupBy("key").agg(
         *(F.min(F.when(F.col("kind") == kind, F.col("first"))).alias(f"first_{kind}") for kind in range(3)), F.count("*").alias("lines")).where("lines > 1")
     other = F.when(F.col("kind") == 0, F.col("first_0")).when(F.col("kind") == 1, F.col("first_2")).otherwise(F.col("first_1"))
     near = keys.join(earliest, "key").where(other < F.col("first")).select("content", F.lit(True).alias("near")).distinct()
     known = firsts.join(near, "content", "left")
-    return (lines.select("doc_id", "line", "content").join(known, "content").where(F.col("near") | (F.col("first") < place))
+    return (lines.select("doc_id", "line", "content", "place").join(known, "content").where(F.col("near") | (F.col("first") < F.col("place")))
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines")))
 
 
