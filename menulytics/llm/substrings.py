@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menulytics.llm.staging import staged
+from menulytics.llm.staging import staged, staged_for_some
 from menulytics.llm.wordscan import byte_codes, chunks, mix, powers, text_bytes
 
 #: Bytes of a window and of the sequences whose smallest hash is its key.
@@ -130,9 +130,13 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     runs = staged(grouped(documents, groups, scan, "doc key content start count").groupBy("group")
                   .applyInArrow(settle_runs, "doc_id long, start long, count long, open boolean"))
     unsettled = runs.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    texts = documents.join(unsettled, "doc_id").select("doc_id", "text", F.col("runs.start").alias("starts"), F.col("runs.count").alias("counts"))
-    windows = staged(grouped(texts, groups, open_windows, "doc key start").groupBy("group")
-                     .applyInArrow(settle_windows, "doc_id long, start long, count long"))
+
+    def compare(texts: DataFrame) -> DataFrame:
+        listed = texts.select("doc_id", "text", F.col("runs.start").alias("starts"), F.col("runs.count").alias("counts"))
+        return (grouped(listed, groups, open_windows, "doc key start").groupBy("group")
+                .applyInArrow(settle_windows, "doc_id long, start long, count long"))
+
+    windows = staged_for_some(documents, unsettled, compare)
     return runs.where("not open").drop("open").union(windows)
 
 
