@@ -66,7 +66,7 @@ def _read_layout(text: Column, layout: str) -> Column:
         field("year"), field("month"), field("day"), field("hour"), field("minute"),
         field("second").cast("decimal(8,6)"),
     )
-    return F.when(text.rlike(regex), ts)
+    return F.when(text.rlike(regex) & (field("second") < 60), ts)
 
 
 def parse_timestamp(col: Column | str, layouts: tuple[str, ...] = ORDER_LINE_LAYOUTS) -> Column:

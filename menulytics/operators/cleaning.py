@@ -167,7 +167,7 @@ def typed_order_lines(current: DataFrame, layouts: tuple[str, ...] = ORDER_LINE_
     """Current lines with ``order_ts`` read by the till layouts, ``qty`` read
     as a plain decimal truncated toward zero (anything else 0) and the name
     stripped; no line is dropped yet."""
-    qty = F.coalesce(plain_decimal("qty"), F.lit(0.0)).cast("long")
+    qty = F.coalesce(plain_decimal("qty").try_cast("long"), F.lit(0))
     return current.select(
         "site_id", "order_id", "line_no", parse_timestamp("order_datetime", layouts).alias("order_ts"),
         strip("item_name").alias("item_name"), qty.alias("qty"), "staff_id",

@@ -56,7 +56,7 @@ def prepared_sales(pos: DataFrame) -> DataFrame:
         ~is_missing_text("item") & ~is_missing_text("category") & F.col("price").isNotNull()
         & F.col("quantity").isNotNull() & F.col("order_datetime").isNotNull())
     return kept.select("site_id", "order_datetime", F.col("item").alias("item_name"), "category",
-                       round_half_even("quantity").cast("long").alias("qty"),
+                       round_half_even("quantity").try_cast("long").alias("qty"),
                        round_half_even("price", 2).alias("price"), F.col("price").alias("raw_price"))
 
 
@@ -83,7 +83,7 @@ def _standardize_strict_all(pos: DataFrame) -> DataFrame:
                     qty.alias("_qty"), plain_decimal(_role(pos, roles, "price")).alias("_price"))
     df = line_total_to_unit_price(df, "_price", "_qty")
     df = with_group_stats(df, ["site_id"], F.count(F.col("order_datetime")).alias("_dated"))
-    return df.select("site_id", "order_datetime", "item_name", "category", F.col("_qty").cast("long").alias("qty"),
+    return df.select("site_id", "order_datetime", "item_name", "category", F.col("_qty").try_cast("long").alias("qty"),
                      round_half_even("_price", 2).alias("price"), "_dated")
 
 
@@ -108,7 +108,7 @@ def standardize_pos_sales_lenient(pos: DataFrame) -> DataFrame:
         "site_id", parse_timestamp(_role(pos, roles, "order_date"), POS_LAYOUTS).alias("order_datetime"),
         F.coalesce(strip(_role(pos, roles, "item")), F.lit("None")).alias("item_name"),
         F.coalesce(strip(_role(pos, roles, "category")), F.lit("None")).alias("category"),
-        F.coalesce(plain_decimal(_role(pos, roles, "quantity")).cast("long"), F.lit(1)).alias("qty"),
+        F.coalesce(plain_decimal(_role(pos, roles, "quantity")).try_cast("long"), F.lit(1)).alias("qty"),
         F.coalesce(plain_decimal(_role(pos, roles, "price")), F.lit(0.0)).alias("price"))
     return df.where(F.col("order_datetime").isNotNull())
 

@@ -87,3 +87,12 @@ def test_strip_and_label(spark):
     assert _values(spark, ["\t Fresh Lager\t", "x"], strip("v")) == ["Fresh Lager", "x"]
     names = ["Short name", "A name that is longer than twenty-two", "Exactly twenty-two ch"]
     assert _values(spark, names, short_label("v")) == ["Short name", "A name that is long...", "Exactly twenty-two ch"]
+
+
+def test_second_sixty_and_huge_quantities_are_unreadable(spark):
+    from menulytics.functions.dates import parse_timestamp
+    from menulytics.functions.numbers import plain_decimal
+
+    rows = spark.createDataFrame([("2024-03-05 18:42:60", "99999999999999999999"), ("2024-03-05 18:42:59", "2.0")], "t string, q string")
+    got = rows.select(parse_timestamp("t").isNotNull(), plain_decimal("q").try_cast("long")).collect()
+    assert [tuple(r) for r in got] == [(False, None), (True, 2)]
