@@ -8,6 +8,7 @@ and reports the bytes it had to leave out."""
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Records per archive file: a reading task holds one file at a time.
 RECORDS_PER_FILE = 4000
+#: Bytes handed to the decompressor at a time.
+READ_BYTES = 1 << 14
 VERSION, MEMBER = b"WARC/1.1\r\n", b"\x1f\x8b\x08"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)*)\r\n")
@@ -31,7 +34,7 @@ def base32_digest(data: bytes) -> str:
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, first: int | None, date: str) -> bytes:
-    """One record without its last line break: the page, or a revisit of page ``first``."""
+    """One record: the page, or a revisit of page ``first``."""
     response = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = response if first is not None else response + payload
     head = {
@@ -46,7 +49,29 @@ def record(page_id: int | None, url: str | None, payload: bytes, first: int | No
     }
     if first is not None:
         head |= {"WARC-Refers-To": f"<urn:page:{first}>", "WARC-Profile": REVISIT}
-    return VERSION + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n"
+    return VERSION + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def compressed(record: bytes) -> bytes:
+    """The record as a compressed member that ends in a zero byte.
+
+    A member's last byte is the highest of its size, zero below 16 MB; after a
+    larger one comes an empty member, which readers pass over."""
+    member = gzip.compress(record, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
+def member_at(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """Content and end of the compressed member at ``at``, or None if it is damaged."""
+    member, parts = zlib.decompressobj(31), []
+    try:
+        while not member.eof and at < len(data):
+            part = data[at : at + READ_BYTES]
+            parts.append(member.decompress(part))
+            at += len(part)
+    except zlib.error:
+        return None
+    return (b"".join(parts), at - len(member.unused_data)) if member.eof else None
 
 
 def whole_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
@@ -71,13 +96,12 @@ def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None,
     while at < len(data):
         found = None
         if data.startswith(MEMBER, at):
-            member = zlib.decompressobj(31)
-            try:
-                plain = member.decompress(memoryview(data)[at:])
-                inner = whole_record(plain, 0) if member.eof else None
-                found = inner and (*inner[:2], len(data) - len(member.unused_data))
-            except zlib.error:
-                pass
+            member = member_at(data, at)
+            if member and not member[0] and bad == at:
+                at = bad = member[1]
+                continue
+            inner = member and whole_record(member[0], 0)
+            found = inner and (*inner[:2], member[1])
         else:
             found = whole_record(data, at)
         if found:
@@ -92,7 +116,8 @@ def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None,
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
-    """Write the pages (page_id, url, html) as WARC files in a new ``folder``.
+    """Write the pages (page_id, url, html) as WARC files in a new ``folder``,
+    each record compressed on its own.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the
     smallest page_id is stored and the others refer to it.  A null html is an
@@ -105,12 +130,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = [record(i.as_py(), u.as_py(), h.as_py().encode(), f.as_py(), date) for i, u, h, f in zip(*batch.columns)]
+        for batch in batches:  # the text writer adds the last byte of every member
+            records = [compressed(record(i.as_py(), u.as_py(), h.as_py().encode(), f.as_py(), date))[:-1] for i, u, h, f in zip(*batch.columns)]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
 
     records = pages.join(later, ["page_id", "content"], "left").select("page_id", "url", "html", "first").mapInArrow(run, "value binary")
-    records.select(F.col("value").cast("string").alias("value")).write.option("lineSep", "\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records.select(F.col("value").cast("string").alias("value")).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def test_round_trip(spark, tmp_path):
 
 
 def test_salvage():
-    records = [warc.record(i, "u", b"payload %d" % i * 20, None, "2024-01-01T00:00:00Z") + b"\r\n" for i in range(4)]
+    records = [warc.record(i, "u", b"payload %d" % i * 20, None, "2024-01-01T00:00:00Z") for i in range(4)]
     ends = [sum(map(len, records[:i])) for i in range(5)]
     names = lambda data: [(a, b, h and h["warc-record-id"]) for a, b, h, _ in warc.read_records(data)]
     page = lambda i: f"<urn:page:{i}>"
@@ -41,3 +41,11 @@ def test_salvage():
     data = members[0] + broken + members[2]
     assert [h and h["warc-record-id"] for *_, h, _ in warc.read_records(data)] == [page(0), None, page(2)]
     assert names(b"") == []
+
+
+def test_members_end_in_a_zero_byte():
+    for size in (0, 100, 17 << 20):
+        record = warc.record(1, "u", b"x" * size, None, "2024-01-01T00:00:00Z")
+        member = warc.compressed(record)
+        assert member[-1] == 0 and gzip.decompress(member) == record
+        assert [(h and h["warc-record-id"]) for *_, h, _ in warc.read_records(member * 2)] == ["<urn:page:1>"] * 2
