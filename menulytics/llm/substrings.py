@@ -24,6 +24,10 @@ from menulytics.llm.wordscan import byte_codes, chunks, mix, powers, text_bytes
 LENGTH, GRAM = 50, 20
 #: Bytes scanned at a time, and bytes of text whose keys one group compares.
 SCAN_BYTES, GROUP_BYTES = 1 << 19, 4 << 20
+#: What is compared of a run and of a window.  Keys count within their group, and
+#: runs of different keys that look equal are only compared once more.
+RUN = np.dtype([("doc", "<i8"), ("key", "<u4"), ("content", "<i8"), ("start", "<i4"), ("count", "<i4")])
+WINDOW = np.dtype([("doc", "<i8"), ("key", "<u8"), ("start", "<i4")])
 CODES = byte_codes(np.arange(256)) + np.uint64(0x1F83D9ABFB41BD6B)
 
 
@@ -60,26 +64,29 @@ class Bytes:
         return text, key[start], self.hash(start, ends + LENGTH - 1), start - self.offsets[text], ends - start
 
 
-def grouped(documents: DataFrame, groups: int, kernel: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], names: str) -> DataFrame:
-    """Rows (text, key, more numbers) that ``kernel`` makes of each batch,
-    packed into one row of lists per batch and group of keys."""
+def grouped(documents: DataFrame, groups: int, kernel: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], kind: np.dtype) -> DataFrame:
+    """Records (``kind``) of the text, key and more numbers that ``kernel`` makes
+    of each batch, packed into one binary value per batch and group of keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", SCAN_BYTES):
             text, key, *more = kernel(batch)
             group = (key % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             group = group[order]
+            records = np.empty(len(order), kind)
+            for name, values in zip(kind.names, (batch.column("doc_id").to_numpy()[text], key // np.uint64(groups), *more)):
+                records[name] = values[order]
             starts = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, np.int64)
-            offsets = pa.array(np.append(starts, len(group)), pa.int32())
-            ids = batch.column("doc_id").to_numpy()[text[order]]
-            columns = [ids, key[order].view(np.int64), *(x[order].astype(np.int64) if x.dtype != np.uint64 else x[order].view(np.int64) for x in more)]
-            yield pa.RecordBatch.from_arrays([pa.array(group[starts]), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in columns)], ["group", *names.split()])
+            ends = pa.py_buffer(np.append(starts, len(group)) * kind.itemsize)
+            packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, ends, pa.py_buffer(records.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(group[starts]), packed.cast(pa.binary())], ["group", "records"])
 
-    return documents.mapInArrow(run, ", ".join(["group long", *(f"{n} array<long>" for n in names.split())]))
+    return documents.mapInArrow(run, "group long, records binary")
 
 
-def columns(table: pa.Table) -> list[np.ndarray]:
-    return [table.column(i).combine_chunks().flatten().to_numpy() for i in range(1, table.num_columns)]
+def columns(table: pa.Table, kind: np.dtype) -> list[np.ndarray]:
+    records = text_bytes(table.column("records").combine_chunks())[0].view(kind)
+    return [np.ascontiguousarray(records[name]) for name in kind.names]
 
 
 def smallest(doc: np.ndarray, *keys: np.ndarray) -> np.ndarray:
@@ -93,19 +100,19 @@ def smallest(doc: np.ndarray, *keys: np.ndarray) -> np.ndarray:
 
 def settle_runs(table: pa.Table) -> pa.Table:
     """The runs that repeat a smaller document's, and (open) those to compare window by window."""
-    doc, key, content, start, count = columns(table)
+    doc, key, content, start, count = columns(table, RUN)
     owner = smallest(doc, content, key)
     several = smallest(content, key) != -smallest(-content, key)
     repeated, is_open = doc > owner, (doc == owner) & several
     kept = repeated | is_open
-    return pa.table({"doc_id": doc[kept], "start": start[kept], "count": count[kept], "open": is_open[kept]})
+    return pa.table({"doc_id": doc[kept], "start": start[kept].astype(np.int64), "count": count[kept].astype(np.int64), "open": is_open[kept]})
 
 
 def settle_windows(table: pa.Table) -> pa.Table:
     """The windows that repeat a smaller document's."""
-    doc, key, start = columns(table)
+    doc, key, start = columns(table, WINDOW)
     kept = doc > smallest(doc, key)
-    return pa.table({"doc_id": doc[kept], "start": start[kept], "count": np.ones(kept.sum(), np.int64)})
+    return pa.table({"doc_id": doc[kept], "start": start[kept].astype(np.int64), "count": np.ones(kept.sum(), np.int64)})
 
 
 def open_windows(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -127,13 +134,13 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     def scan(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         return Bytes(batch.column("text")).runs()
 
-    runs = staged(grouped(documents, groups, scan, "doc key content start count").groupBy("group")
+    runs = staged(grouped(documents, groups, scan, RUN).groupBy("group")
                   .applyInArrow(settle_runs, "doc_id long, start long, count long, open boolean"))
     unsettled = runs.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
     def compare(texts: DataFrame) -> DataFrame:
         listed = texts.select("doc_id", "text", F.col("runs.start").alias("starts"), F.col("runs.count").alias("counts"))
-        return (grouped(listed, groups, open_windows, "doc key start").groupBy("group")
+        return (grouped(listed, groups, open_windows, WINDOW).groupBy("group")
                 .applyInArrow(settle_windows, "doc_id long, start long, count long"))
 
     windows = staged_for_some(documents, unsettled, compare)
