@@ -1,8 +1,8 @@
 """The full analysis of every site, written to a folder.
 
 Per site with order lines: read the exports with fixed schemas, apply the
-cleaning gates and validation, stop sites that fail, and write every
-analysis table of the others.  The clean tables are written first and read
+cleaning gates and validation, stop sites that fail (only their findings and
+the reasons are written), and write every analysis table of the others.  The clean tables are written first and read
 back, so every later table starts from files rather than from the raw
 exports: the job's lineage stays short and a lost executor only repeats
 work since the last written table.  Every table is written in overwrite
@@ -18,6 +18,7 @@ from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.operators import cleaning, insights, matching, rankings
 from menulytics.operators.insights import INSIGHT_TABLES_SQL
 from menulytics.plans.analysis import ChainAnalysis
+from menulytics.plans.gates import gate_failures
 from menulytics.plans.outputs import is_complete, output_folder
 
 
@@ -51,32 +52,32 @@ def full_site_analysis(spark: SparkSession, source_dir: str, output_dir: str | N
             df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    # Clean tables first; everything after starts from the written files.
     status = write("site_status", site_status(a))
-    a.use("clean_menu", write("clean_menu", a.clean_menu))
-    a.use("valid_lines", write("valid_lines", a.valid_lines))
-    a.use("cost_waste", write("cost_waste", a.cost_waste))
-    write("clean_order_lines", a.clean_order_lines)
-
     valid = status.where("valid").select("site_id")
     stopped = status.where(~F.col("valid")).select("site_id")
+    write("stopped_site_findings", a.validate_menu.unionByName(a.validate_orders).join(stopped, "site_id", "left_semi"))
+    write("stopped_site_reasons", gate_failures(a).join(stopped, "site_id", "left_semi"))
 
     def analysed(df: DataFrame) -> DataFrame:
         return df.join(valid, "site_id", "left_semi")
 
+    # Clean tables next; everything after starts from the written files.
+    write("clean_order_lines", analysed(a.clean_order_lines))
+    for name in ("clean_menu", "valid_lines", "cost_waste"):
+        a.use(name, write(name, analysed(getattr(a, name))))
+
     items = write("item_performance", analysed(a.tagged))
     a.use("tagged", items)
     a.use("topline", write("topline_metrics", analysed(a.topline)))
-    write("category_summary", analysed(a.category_summary))
-    suite = write("scenario_suite", a.scenario_suite)
-    opps = write("opportunity_list", a.opportunity_list)
-    risks = write("risk_list", a.risk_list)
-    write("action_plan", rankings.action_plan(opps, risks, suite))
+    for name in ("category_summary", "staff_performance", "booking_summary", "weekday_performance", "daypart_performance"):
+        write(name, analysed(getattr(a, name)))
+    suite = write("scenario_suite", analysed(a.scenario_suite))
+    opps = write("opportunity_list", analysed(a.opportunity_list))
+    risks = write("risk_list", analysed(a.risk_list))
+    write("action_plan", analysed(rankings.action_plan(opps, risks, suite)))
     item_insights = write("item_insights", analysed(a.item_insights))
     summary = write("insight_summary", analysed(insights.insight_summary(
         a.lines_sites, item_insights, a.topline, a.reliability, a.item_performance)))
-    findings = a.validate_menu.unionByName(a.validate_orders).join(stopped, "site_id", "left_semi")
-    write("stopped_site_findings", findings)
 
     result = (status.join(items.groupBy("site_id").agg(F.count(F.lit(1)).alias("_items")), "site_id", "left")
               .join(a.topline.select("site_id", "total_revenue", "total_gp_after_waste"), "site_id", "left")

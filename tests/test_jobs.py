@@ -92,7 +92,16 @@ def test_full_site_analysis_is_idempotent(spark, odd, tmp_path):
     valid = {r.site_id for r in first if r.valid}
     written = {r.site_id for r in spark.read.parquet(f"{out}/item_performance").select("site_id").distinct().collect()}
     assert written == valid
-    assert spark.read.parquet(f"{out}/clean_order_lines").count() == reports.clean_order_lines(spark, odd).count()
+    stopped = {r.site_id for r in first if not r.valid}
+    lines = reports.clean_order_lines(spark, odd).where(~F.col("site_id").isin(*stopped)) if stopped else reports.clean_order_lines(spark, odd)
+    assert spark.read.parquet(f"{out}/clean_order_lines").count() == lines.count()
+    for table in (tmp_path / "analysis").iterdir():
+        sites = {r.site_id for r in spark.read.parquet(str(table)).select("site_id").distinct().collect()}
+        if table.name.startswith("stopped_site"):
+            assert sites <= stopped
+        elif table.name != "site_status":
+            assert sites <= valid, table.name
+    assert {r.site_id for r in spark.read.parquet(f"{out}/stopped_site_reasons").collect()} == stopped
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
