@@ -25,7 +25,7 @@ def flatten_arrays(df: DataFrame, sep: str = ", ") -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    flatten_arrays(df).write.mode("overwrite").option("header", True).csv(path)
+    flatten_arrays(df).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return _count(df.sparkSession, path, "csv")
 
 
@@ -45,5 +45,7 @@ def write_parquet(df: DataFrame, path: str) -> int:
 
 
 def _count(spark: SparkSession, path: str, fmt: str) -> int:
-    reader = spark.read.option("header", True) if fmt == "csv" else spark.read
+    reader = spark.read
+    if fmt == "csv":  # quoted text may hold quotes and line breaks
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
     return reader.format(fmt).load(path).count()

@@ -56,3 +56,17 @@ def test_csv_sink_joins_arrays(spark, tmp_path):
     df = spark.createDataFrame([(1, ["a", "b"])], "id int, tags array<string>")
     assert write_csv(df, str(tmp_path / "out")) == 1
     assert spark.read.option("header", True).csv(str(tmp_path / "out")).collect()[0].tags == "a, b"
+
+
+def test_csv_sink_counts_records_not_lines(spark, tmp_path):
+    rows = [(1, 'say "hi"\nthen, go'), (2, "plain")]
+    assert write_csv(spark.createDataFrame(rows, "id int, note string"), str(tmp_path / "out")) == 2
+    back = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(str(tmp_path / "out"))
+    assert sorted((int(r.id), r.note) for r in back.collect()) == rows
+
+
+def test_raw_exports_with_other_column_order_are_refused(spark, tmp_path):
+    (tmp_path / "export_1.csv").write_text("Item,Price\nSoup,6\n")
+    (tmp_path / "export_2.csv").write_text("Price,Item\n7,Stew\n")
+    with pytest.raises(Exception, match="header"):
+        read_raw_exports(spark, str(tmp_path / "export_*.csv")).collect()
