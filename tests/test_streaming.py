@@ -106,3 +106,12 @@ def test_daily_revenue_stream_retracts_replaced_lines(spark, split_all, tmp_path
         r = rows[key]
         assert (r.lines, r.units) == (n, units)
         assert r.revenue == pytest.approx(revenue, abs=1e-6) and r.gross_profit == pytest.approx(gp, abs=1e-6)
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, data_dir, tmp_path):
+    src, folder = f"{data_dir}/odd", tmp_path / "tables"
+    spark.read.parquet(f"{src}/bookings.parquet").repartition(3).write.parquet(str(folder / "bookings.parquet"))
+    for table in ("sites", "staff_roster"):
+        shutil.copyfile(f"{src}/{table}.parquet", folder / f"{table}.parquet")
+    final = ingest_bookings(spark, str(folder), str(tmp_path / "out"), max_files_per_trigger=2)
+    assert _same(final, reports.ingest_bookings_batch(spark, src))
