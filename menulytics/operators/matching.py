@@ -77,7 +77,7 @@ def orphan_keys(valid_lines: DataFrame, typed_waste: DataFrame, menu: DataFrame)
 
 def unsold_items(menu: DataFrame, valid_lines: DataFrame) -> DataFrame:
     """Clean menu items of each site that no clean line sold."""
-    sold = valid_lines.select("site_id", "item_name").where(F.col("item_name").isNotNull())
+    sold = valid_lines.select("site_id", "item_name").where(F.col("item_name").isNotNull()).distinct()
     return menu.join(sold, ["site_id", "item_name"], "left_anti").select("site_id", "item_name", "item_id", "category")
 
 

@@ -88,7 +88,25 @@ def test_bookings_stream(spark, staged, tmp_path):
 def test_daily_revenue_stream_retracts_replaced_lines(spark, split_all, tmp_path):
     src, folder = split_all
     out = str(tmp_path / "revenue")
-    got = stream_daily_site_revenue(spark, folder, out, max_files_per_trigger=1)
+    _check_daily(spark, src, stream_daily_site_revenue(spark, folder, out, max_files_per_trigger=1))
+
+
+def test_daily_revenue_follows_a_new_menu(spark, data_dir, tmp_path):
+    src, folder, out = f"{data_dir}/sf0.001", tmp_path / "tables", str(tmp_path / "revenue")
+    folder.mkdir()
+    for table in TABLES:
+        shutil.copyfile(f"{src}/{table}.parquet", folder / f"{table}.parquet")
+    pq.write_table(pq.read_table(f"{src}/menu_items.parquet").slice(0, 0), folder / "menu_items.parquet")
+    before = stream_daily_site_revenue(spark, str(folder), out).agg({"revenue": "sum"}).first()[0]
+    assert before == 0
+    shutil.copyfile(f"{src}/menu_items.parquet", folder / "menu_items.parquet")
+    after = stream_daily_site_revenue(spark, str(folder), out)
+    assert after.agg({"revenue": "sum"}).first()[0] > 0
+    _check_daily(spark, src, after)
+
+
+def _check_daily(spark, src, got):
+    """The totals equal those of the current lines at current prices."""
     lines = reports.clean_order_lines(spark, src)
     priced = reports.price_lines(spark, src).join(lines.select("order_id", "line_no", "order_ts"),
                                                      ["order_id", "line_no"])
