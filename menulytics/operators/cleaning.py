@@ -19,7 +19,7 @@ from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.functions.categories import category_map, is_uncategorized_raw, with_canonical_category
 from menulytics.functions.dates import ORDER_LINE_LAYOUTS, parse_timestamp, weekday_name
 from menulytics.functions.numbers import parse_money, plain_decimal, round_half_even, div0
-from menulytics.functions.text import strip
+from menulytics.functions.text import is_blank, strip
 
 # ---------------------------------------------------------------- menus
 
@@ -202,11 +202,12 @@ def order_date_gate(sites: DataFrame, typed: DataFrame, cfg: AnalysisConfig = DE
 # ---------------------------------------------------------------- waste
 
 
-def typed_waste(waste_logs: DataFrame) -> DataFrame:
-    """Every waste entry with its name stripped and quantity read (else 0)."""
+def typed_waste(waste_logs: DataFrame, *more: F.Column) -> DataFrame:
+    """Every waste entry with its name stripped and quantity read (else 0),
+    and ``more`` columns."""
     return waste_logs.select(
         "site_id", "logged_at", strip("item_name").alias("item_name"),
-        F.coalesce(plain_decimal("waste_qty"), F.lit(0.0)).alias("waste_qty"),
+        F.coalesce(plain_decimal("waste_qty"), F.lit(0.0)).alias("waste_qty"), *more,
     )
 
 
@@ -218,6 +219,19 @@ def cost_waste(waste_logs: DataFrame, menu: DataFrame) -> DataFrame:
                          (F.col("waste_qty") * F.col("cost_per_unit")).alias("waste_cost"))
 
 
+def waste_by_reason(waste_logs: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per menu item and stated reason, its waste entries, quantity and cost.
+    Entries are summed before they meet the menu; a reason that is not given
+    reads ``unknown``."""
+    reason = F.when(is_blank("reason"), F.lit("unknown")).otherwise(F.lower(strip("reason"))).alias("reason")
+    wasted = typed_waste(waste_logs, reason).groupBy("site_id", "item_name", "reason").agg(
+        F.count(F.lit(1)).alias("entries"), F.sum("waste_qty").alias("waste_qty"))
+    costs = menu.select("site_id", "item_name", "item_id", "cost_per_unit")
+    return wasted.join(costs, ["site_id", "item_name"]).select(
+        "site_id", "item_id", "item_name", "reason", "entries", "waste_qty",
+        (F.col("waste_qty") * F.col("cost_per_unit")).alias("waste_cost"))
+
+
 # ---------------------------------------------------------------- bookings
 
 # Booking statuses (lower-case letters only) and the state they stand for.
@@ -425,6 +439,12 @@ FROM kept_versions GROUP BY site_id, item_name HAVING sum(copies) > 1"""
 CLEAN_MENU_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_menu"
 CLEAN_ORDER_LINES_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_order_lines"
 COST_WASTE_SQL = CLEAN_TABLES_SQL + "SELECT * FROM cost_waste"
+WASTE_BY_REASON_SQL = CLEAN_TABLES_SQL + f"""
+SELECT w.site_id, m.item_id, m.item_name, coalesce(nullif(lower({sql_strip('w.reason')}), ''), 'unknown') AS reason,
+       count(*) AS entries, sum(coalesce({sql_plain_decimal('w.waste_qty')}, 0.0)) AS waste_qty,
+       sum(coalesce({sql_plain_decimal('w.waste_qty')}, 0.0) * m.cost_per_unit) AS waste_cost
+FROM waste_logs w JOIN clean_menu m ON m.site_id = w.site_id AND m.item_name = {sql_strip('w.item_name')}
+GROUP BY ALL"""
 ORDER_DATE_GATE_SQL = CLEAN_TABLES_SQL + """
 SELECT s.site_id, coalesce(n, 0) AS lines, coalesce(bad, 0) AS bad_dates,
        CASE WHEN coalesce(n, 0) > 0 THEN bad / n ELSE 0.0 END AS bad_share,

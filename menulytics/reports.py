@@ -77,6 +77,13 @@ def cost_waste(spark: SparkSession, source_dir: str) -> DataFrame:
     return _a(spark, source_dir).cost_waste
 
 
+def waste_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each menu item wasted for each stated reason, to tell spoilage
+    from preparation errors."""
+    a = _a(spark, source_dir)
+    return cleaning.waste_by_reason(a.waste_logs, a.clean_menu)
+
+
 def ingest_bookings_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current state of every booking, computed in one batch."""
     return _a(spark, source_dir).current_bookings

@@ -32,6 +32,7 @@ REFERENCE_SQL = {
     "contribution_shares": ("performance", "CONTRIBUTION_SHARES_SQL"),
     "cost_scenario": ("scenarios", "COST_SCENARIO_SQL"),
     "cost_waste": ("cleaning", "COST_WASTE_SQL"),
+    "waste_by_reason": ("cleaning", "WASTE_BY_REASON_SQL"),
     "daily_units": ("performance", "DAILY_UNITS_SQL"),
     "data_quality_notes": ("quality", "DATA_QUALITY_NOTES_SQL"),
     "data_quality_report": ("quality", "DATA_QUALITY_REPORT_SQL"),
