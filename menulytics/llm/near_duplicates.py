@@ -6,8 +6,11 @@ each component, the earliest point of Poisson processes laid over the weight
 probability equal to the weighted Jaccard similarity of the multisets.
 Processes cover doubling ranges of the weight and are split at their first
 point until a range is a single unit, so that texts with different counts
-still share the points of the weight they have in common.  Bands of the
-signature select candidates and their multiset overlap decides."""
+still share the points of the weight they have in common.  Texts that share a
+band of the signature are candidates and their multiset overlap decides.
+
+Candidates first meet one text of each band bucket, which joins large groups at
+little cost; then every two that are still in different groups are compared."""
 
 from __future__ import annotations
 
@@ -26,6 +29,8 @@ SHINGLE, SIMILARITY, COMPONENTS = 5, 0.8, 128
 BANDS = (4, 8)
 #: Fixed-point scale of process times: sums are then exact and do not depend on how points are batched.
 TICKS = float(1 << 36)
+#: 64-bit words of a text's parities, and members of a bucket that one task compares with as many others.
+PARITY_WORDS, BLOCK = 8, 500
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,8 +108,25 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
+def single_items(hashes: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The multiset as a set, each repeat of a sequence with its own hash: place in ``hashes``, and hash."""
+    at = np.repeat(np.arange(len(count)), count)
+    repeat = np.arange(len(at)) - (np.cumsum(count) - count)[at]
+    return at, mix(hashes[at] + mix(repeat.astype(np.uint64)))
+
+
+def parities(owner: np.ndarray, hashes: np.ndarray, count: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, whether the number of its items in each of 64 *
+    PARITY_WORDS classes is odd.  Two texts differ in at least as many items as parities."""
+    at, items = single_items(hashes, count)
+    words = np.zeros(texts * PARITY_WORDS, np.uint64)
+    place = owner[at] * PARITY_WORDS + (items >> np.uint64(6)).astype(np.int64) % PARITY_WORDS
+    np.bitwise_xor.at(words, place, np.uint64(1) << (items & np.uint64(63)))
+    return words
+
+
 def sketch(documents: DataFrame) -> DataFrame:
-    """Per document: a hash of its multiset, its size and its band keys."""
+    """Per document: a hash of its multiset, its size, its parities and its band keys."""
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, hashes, count = shingles(*text_bytes(batch.column("text")))
         keys = band_keys(signatures(owner, hashes, count, len(batch)))
@@ -112,41 +134,68 @@ def sketch(documents: DataFrame) -> DataFrame:
         total = np.zeros(len(batch), np.uint64)
         np.add.at(total, owner, mix(hashes) * count.astype(np.uint64))
         rows = np.repeat(np.arange(len(batch)), np.where(size > 0, keys.shape[1], 0))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total.view(np.int64)), pa.array(size),
-                                           lists(rows, keys[size > 0].reshape(-1).view(np.int64), len(batch), pa.int64())], ["doc_id", "content", "size", "bands"])
+        odd = lists(np.repeat(np.arange(len(batch)), PARITY_WORDS), parities(owner, hashes, count, len(batch)).view(np.int64), len(batch), pa.int64())
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total.view(np.int64)), pa.array(size), odd,
+                                           lists(rows, keys[size > 0].reshape(-1).view(np.int64), len(batch), pa.int64())], ["doc_id", "content", "size", "odd", "bands"])
 
-    return map_texts(documents, kernel, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, content long, size long, bands array<long>")
+    return map_texts(documents, kernel, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, content long, size long, odd array<long>, bands array<long>")
 
 
 def bags(documents: DataFrame) -> DataFrame:
     """Per document: its multiset as a set, each repeat of a sequence with its own hash."""
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, hashes, count = shingles(*text_bytes(batch.column("text")))
-        at = np.repeat(np.arange(len(count)), count)
-        repeat = np.arange(len(at)) - (np.cumsum(count) - count)[at]
-        items = mix(hashes[at] + mix(repeat.astype(np.uint64)))
+        at, items = single_items(hashes, count)
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists(owner[at], items.view(np.int64), len(batch), pa.int64())], ["doc_id", "bag"])
 
     return map_texts(documents, kernel, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, bag array<long>")
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of texts to compare (a, b): within each band bucket every text
-    meets the bucket's hub, the text with the most neighbours over all its
-    buckets, so pairs grow with the texts and not with the square of a group."""
-    members = texts.select("doc_id", "size", F.explode("bands").alias("bucket"))
-    counts = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = staged(members.join(counts, "bucket"))
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """The texts of every band bucket that holds several: bucket, doc_id, size, odd and members (their number)."""
+    each = texts.select("doc_id", "size", "odd", F.explode("bands").alias("bucket"))
+    counts = each.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    return staged(each.join(counts, "bucket"))
+
+
+def can_be_similar(a: str, b: str) -> F.Column:
+    """False only for texts whose sizes or parities rule out the least similarity."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    differ = sum((F.bit_count(F.col(f"{a}.odd")[i].bitwiseXOR(F.col(f"{b}.odd")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return ((F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b))
+            & (differ * (1 + SIMILARITY) <= (size_a + size_b) * (1 - SIMILARITY) + 1))  # the 1 allows for rounding
+
+
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every text with the hub of each of its buckets, the text
+    with the most neighbours over all its buckets: they grow with the texts and
+    not with the square of a group."""
     weight = shared.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     ranked = shared.join(weight, "doc_id")
-    hub = ranked.groupBy("bucket").agg(F.max(F.struct("weight", "doc_id", "size")).alias("hub"))
+    hub = ranked.groupBy("bucket").agg(F.max(F.struct("weight", "doc_id", "size", "odd")).alias("hub"))
     return (
-        ranked.join(hub, "bucket").where("doc_id != hub.doc_id")
-        .where(F.least("size", "hub.size") >= SIMILARITY * F.greatest("size", "hub.size"))
-        .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
+        ranked.alias("x").join(hub, "bucket").where("x.doc_id != hub.doc_id").where(can_be_similar("x", "hub"))
+        .select(F.least("x.doc_id", "hub.doc_id").alias("a"), F.greatest("x.doc_id", "hub.doc_id").alias("b")).distinct()
     )
 
 
+def open_pairs(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """All pairs (a, b) that share a bucket but no component of ``found``.
+
+    Large buckets are cut into blocks, and each two blocks meet in a task of their own."""
+    texts = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    several = texts.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    texts = staged(texts.join(several, "bucket").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = texts.withColumn("other", others)
+    right = texts.withColumnRenamed("block", "other").withColumn("block", others)
+    x, y = left.alias("x"), right.alias("y")
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("bucket", "block", "other")]
+    apart = (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
+    return x.join(y, [*same, apart, can_be_similar("x", "y")]).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
 def verified(pairs: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs whose multisets overlap enough."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -169,6 +218,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = sketches.select("doc_id", "content", "size").join(copies, ["content", "size"]).groupBy("doc_id").agg(F.min("first").alias("first"))
     groups = staged(groups)
     firsts = groups.where("doc_id = first").select("doc_id")
-    pairs = staged(candidates(sketches.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
-    found = components(verified(pairs, texts))
+    shared = bucket_members(sketches.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    links = staged(verified(staged(hub_pairs(shared)), texts))
+    more = verified(staged(open_pairs(shared, components(links))), texts)
+    found = components(links.union(more))
     return groups.join(found.withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("group_id"))

@@ -60,5 +60,30 @@ def test_groups_match_exact_similarity(spark):
     assert {r.doc_id: r.group_id for r in found} == parent and len(found) == len(bags)
 
 
+def test_near_copies_among_many_texts_with_one_long_passage(spark):
+    passage = [f"p{i}" for i in range(100)]
+    texts = []
+    for family in range(150):
+        own = [f"f{family}x{i}" for i in range(25)]
+        for copy in range(2):
+            text = passage + own
+            for at in (106, 112, 122):
+                text[at] = f"changed{copy}x{at}"
+            texts.append(" ".join(text))
+    bags = [bag(t) for t in texts]
+    assert similarity(bags[0], bags[1]) >= 0.8 > similarity(bags[0], bags[2])
+    found = nd.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: i // 2 * 2 for i in range(300)}
+
+
+def test_large_buckets_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 3)
+    rows = [(i, 50, [0] * nd.PARITY_WORDS, 1, 20) for i in range(20)]
+    shared = spark.createDataFrame(rows, "doc_id long, size long, odd array<long>, bucket long, members long")
+    found = spark.createDataFrame([(0, 0), (1, 0)], "node long, component long")
+    pairs = {(r.a, r.b) for r in nd.open_pairs(shared, found).collect()}
+    assert pairs == {(a, b) for a in range(20) for b in range(a + 1, 20)} - {(0, 1)}
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
