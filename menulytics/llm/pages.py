@@ -2,9 +2,10 @@
 
 For every block of a page, characters per tag are computed and lowered where
 much of the text lies in links.  The densities of a block's children are
-summed, and the subtree with the largest sum is the article.  Parts elsewhere
-join it if they are at least as dense as the thinnest block on the way from
-the article to the body."""
+summed, and the subtree with the largest sum is the core of the article.  All
+of the article or main element around it belongs to the article, and parts
+elsewhere that are at least as dense as the thinnest block on the way from the
+core to the body.  Without such an element, all but lists of links belongs to it."""
 
 from __future__ import annotations
 
@@ -126,26 +127,35 @@ def article(html: str) -> str:
         total = own + sum(p.density for p in block.parts if isinstance(p, Block))
         if total > most:
             best, most = block, total
-    path, threshold = {best}, best.density
+    path, threshold, marked = {best}, best.density, best.tag in ("article", "main")
     while best.parent:
         best = best.parent
+        if best.tag in ("article", "main") and not marked:
+            path, marked = set(), True
         path.add(best)
         threshold = min(threshold, best.density or threshold)
-    return "\n".join(lines(root, path, threshold))
+    return "\n".join(lines(root, path, threshold, marked))
 
 
-def lines(root: Block, path: set[Block], threshold: float) -> Iterator[str]:
-    """Texts of the blocks in page order: all of the article, which ends ``path``, and elsewhere what is dense enough."""
+def lines(root: Block, path: set[Block], threshold: float, marked: bool) -> Iterator[str]:
+    """Texts of the blocks in page order: all of the block that ends ``path``,
+    and elsewhere what is dense enough or, if no element marks the article, what is not mostly links."""
     def chosen(block: Block) -> bool:
-        return block not in path and block.density >= threshold > 0 or block in path and not any(p in path for p in block.parts if isinstance(p, Block))
+        if block in path:
+            return not any(p in path for p in block.parts if isinstance(p, Block))
+        return block.density >= threshold > 0 or not marked and 2 * block.linked < block.characters
+
+    def own_text(block: Block) -> bool:
+        inner = [p for p in block.parts if isinstance(p, Block) and not p.outside]
+        return not marked and 2 * (block.linked - sum(p.linked for p in inner)) < block.characters - sum(p.characters for p in inner)
 
     text: list[str] = []
-    opened = [(iter(root.parts), chosen(root))]
+    opened = [(iter(root.parts), chosen(root), own_text(root))]
     while opened:
-        parts, whole = opened[-1]
+        parts, whole, own = opened[-1]
         part = next(parts, None)
         if isinstance(part, str):
-            text += [part] * whole
+            text += [part] * (whole or own)
             continue
         if part is not None and part.outside and part.tag in WITHIN:
             continue
@@ -155,7 +165,7 @@ def lines(root: Block, path: set[Block], threshold: float) -> Iterator[str]:
         if part is None:
             opened.pop()
         elif not part.outside and (whole or part in path or chosen(part)):
-            opened.append((iter(part.parts), whole or chosen(part)))
+            opened.append((iter(part.parts), whole or chosen(part), own_text(part)))
 
 
 def with_article(pages: DataFrame) -> DataFrame:

@@ -24,6 +24,15 @@ def test_layouts():
     assert article("<div>" * 3000 + "deep") == "deep"
 
 
+def test_all_sections_and_the_title_are_kept():
+    long, short = "word " * 59 + "words", "text " * 39 + "texts"
+    sections = f"<section>{f'<p>{long}</p>' * 5}</section><section>{f'<p>{short}</p>' * 5}</section>"
+    links = '<div><a href="/a">Another story</a> <a href="/b">One more story</a></div>'
+    for tag in ("article", "main", "div"):
+        html = f'<body>{links}<{tag}><h1>A title of an article</h1><div class="body">{sections}</div></{tag}>{links}</body>'
+        assert article(html).split("\n") == ["A title of an article"] + [long] * 5 + [short] * 5
+
+
 def test_sample_pages_keep_exactly_their_article(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
     import html as decoder
