@@ -27,7 +27,7 @@ WITHIN = OUTSIDE - set("aside dialog footer form head menu nav title".split())
 #: Elements inside a line of text; all others start a block of their own.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output q "
              "ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
-#: Words in the class, id or role of an element that mark parts around an article.
+#: Words in the class, id or role of an element that mark parts around an article, unless the element holds the article itself.
 AROUND = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|gdpr|masthead|menu|nav\w*|"
                     r"newsletter|notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|site-?header|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
 CLOSED_BY = {"p": set(), "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
@@ -37,10 +37,11 @@ SPACE = re.compile(r"\s+")
 class Block:
     """A block element: its parts in page order (texts and blocks), and counts of what it holds."""
 
-    __slots__ = ("tag", "parent", "parts", "characters", "tags", "linked", "links", "density", "outside")
+    __slots__ = ("tag", "parent", "parts", "characters", "tags", "linked", "links", "density", "outside", "around", "holds", "plain")
 
-    def __init__(self, tag: str, parent: Block | None, outside: bool):
-        self.tag, self.parent, self.outside = tag, parent, outside
+    def __init__(self, tag: str, parent: Block | None, outside: bool, around: bool = False):
+        self.tag, self.parent, self.outside, self.around = tag, parent, outside, around
+        self.holds, self.plain = 0 if around else {"article": 2, "main": 2, "h1": 1}.get(tag, 0), 0
         self.parts: list[str | Block] = []
         self.characters = self.linked = self.links = 0
         self.tags, self.density = 1, 0.0
@@ -55,6 +56,7 @@ class Page(HTMLParser):
         self.link = 0
         self.feed(html)
         self.close()
+        self._leave_out_surroundings()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -70,8 +72,8 @@ class Page(HTMLParser):
         if tag not in WITHIN and self.block.tag in CLOSED_BY.get(tag, set()) | {"p"}:
             self.block = self.block.parent
         named = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
-        outside = self.block.outside or tag in OUTSIDE or tag == "header" and not self._within("article") or tag not in ("html", "body", "article", "main") and bool(AROUND.search(named))
-        block = Block(tag, self.block, outside)
+        outside = self.block.outside or tag in OUTSIDE - {"form"} or tag == "header" and not self._within("article")
+        block = Block(tag, self.block, outside, tag == "form" or bool(AROUND.search(named)))
         self.block.parts.append(block)
         self.block = block
 
@@ -85,6 +87,20 @@ class Page(HTMLParser):
             self.block = self.block.parent
         self.block = self.block.parent
 
+    def _leave_out_surroundings(self) -> None:
+        """Mark forms and blocks named as surroundings as outside, except those
+        that hold an article, main or h1 element or, on a page without article
+        and main elements, most of the unlinked text."""
+        inside = blocks(self.root)
+        for block in reversed(inside):
+            block.plain += sum(len(p.strip()) for p in block.parts if isinstance(p, str)) - block.linked
+            if block.parent:
+                block.parent.plain += block.plain
+                block.parent.holds = max(block.parent.holds, block.holds)
+        for block in inside:
+            if block.around and block.tag not in ("html", "body", "article", "main"):
+                block.outside = not block.holds and (self.root.holds == 2 or 2 * block.plain <= self.root.plain)
+
     def _within(self, tag: str) -> bool:
         block = self.block
         while block and block.tag != tag:

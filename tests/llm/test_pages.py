@@ -33,6 +33,16 @@ def test_all_sections_and_the_title_are_kept():
         assert article(html).split("\n") == ["A title of an article"] + [long] * 5 + [short] * 5
 
 
+def test_wrappers_named_like_surroundings_keep_their_article():
+    text = PARAGRAPH.strip()
+    inner = f'<div><p>{text}</p><p>{text}</p></div><div class="sidebar"><p>Other stories</p></div>'
+    for name in ("content with-sidebar", "layout right-sidebar", "post no-comments", "elementor-widget-container"):
+        assert article(f'<body><div class="{name}">{inner}</div></body>') == f"{text}\n{text}"
+    assert article(f'<body><form id="page">{inner}</form></body>') == f"{text}\n{text}"
+    comments = f'<div id="comments"><article class="comment"><p>{text}</p></article></div>'
+    assert article(f'<body><div class="with-sidebar"><h1>Title</h1>{inner}</div>{comments}</body>') == f"Title\n{text}\n{text}"
+
+
 def test_sample_pages_keep_exactly_their_article(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
     import html as decoder
