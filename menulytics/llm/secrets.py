@@ -28,8 +28,10 @@ KINDS = ("assign", "access", "hex", "random")
 #: Strings tested for randomness, and a quick look for texts that can hold any span.
 TOKEN = re.compile("[A-Za-z0-9+/_-]{20,}")
 HINT = "(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{16}|[A-Za-z0-9+/_-]{20}"
-#: Encodings from narrow to wide; a string belongs to the first that holds it and needs digits and letters.
-ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdefghijklmnopqrstuvwxyz",
+#: Encodings from narrow to wide; a string belongs to the first that holds it and needs a letter.
+ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz",
+             "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdefghijklmnopqrstuvwxyz",
+             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
              "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-")
 #: Share of strings called ordinary that may be random, and steps per factor of ten in which p-values are counted.
 FALSE_DISCOVERIES, STEPS = 0.05, 10
@@ -42,7 +44,7 @@ def tail(z: float) -> float:
 
 def randomness(text: str) -> float | None:
     """p-value of the text being random in its encoding; None if it has none."""
-    if not (re.search("[0-9]", text) and re.search("[A-Za-z]", text)):
+    if not re.search("[A-Za-z]", text):
         return None
     alphabet = next((a for a in ALPHABETS if set(text) <= set(a)), None)
     if alphabet is None:

@@ -7,7 +7,7 @@ import random
 import re
 
 from menulytics.llm.queries import secrets_in_documents
-from menulytics.llm.secrets import KINDS, secret_spans
+from menulytics.llm.secrets import KINDS, randomness, secret_spans
 
 NAMES = "|".join("".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in name) for name in ("password", "passwd", "secret", "token")) + "|[Aa][Pp][Ii]_?[Kk][Ee][Yy]"
 
@@ -32,6 +32,14 @@ def test_known_and_random_spans(spark):
     assert secret_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_keys_of_letters_and_of_capitals_with_digits_look_random():
+    draw = random.Random(2)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for alphabet in (upper, lower, upper + lower, upper + digits):
+        values = [randomness("".join(draw.choice(alphabet) for _ in range(32))) for _ in range(200)]
+        assert sum(p is not None and p > 0.01 for p in values) >= 190
+
+
 def test_query_on_sample_tables(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     for r in secrets_in_documents(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id").collect():
