@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulytics.llm import decontamination
+from menulytics.llm import infilling
 from menulytics.llm import lines
 from menulytics.llm import near_duplicates
 from menulytics.llm import pages
 from menulytics.llm import pieces
 from menulytics.llm import secrets
+from menulytics.llm import sequences
 from menulytics.llm import substrings
 from menulytics.llm import toxicity
 from menulytics.llm import vectors
@@ -101,3 +103,25 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """How much of every document repeats passages of earlier ones, and a digest of the rest."""
     found = substrings.without_repeated_passages(corpus_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: where it was cut, and digests of the text and of what it restores to."""
+    found = infilling.fill_in_middle(corpus_table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"))
+
+
+def token_model() -> str:
+    """The byte-level model in the folder that TOKENIZER_DIR names, as JSON."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def stored_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The token sequence of every document as read back from the files it was
+    written to: its place in the whole, its length and a checksum."""
+    files = f"{new_folder(spark)}/sequences"
+    sequences.write_sequences(corpus_table(spark, folder, "documents"), token_model(), files)
+    found = sequences.read_sequences(sequences.sequence_index(spark, files), files)
+    return found.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
