@@ -416,7 +416,7 @@ typed_lines AS (
 valid_lines AS (SELECT * FROM typed_lines WHERE order_ts IS NOT NULL AND qty > 0),
 clean_order_lines AS (
   SELECT v.site_id, v.order_id, v.line_no, v.order_ts, v.item_name, v.qty, v.staff_id, m.item_id,
-         m.item_id IS NOT NULL AS matched, v.ingested_at
+         m.item_name IS NOT NULL AS matched, v.ingested_at
   FROM valid_lines v LEFT JOIN clean_menu m ON m.site_id = v.site_id AND m.item_name = v.item_name),
 typed_waste AS (
   SELECT site_id, logged_at, {sql_strip('item_name')} AS item_name,

@@ -24,10 +24,10 @@ def _stack(df: DataFrame, rows: list[tuple[str, ...]], names: str) -> DataFrame:
 
 def label_recall(item_labels: DataFrame, tagged: DataFrame, insights: DataFrame) -> DataFrame:
     """Per site and label: the share of labelled items the engine found."""
-    opp = (insights.where(F.col("type") == "opportunity").select("site_id", "item_id").distinct()
+    opp = (insights.where(F.col("type") == "opportunity").select("site_id", "item_name").distinct()
            .withColumn("_opp", F.lit(True)))
-    engine = (tagged.select("site_id", "item_id", "item_name", "menu_engineering_class", "tags")
-              .join(opp, ["site_id", "item_id"], "left"))
+    engine = (tagged.select("site_id", "item_name", "menu_engineering_class", "tags")
+              .join(opp, ["site_id", "item_name"], "left"))
     df = _labels(item_labels).join(engine, ["site_id", "item_name"], "left")
     klass = F.col("menu_engineering_class")
     tags = F.coalesce(F.col("tags"), F.array().cast("array<string>"))
@@ -106,7 +106,7 @@ LABEL_RECALL_SQL = INSIGHT_TABLES_SQL + f""",
 joined AS (
   SELECT l.site_id, l.expected_quadrant, l.tags AS label_tags, l.is_opportunity, t.menu_engineering_class,
          coalesce(t.tags, []) AS tags,
-         EXISTS (SELECT 1 FROM insights i WHERE i.site_id = t.site_id AND i.item_id = t.item_id AND i.type = 'opportunity')
+         EXISTS (SELECT 1 FROM insights i WHERE i.site_id = t.site_id AND i.item_name = t.item_name AND i.type = 'opportunity')
            AS has_opportunity
   FROM {_LABELS_SQL} l LEFT JOIN tagged t USING (site_id, item_name)),
 counts AS (

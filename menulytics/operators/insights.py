@@ -61,7 +61,7 @@ def item_issue_detection(inputs: DataFrame) -> DataFrame:
                       F.struct(F.lit(name).alias("issue"), F.lit(ISSUE_TYPE[name]).alias("type"),
                                impact.cast("double").alias("impact_estimate")))
                for name, (cond, impact) in rules.items()]
-    return inputs.select("site_id", "item_id", F.inline(F.array_compact(F.array(*structs))))
+    return inputs.select("site_id", "item_id", "item_name", F.inline(F.array_compact(F.array(*structs))))
 
 
 def opportunity_range(perf: DataFrame, topline: DataFrame, target: float | None = None,
@@ -74,7 +74,7 @@ def opportunity_range(perf: DataFrame, topline: DataFrame, target: float | None
     uplift = (F.col("target") * F.col("sell_price") - F.col("gp_after_waste") / u) * u
     conf = cfg.insight_confidence
     return (df.withColumn("target", tgt).withColumn("uplift", uplift).select(
-        "site_id", "item_id", "target", "uplift",
+        "site_id", "item_id", "item_name", "target", "uplift",
         F.when(F.col("uplift") > 0, F.col("uplift") * F.lit(0.5 * conf)).otherwise(F.lit(0.0)).alias("impact_low"),
         F.when(F.col("uplift") > 0, F.col("uplift") * F.lit(1.5 * conf)).otherwise(F.lit(0.0)).alias("impact_high")))
 
@@ -85,10 +85,10 @@ def _lookup(mapping: dict, key):
 
 def item_insights(issues: DataFrame, classified: DataFrame, ranges: DataFrame, reliability: DataFrame) -> DataFrame:
     """Detected issues scored into insights."""
-    items = classified.select("site_id", "item_id", "item_name", "category", "menu_engineering_class", "gross_profit")
-    df = (issues.join(items, ["site_id", "item_id"], "left")
-          .join(ranges.select("site_id", "item_id", F.col("impact_low").alias("_rl"), F.col("impact_high").alias("_rh")),
-                ["site_id", "item_id"], "left")
+    items = classified.select("site_id", "item_name", "category", "menu_engineering_class", "gross_profit")
+    df = (issues.join(items, ["site_id", "item_name"], "left")
+          .join(ranges.select("site_id", "item_name", F.col("impact_low").alias("_rl"), F.col("impact_high").alias("_rh")),
+                ["site_id", "item_name"], "left")
           .join(reliability.select("site_id", F.col("score").alias("confidence")), "site_id", "left"))
     slug = F.regexp_replace(F.replace(F.lower("item_name"), F.lit(" "), F.lit("_")), r"[()]", "")
     issue, impact = F.col("issue"), F.col("impact_estimate")
@@ -98,7 +98,7 @@ def item_insights(issues: DataFrame, classified: DataFrame, ranges: DataFrame, r
     label = F.concat(F.col("item_name"), F.lit(" – "), F.initcap(F.replace(issue, F.lit("_"), F.lit(" "))))
     tags = F.array(issue, F.lower("category"), F.lower("menu_engineering_class"))
     return df.select(
-        "site_id", "item_id", "issue", F.concat(issue, F.lit("_"), F.substring(slug, 1, 30)).alias("id"), "type",
+        "site_id", "item_id", "item_name", "issue", F.concat(issue, F.lit("_"), F.substring(slug, 1, 30)).alias("id"), "type",
         label.alias("label"), low.alias("impact_low"), high.alias("impact_high"),
         _lookup(ISSUE_STRENGTH, issue).cast("int").alias("strength"), _lookup(ISSUE_URGENCY, issue).alias("urgency"),
         F.col("confidence").cast("double").alias("confidence"), tags.alias("tags"), "gross_profit")
@@ -198,27 +198,27 @@ flags AS (
            AND gp_pct_after_waste >= overall + 0.03 AS underpriced
   FROM inputs),
 issues AS (
-  SELECT site_id, item_id, 'negative_gp_after_waste' AS issue, 'risk' AS type, abs(gp_after_waste) AS impact_estimate
+  SELECT site_id, item_id, item_name, 'negative_gp_after_waste' AS issue, 'risk' AS type, abs(gp_after_waste) AS impact_estimate
   FROM flags WHERE neg
-  UNION ALL SELECT site_id, item_id, 'high_waste_ratio', 'risk', 0.5 * waste_cost FROM flags
+  UNION ALL SELECT site_id, item_id, item_name, 'high_waste_ratio', 'risk', 0.5 * waste_cost FROM flags
     WHERE NOT neg AND gross_profit > 0 AND waste_cost > 0 AND wr > 0.20
-  UNION ALL SELECT site_id, item_id, 'overpriced_low_volume', 'risk', 0.02 * revenue FROM flags
+  UNION ALL SELECT site_id, item_id, item_name, 'overpriced_low_volume', 'risk', 0.02 * revenue FROM flags
     WHERE menu_engineering_class IN ('Puzzle', 'Dog') AND units_sold < med AND gp_pct_after_waste <= cat + 0.01
-  UNION ALL SELECT site_id, item_id, 'underperformer', 'risk',
+  UNION ALL SELECT site_id, item_id, item_name, 'underperformer', 'risk',
                    CASE WHEN gp_after_waste < 0 THEN abs(gp_after_waste) ELSE 0.01 * revenue END FROM flags
     WHERE units_sold < 0.3 * med AND gp_pct_after_waste < cat - 0.05 AND revenue > 0
-  UNION ALL SELECT site_id, item_id, 'underpriced_high_performer', 'opportunity', 0.03 * revenue FROM flags WHERE underpriced
-  UNION ALL SELECT site_id, item_id, 'avoidable_waste', 'opportunity', 0.4 * waste_cost FROM flags
+  UNION ALL SELECT site_id, item_id, item_name, 'underpriced_high_performer', 'opportunity', 0.03 * revenue FROM flags WHERE underpriced
+  UNION ALL SELECT site_id, item_id, item_name, 'avoidable_waste', 'opportunity', 0.4 * waste_cost FROM flags
     WHERE gp_after_waste > 0 AND waste_cost > 0 AND gross_profit > 0 AND wr > 0.10 AND wr <= 0.30
-  UNION ALL SELECT site_id, item_id, 'high_volume_strong_margin', 'opportunity', 0.02 * revenue FROM flags
+  UNION ALL SELECT site_id, item_id, item_name, 'high_volume_strong_margin', 'opportunity', 0.02 * revenue FROM flags
     WHERE units_sold >= 1.5 * med AND gp_pct_after_waste >= overall + 0.05 AND NOT underpriced),
 ranges AS (
-  SELECT p.site_id, p.item_id, t.avg_gp_pct_after_waste + 0.05 AS target,
+  SELECT p.site_id, p.item_id, p.item_name, t.avg_gp_pct_after_waste + 0.05 AS target,
          ((t.avg_gp_pct_after_waste + 0.05) * p.sell_price - p.gp_after_waste / greatest(p.units_sold, 1))
            * greatest(p.units_sold, 1) AS uplift
   FROM perf p LEFT JOIN topline t USING (site_id)),
 insights AS (
-  SELECT i.site_id, i.item_id, i.issue,
+  SELECT i.site_id, i.item_id, i.item_name, i.issue,
          i.issue || '_' || substr(replace(replace(replace(lower(t.item_name), ' ', '_'), '(', ''), ')', ''), 1, 30) AS id,
          i.type, t.item_name || ' – ' || array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN string_split(i.issue, '_')], ' ')
            AS label,
@@ -235,7 +235,7 @@ insights AS (
               WHEN i.issue IN ('underpriced_high_performer', 'avoidable_waste', 'overpriced_low_volume') THEN 'medium'
               ELSE 'low' END AS urgency,
          rel.score AS confidence, [i.issue, lower(t.category), lower(t.menu_engineering_class)] AS tags, t.gross_profit
-  FROM issues i JOIN tagged t USING (site_id, item_id) LEFT JOIN ranges r USING (site_id, item_id)
+  FROM issues i JOIN tagged t USING (site_id, item_name) LEFT JOIN ranges r USING (site_id, item_name)
   LEFT JOIN reliability rel USING (site_id)),
 summary AS (
   SELECT s.site_id, coalesce(c.risk_count, 0) AS risk_count, coalesce(c.opportunity_count, 0) AS opportunity_count,
@@ -255,7 +255,7 @@ summary AS (
              FROM insights GROUP BY site_id) c USING (site_id)
   LEFT JOIN topline t USING (site_id) LEFT JOIN reliability r USING (site_id))
 """
-ITEM_ISSUE_DETECTION_SQL = INSIGHT_TABLES_SQL + "SELECT * FROM issues"
+ITEM_ISSUE_DETECTION_SQL = INSIGHT_TABLES_SQL + "SELECT * EXCLUDE (item_name) FROM issues"
 OPPORTUNITY_RANGE_SQL = INSIGHT_TABLES_SQL + """
 SELECT site_id, item_id, target, uplift, CASE WHEN uplift > 0 THEN uplift * 0.3 ELSE 0.0 END AS impact_low,
        CASE WHEN uplift > 0 THEN uplift * 0.9 ELSE 0.0 END AS impact_high

@@ -84,8 +84,8 @@ def unsold_items(menu: DataFrame, valid_lines: DataFrame) -> DataFrame:
 def price_lines(clean_lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Every clean line priced at its menu price and unit gross profit; both
     are null for unmatched lines."""
-    prices = menu.select("site_id", "item_id", "sell_price", "gp_per_unit", "cost_per_unit")
-    joined = clean_lines.join(prices, ["site_id", "item_id"], "left")
+    prices = menu.select("site_id", "item_name", "sell_price", "gp_per_unit", "cost_per_unit")
+    joined = clean_lines.join(prices, ["site_id", "item_name"], "left")
     return joined.select(
         "order_id", "line_no", "site_id", "item_id", "qty", "staff_id", "order_ts", "matched",
         (F.col("qty") * F.col("sell_price")).alias("line_revenue"),
@@ -123,7 +123,7 @@ SELECT s.site_id, coalesce(c.lines, 0) AS lines, coalesce(c.unmatched_lines, 0)
        CASE WHEN coalesce(c.lines, 0) > 0 THEN c.unmatched_lines / c.lines ELSE 0.0 END <= 0.2 AS passed
 FROM sites s LEFT JOIN counts c USING (site_id) LEFT JOIN names n USING (site_id) WHERE s.feed = 'lines'"""
 UNMATCHED_WASTE_SQL = CLEAN_TABLES_SQL + """,
-flagged AS (SELECT w.site_id, w.item_name, m.item_id IS NULL AS unmatched
+flagged AS (SELECT w.site_id, w.item_name, m.item_name IS NULL AS unmatched
             FROM typed_waste w LEFT JOIN clean_menu m ON m.site_id = w.site_id AND m.item_name = w.item_name)
 SELECT site_id, count(*) AS waste_rows, count(*) FILTER (WHERE unmatched) AS unmatched_rows,
        count(*) FILTER (WHERE unmatched) / count(*) AS unmatched_share,
@@ -136,7 +136,7 @@ WHERE NOT EXISTS (SELECT 1 FROM valid_lines v WHERE v.site_id = m.site_id AND v.
 PRICE_LINES_SQL = CLEAN_TABLES_SQL + """
 SELECT l.order_id, l.line_no, l.site_id, l.item_id, l.qty, l.qty * m.sell_price AS line_revenue,
        l.qty * m.gp_per_unit AS line_gp
-FROM clean_order_lines l LEFT JOIN clean_menu m ON m.site_id = l.site_id AND m.item_id = l.item_id"""
+FROM clean_order_lines l LEFT JOIN clean_menu m ON m.site_id = l.site_id AND m.item_name = l.item_name"""
 ORPHAN_KEYS_SQL = CLEAN_TABLES_SQL + """
 SELECT site_id, 'sales_id' AS source, CAST(exported_item_id AS VARCHAR) AS key_value, count(*) AS rows
 FROM valid_lines v WHERE exported_item_id IS NOT NULL

@@ -20,11 +20,12 @@ def item_performance(menu: DataFrame, valid_lines: DataFrame, costed_waste: Data
     waste, and both margins.  Unsold items and items without waste get 0.
 
     Lines are summed per (site_id, item_name) before the join to the menu;
-    a line is matched exactly when that pair is on the clean menu."""
+    a line is matched exactly when that pair is on the clean menu.  Waste joins
+    by name too, since an item's code may be missing from the export."""
     units = valid_lines.groupBy("site_id", "item_name").agg(F.sum("qty").alias("units_sold"))
-    waste = costed_waste.groupBy("site_id", "item_id").agg(
+    waste = costed_waste.groupBy("site_id", "item_name").agg(
         F.sum("waste_qty").alias("waste_qty"), F.sum("waste_cost").alias("waste_cost"))
-    perf = (menu.join(units, ["site_id", "item_name"], "left").join(waste, ["site_id", "item_id"], "left")
+    perf = (menu.join(units, ["site_id", "item_name"], "left").join(waste, ["site_id", "item_name"], "left")
             .fillna(0, ["units_sold"]).fillna(0.0, ["waste_qty", "waste_cost"]))
     revenue = F.col("units_sold") * F.col("sell_price")
     gross = F.col("units_sold") * F.col("gp_per_unit")
@@ -204,12 +205,12 @@ def daily_units(valid_lines: DataFrame) -> DataFrame:
 
 ITEM_TABLES_SQL = CLEAN_TABLES_SQL + """,
 units AS (SELECT site_id, item_name, sum(qty) AS units_sold FROM valid_lines GROUP BY ALL),
-waste AS (SELECT site_id, item_id, sum(waste_qty) AS waste_qty, sum(waste_cost) AS waste_cost FROM cost_waste GROUP BY ALL),
+waste AS (SELECT site_id, item_name, sum(waste_qty) AS waste_qty, sum(waste_cost) AS waste_cost FROM cost_waste GROUP BY ALL),
 perf0 AS (
   SELECT m.site_id, m.item_id, m.item_name, m.category, m.sell_price, m.cost_per_unit, m.gp_per_unit,
          CAST(coalesce(u.units_sold, 0) AS BIGINT) AS units_sold, coalesce(w.waste_qty, 0.0) AS waste_qty,
          coalesce(w.waste_cost, 0.0) AS waste_cost, m.gp_pct
-  FROM clean_menu m LEFT JOIN units u USING (site_id, item_name) LEFT JOIN waste w USING (site_id, item_id)),
+  FROM clean_menu m LEFT JOIN units u USING (site_id, item_name) LEFT JOIN waste w USING (site_id, item_name)),
 perf AS (
   SELECT site_id, item_id, item_name, category, sell_price, cost_per_unit, gp_per_unit, units_sold, waste_qty,
          waste_cost, units_sold * sell_price AS revenue, units_sold * gp_per_unit AS gross_profit,
@@ -239,7 +240,7 @@ site_quantiles AS (
          median(units_sold::DOUBLE) AS med_units
   FROM perf GROUP BY site_id),
 benchmarks AS (
-  SELECT site_id, item_id, category, avg(gp_pct) OVER w AS cat_avg_gp_pct,
+  SELECT site_id, item_id, item_name, category, avg(gp_pct) OVER w AS cat_avg_gp_pct,
          CASE WHEN sum(revenue) OVER w > 0 THEN sum(gross_profit) OVER w / sum(revenue) OVER w ELSE 0.0 END AS cat_gp_pct,
          CASE WHEN sum(revenue) OVER w > 0 THEN sum(gp_after_waste) OVER w / sum(revenue) OVER w ELSE 0.0 END
            AS cat_gp_pct_after_waste,
@@ -254,7 +255,7 @@ tagged AS (
       CASE WHEN b.gp_vs_cat_pct_points > 5 AND c.units_sold < q.q_units_40 THEN 'Premium Opportunity' END,
       CASE WHEN c.waste_cost > 0 AND c.waste_cost > 0.15 * greatest(c.gross_profit, 1.0) THEN 'High Waste Risk' END,
       CASE WHEN c.waste_cost > q.q_waste_80 THEN 'Top Waste Contributor' END], lambda x: x IS NOT NULL) AS tags
-  FROM classified c JOIN site_quantiles q USING (site_id) JOIN benchmarks b USING (site_id, item_id)),
+  FROM classified c JOIN site_quantiles q USING (site_id) JOIN benchmarks b USING (site_id, item_name)),
 topline AS (
   SELECT site_id, sum(revenue) AS total_revenue, sum(gross_profit) AS total_gp, sum(gross_profit) AS total_gp_before_waste,
          sum(gp_after_waste) AS total_gp_after_waste, sum(waste_cost) AS total_waste_cost,

@@ -180,12 +180,12 @@ QUALITY_TABLES_SQL = ITEM_TABLES_SQL + f""",
 current_bookings AS ({INGEST_BOOKINGS_SQL}),
 lines_sites AS (SELECT site_id FROM sites WHERE feed = 'lines'),
 menu_profile AS (
-  SELECT s.site_id, count(m.item_id) AS rows, count(*) FILTER (WHERE m.sell_price <= 0) AS price_not_positive,
+  SELECT s.site_id, count(m.item_name) AS rows, count(*) FILTER (WHERE m.sell_price <= 0) AS price_not_positive,
          count(*) FILTER (WHERE m.cost_per_unit > m.sell_price AND m.sell_price > 0) AS cost_above_price,
          count(*) FILTER (WHERE contains(lower(m.category), 'main')) AS mains_rows,
          avg(m.sell_price) AS avg_price, min(m.sell_price) AS min_price, max(m.sell_price) AS max_price,
          coalesce(list_sort(list_distinct(list(m.category))), []) AS categories,
-         count(*) FILTER (WHERE m.item_id IS NOT NULL AND (m.sell_price IS NULL OR m.cost_per_unit IS NULL))
+         count(*) FILTER (WHERE m.item_name IS NOT NULL AND (m.sell_price IS NULL OR m.cost_per_unit IS NULL))
            AS missing_price_count,
          quantile_cont(m.sell_price, 0.99) FILTER (WHERE m.sell_price > 0) AS p99,
          coalesce((SELECT count(*) FROM (SELECT item_name FROM clean_menu x WHERE x.site_id = s.site_id GROUP BY item_name

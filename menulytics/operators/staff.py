@@ -67,7 +67,7 @@ def staff_attendance_summary(priced: DataFrame, roster: DataFrame, valid_lines:
 STAFF_TABLES_SQL = CLEAN_TABLES_SQL + """,
 priced AS (
   SELECT l.*, l.qty * m.sell_price AS line_revenue, l.qty * m.gp_per_unit AS line_gp, l.qty * m.cost_per_unit AS line_cost
-  FROM clean_order_lines l LEFT JOIN clean_menu m ON m.site_id = l.site_id AND m.item_id = l.item_id),
+  FROM clean_order_lines l LEFT JOIN clean_menu m ON m.site_id = l.site_id AND m.item_name = l.item_name),
 per_staff AS (
   SELECT site_id, staff_id, count(*) AS orders_handled, CAST(sum(qty) AS BIGINT) AS units_sold,
          sum(coalesce(line_revenue, 0.0)) AS revenue, sum(coalesce(line_gp, 0.0)) AS gp

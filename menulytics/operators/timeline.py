@@ -24,8 +24,8 @@ def time_granularity(lines_sites: DataFrame, clean_lines: DataFrame) -> DataFram
 def line_gp_after_waste(clean_lines: DataFrame, perf: DataFrame) -> DataFrame:
     """Every clean line priced, with its item's waste cost spread over the
     item's units sold; unmatched lines count 0."""
-    items = perf.select("site_id", "item_id", "sell_price", "gp_per_unit", "waste_cost", "units_sold")
-    df = clean_lines.join(items, ["site_id", "item_id"], "left")
+    items = perf.select("site_id", "item_name", "sell_price", "gp_per_unit", "waste_cost", "units_sold")
+    df = clean_lines.join(items, ["site_id", "item_name"], "left")
     waste_per_unit = F.when(F.col("units_sold") > 0, F.col("waste_cost") / F.col("units_sold")).otherwise(F.lit(0.0))
     revenue = F.coalesce(F.col("qty") * F.col("sell_price"), F.lit(0.0))
     gaw = F.coalesce(F.col("qty") * (F.col("gp_per_unit") - waste_per_unit), F.lit(0.0))
@@ -88,7 +88,7 @@ line_gp AS (
          coalesce(l.qty * p.sell_price, 0.0) AS line_revenue,
          coalesce(l.qty * (p.gp_per_unit - CASE WHEN p.units_sold > 0 THEN p.waste_cost / p.units_sold ELSE 0.0 END), 0.0)
            AS line_gp_after_waste
-  FROM clean_order_lines l LEFT JOIN perf p ON p.site_id = l.site_id AND p.item_id = l.item_id),
+  FROM clean_order_lines l LEFT JOIN perf p ON p.site_id = l.site_id AND p.item_name = l.item_name),
 granularity AS (
   SELECT s.site_id, g.midnight IS NOT NULL AS has_datetime, coalesce(g.midnight, false) AS has_date_only
   FROM sites s LEFT JOIN (SELECT site_id, bool_and(hour(order_ts) = 0 AND minute(order_ts) = 0) AS midnight

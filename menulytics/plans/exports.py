@@ -30,7 +30,7 @@ def export_results(spark: SparkSession, source_dir: str, output_dir: str | None
         written.append((name, "csv", sinks.write_csv(df, f"{out}/{name}")))
     for name, df in (("topline_metrics", a.topline), ("validation_summary", summary),
                      ("data_quality_report", a.data_quality_report),
-                     ("item_insights", a.item_insights.drop("gross_profit"))):
+                     ("item_insights", a.item_insights.drop("gross_profit", "item_name"))):
         written.append((name, "json", sinks.write_json(df, f"{out}/{name}")))
     written.append(("data_quality_notes", "text", sinks.write_text(notes, "note", f"{out}/data_quality_notes")))
     return spark.createDataFrame(written, "dataset string, format string, rows bigint")

@@ -300,17 +300,17 @@ def action_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_issue_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven quantified item problems and opportunities."""
-    return _deep(spark, source_dir).issues
+    return _deep(spark, source_dir).issues.drop("item_name")
 
 
 def opportunity_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Low and high profit uplift of bringing each item to a target margin."""
-    return _a(spark, source_dir).opportunity_range
+    return _a(spark, source_dir).opportunity_range.drop("item_name")
 
 
 def item_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detected item issues scored into insights."""
-    return _deep(spark, source_dir).item_insights.drop("gross_profit")
+    return _deep(spark, source_dir).item_insights.drop("gross_profit", "item_name")
 
 
 def top_insights(spark: SparkSession, source_dir: str) -> DataFrame:
