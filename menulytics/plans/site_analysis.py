@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
-from menulytics.operators import cleaning, insights, matching, rankings
+from menulytics.operators import cleaning, insights, matching, rankings, timeline
 from menulytics.operators.insights import INSIGHT_TABLES_SQL
 from menulytics.plans.analysis import ChainAnalysis
 from menulytics.plans.gates import gate_failures
@@ -44,7 +44,12 @@ def full_site_analysis(spark: SparkSession, source_dir: str, output_dir: str | N
     """Run the analysis of every site and write its tables under
     ``output_dir``; returns one summary row per 'lines' site."""
     out = output_folder(spark, "full_site_analysis", output_dir, source_dir)
-    a = ChainAnalysis(spark, source_dir, cfg)
+    return analyze_sites(ChainAnalysis(spark, source_dir, cfg), out, resume)
+
+
+def analyze_sites(a: ChainAnalysis, out: str, resume: bool = False) -> DataFrame:
+    """The analysis of every site of ``a``, written under ``out``."""
+    spark = a.spark
 
     def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{out}/{name}"
@@ -69,8 +74,12 @@ def full_site_analysis(spark: SparkSession, source_dir: str, output_dir: str | N
     items = write("item_performance", analysed(a.tagged))
     a.use("tagged", items)
     a.use("topline", write("topline_metrics", analysed(a.topline)))
-    for name in ("category_summary", "staff_performance", "booking_summary", "weekday_performance", "daypart_performance"):
+    for name in ("category_summary", "staff_performance", "booking_summary", "weekday_performance", "daypart_performance",
+                 "data_quality_report"):
         write(name, analysed(getattr(a, name)))
+    write("monthly_performance", analysed(timeline.monthly_performance(a.line_gp_after_waste)))
+    write("time_highlights", analysed(timeline.time_highlights(a.weekday_performance, a.daypart_performance)))
+    write("reliability_score", analysed(a.reliability))
     suite = write("scenario_suite", analysed(a.scenario_suite))
     opps = write("opportunity_list", analysed(a.opportunity_list))
     risks = write("risk_list", analysed(a.risk_list))

@@ -7,7 +7,7 @@ import pytest
 
 from menulytics.operators.headers import (MissingColumnsError, guess_roles, map_columns, map_export_headers,
                                           snake_case_headers)
-from menulytics.sources.files import detect_encoding, read_raw_exports, read_table
+from menulytics.sources.files import file_layouts, read_raw_exports, read_table
 from menulytics.sources.sinks import write_csv
 
 
@@ -23,7 +23,7 @@ def test_utf8_with_bom_and_missing_tokens(spark, tmp_path):
 def test_latin1_fallback(spark, tmp_path):
     path = tmp_path / "menu.csv"
     path.write_bytes("Item,Category\nCafé,Mains\n".encode("latin-1"))
-    assert detect_encoding(spark, str(path)) == "ISO-8859-1"
+    assert list(file_layouts(spark, str(path))) == [(("Item", "Category"), "ISO-8859-1")]
     assert read_table(spark, str(path)).collect()[0].Item == "Café"
 
 
@@ -65,8 +65,17 @@ def test_csv_sink_counts_records_not_lines(spark, tmp_path):
     assert sorted((int(r.id), r.note) for r in back.collect()) == rows
 
 
-def test_raw_exports_with_other_column_order_are_refused(spark, tmp_path):
-    (tmp_path / "export_1.csv").write_text("Item,Price\nSoup,6\n")
-    (tmp_path / "export_2.csv").write_text("Price,Item\n7,Stew\n")
-    with pytest.raises(Exception, match="header"):
-        read_raw_exports(spark, str(tmp_path / "export_*.csv")).collect()
+def test_raw_exports_are_read_by_their_own_headers(spark, tmp_path):
+    folder = tmp_path / "till 1 [old]%20é"
+    folder.mkdir()
+    (folder / "export_1.csv").write_text("Item,Price\nSoup,6\n")
+    (folder / "export_2.csv").write_text("Price,Item,Note\n7,Stew\n8,Pie,x,y\n9,Tart,\"a,b\"\n")
+    (folder / "empty.csv").write_text("")
+    rows = read_raw_exports(spark, str(tmp_path)).collect()
+    assert sorted((r.Item, r.Price, r.Note) for r in rows) == [("Soup", "6", None), ("Stew", "7", None), ("Tart", "9", "a,b")]
+
+
+def test_quoted_text_and_overlong_rows(spark, tmp_path):
+    (tmp_path / "menu.csv").write_bytes(b'Item,Price\n"Fish, ""fresh""\nand chips",9\nSoup,6,\nStew,7,8,9\n"a,b",1\n')
+    assert [(r.Item, r.Price) for r in read_table(spark, str(tmp_path / "menu.csv")).collect()] == [
+        ('Fish, "fresh"\nand chips', "9"), ("a,b", "1")]
