@@ -14,7 +14,7 @@ from menulytics.functions.dates import POS_LAYOUTS, parse_timestamp
 from menulytics.functions.numbers import plain_decimal, round_half_even
 from menulytics.functions.text import is_missing_text, strip
 from menulytics.operators.cleaning import sql_plain_decimal, sql_strip
-from menulytics.operators.headers import guess_roles
+from menulytics.operators.headers import MissingColumnsError, guess_roles
 from menulytics.operators.stats import with_group_stats
 
 # Cost share ranges by category keyword (first substring match wins), and
@@ -60,6 +60,17 @@ def prepared_sales(pos: DataFrame) -> DataFrame:
                        round_half_even("price", 2).alias("price"), F.col("price").alias("raw_price"))
 
 
+def pos_file_gate(pos: DataFrame) -> DataFrame:
+    """Per exported file, whether it can be prepared: it needs one readable date,
+    one item name and one price or line total; ``missing`` says what it lacks."""
+    has = {"date": parse_timestamp("order_date", POS_LAYOUTS).isNotNull(), "item": ~is_missing_text("item"),
+           "price": plain_decimal("price").isNotNull() | plain_decimal("order_total").isNotNull()}
+    files = pos.groupBy("site_id", "export_file").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.max(F.coalesce(found, F.lit(False))).alias(f"_{name}") for name, found in has.items()])
+    missing = F.array_compact(F.array(*[F.when(~F.col(f"_{name}"), F.lit(name)) for name in has]))
+    return files.select("site_id", "export_file", "rows", missing.alias("missing"), (F.size(missing) == 0).alias("accepted"))
+
+
 def _role(df: DataFrame, roles: dict, role: str) -> Column:
     return F.col(roles[role]) if roles.get(role) else F.lit(None).cast("string")
 
@@ -77,6 +88,9 @@ def line_total_to_unit_price(df: DataFrame, price: str = "price", qty: str = "qt
 
 def _standardize_strict_all(pos: DataFrame) -> DataFrame:
     roles = guess_roles([c for c in pos.columns if c != "site_id"], strict=True)
+    missing = [role for role in ("order_date", "item", "price") if not roles[role]]
+    if missing:
+        raise MissingColumnsError("point-of-sale", missing, pos.columns)
     qty = F.coalesce(plain_decimal(_role(pos, roles, "quantity")), F.lit(1.0))
     df = pos.select("site_id", parse_timestamp(_role(pos, roles, "order_date"), POS_LAYOUTS).alias("order_datetime"),
                     _role(pos, roles, "item").alias("item_name"), _role(pos, roles, "category").alias("category"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.functions.numbers import div0
+from menulytics.functions.text import is_blank, strip
 from menulytics.operators.cleaning import CLEAN_TABLES_SQL
 from menulytics.operators.stats import top_n
 
@@ -33,6 +34,32 @@ def staff_performance(priced: DataFrame, roster: DataFrame, cfg: AnalysisConfig
                      div0(F.col("gp"), F.col("est_hours_worked")).alias("gp_per_hour"))
 
 
+def staff_hours_from_roster(priced: DataFrame, roster: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per site and month: staff employed by role, their hours, and what the site
+    earned per hour.
+
+    Every site of the roster or the lines has a row in every month in which any
+    site sold something.  A person works a twelfth of the yearly hours in a
+    month, in proportion to its days from the hiring date on; nobody leaves."""
+    earned = priced.groupBy("site_id", F.trunc("order_ts", "month").alias("month")).agg(
+        F.sum(F.coalesce("line_revenue", F.lit(0.0))).alias("revenue"), F.sum(F.coalesce("line_gp", F.lit(0.0))).alias("gp"))
+    months = earned.agg(F.collect_set("month")).scalar()
+    spine = roster.select("site_id").union(earned.select("site_id")).distinct().select("site_id", F.explode(months).alias("month"))
+    days = F.dayofmonth(F.last_day("month"))
+    employed = F.least(F.date_diff(F.last_day("month"), "hired_on") + 1, days) / days
+    role = F.when(is_blank("role"), F.lit("unknown")).otherwise(F.lower(strip("role")))
+    roles = (spine.join(roster.select("site_id", role.alias("role"), "hired_on"), "site_id").where(F.col("hired_on") <= F.last_day("month"))
+             .groupBy("site_id", "month", "role").agg(F.count(F.lit(1)).alias("n"), F.sum(employed).alias("employed")))
+    staff = roles.groupBy("site_id", "month").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("role", "n")))).alias("staff_by_role"), F.sum("n").alias("staff"),
+        (F.sum("employed") * (cfg.yearly_hours_per_staff / 12)).alias("hours"))
+    df = (spine.join(staff, ["site_id", "month"], "left").join(earned, ["site_id", "month"], "left")
+          .fillna(0, ["staff"]).fillna(0.0, ["hours", "revenue", "gp"]))
+    none = F.create_map().cast("map<string,bigint>")
+    return df.select("site_id", F.date_format("month", "yyyy-MM").alias("month"), F.coalesce("staff_by_role", none).alias("staff_by_role"),
+                     "staff", "hours", "revenue", "gp", div0("revenue", "hours").alias("revenue_per_hour"), div0("gp", "hours").alias("gp_per_hour"))
+
+
 def top_staff(perf: DataFrame, n: int = 20) -> DataFrame:
     """Per site, the staff with the highest gross profit per hour."""
     top = top_n(perf, ["site_id"], [F.desc("gp_per_hour"), F.asc("staff_id")], n)

@@ -18,7 +18,7 @@ from menulytics.config import DEFAULT_CONFIG, AnalysisConfig
 from menulytics.operators import cleaning, insights, matching, rankings, timeline
 from menulytics.operators.insights import INSIGHT_TABLES_SQL
 from menulytics.plans.analysis import ChainAnalysis
-from menulytics.plans.gates import gate_failures
+from menulytics.plans.gates import stopped_site_reasons
 from menulytics.plans.outputs import is_complete, output_folder
 
 
@@ -61,7 +61,7 @@ def analyze_sites(a: ChainAnalysis, out: str, resume: bool = False) -> DataFrame
     valid = status.where("valid").select("site_id")
     stopped = status.where(~F.col("valid")).select("site_id")
     write("stopped_site_findings", a.validate_menu.unionByName(a.validate_orders).join(stopped, "site_id", "left_semi"))
-    write("stopped_site_reasons", gate_failures(a).join(stopped, "site_id", "left_semi"))
+    write("stopped_site_reasons", stopped_site_reasons(a))
 
     def analysed(df: DataFrame) -> DataFrame:
         return df.join(valid, "site_id", "left_semi")

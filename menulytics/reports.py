@@ -13,9 +13,9 @@ from functools import reduce
 
 from pyspark.sql import functions as F
 
-from menulytics.operators import (chain, cleaning, diagnostics, evaluation, headers, history, insights, matching,
-                                  performance, pos, quality, rankings, scenarios, staff, timeline)
-from menulytics.plans import exports, health_gate, pos_prep, site_analysis
+from menulytics.operators import (baskets, bookings, chain, cleaning, diagnostics, evaluation, forecasts, headers, history,
+                                  insights, matching, performance, pos, pricing, quality, rankings, scenarios, staff, timeline)
+from menulytics.plans import exports, gates, health_gate, pos_prep, site_analysis
 from menulytics.plans.analysis import ChainAnalysis
 from menulytics.streaming import bookings as booking_stream
 from menulytics.streaming import order_lines as line_stream
@@ -590,3 +590,50 @@ def menu_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late-arriving till lines per site and order date."""
     return history.late_arrivals(_a(spark, source_dir).typed_lines)
+
+
+# ---------------------------------------------------------------- planning ahead
+
+def revenue_at_menu_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and profit at the prices of the time, beside those of the latest menu."""
+    a = _a(spark, source_dir)
+    return pricing.revenue_at_menu_in_force(a.clean_order_lines, a.menu_items, a.clean_menu)
+
+
+def measured_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, how sales answered real price changes."""
+    a = _a(spark, source_dir)
+    return pricing.measured_elasticity(a.clean_order_lines, cleaning.menu_rows(a.menu_items))
+
+
+def item_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Menu items ordered together, and how much more often than chance."""
+    return baskets.item_pairs(_a(spark, source_dir).clean_order_lines)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily units of every menu item: four weeks ahead, and four held out."""
+    a = _a(spark, source_dir)
+    return forecasts.demand_forecast(a.clean_order_lines, a.clean_menu)
+
+
+def staff_hours_from_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staff, hours and earnings per hour of each site and month, from hire dates."""
+    a = _a(spark, source_dir)
+    return staff.staff_hours_from_roster(a.priced_lines, a.staff_roster, a.cfg)
+
+
+def seat_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How full bookings make each site by weekday and hour."""
+    a = _a(spark, source_dir)
+    return bookings.seat_utilization(a.current_bookings, a.sites)
+
+
+def pos_file_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each exported POS file can be prepared, and what it lacks."""
+    return pos.pos_file_gate(_a(spark, source_dir).pos_exports)
+
+
+def stopped_site_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every failed check of each stopped site, with its measure and limit."""
+    return gates.stopped_site_reasons(_a(spark, source_dir))

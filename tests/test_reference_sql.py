@@ -16,6 +16,10 @@ from menulytics.sources.tables import TABLES
 
 # Report name -> (operator module, SQL constant).
 REFERENCE_SQL = {
+    "item_pairs": ("baskets", "ITEM_PAIRS_SQL"),
+    "measured_elasticity": ("pricing", "MEASURED_ELASTICITY_SQL"),
+    "revenue_at_menu_in_force": ("pricing", "REVENUE_AT_MENU_IN_FORCE_SQL"),
+    "seat_utilization": ("bookings", "SEAT_UTILIZATION_SQL"),
     "menu_price_history": ("history", "MENU_PRICE_HISTORY_SQL"),
     "late_arrivals": ("history", "LATE_ARRIVALS_SQL"),
     "action_plan": ("rankings", "ACTION_PLAN_SQL"),
