@@ -180,6 +180,23 @@ def valid_order_lines(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("order_ts").isNotNull() & (F.col("qty") > 0))
 
 
+def item_days(valid: DataFrame) -> DataFrame:
+    """Valid lines summed per site, item name and date: ``qty``, the number of
+    ``lines``, and the first and last order time.
+
+    Reports on items, sites and data quality need no more than this, and it is
+    far smaller than the lines."""
+    return valid.groupBy("site_id", "item_name", F.to_date("order_ts").alias("sale_date")).agg(
+        F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines"),
+        F.min("order_ts").alias("first_order"), F.max("order_ts").alias("last_order"))
+
+
+def match_item_days(days: DataFrame, menu: DataFrame) -> DataFrame:
+    """Item days with ``matched``: whether the clean menu has the item."""
+    keys = menu.select("site_id", "item_name", F.lit(True).alias("matched"))
+    return days.join(keys, ["site_id", "item_name"], "left").fillna(False, ["matched"])
+
+
 def match_order_lines(valid: DataFrame, menu: DataFrame) -> DataFrame:
     """Valid lines matched by (site_id, item_name) to the clean menu."""
     keys = menu.select("site_id", "item_name", F.col("item_id"), F.lit(True).alias("matched"))

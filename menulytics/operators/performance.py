@@ -15,14 +15,14 @@ from menulytics.operators.cleaning import CLEAN_TABLES_SQL
 from menulytics.operators.stats import with_site_stats
 
 
-def item_performance(menu: DataFrame, valid_lines: DataFrame, costed_waste: DataFrame) -> DataFrame:
+def item_performance(menu: DataFrame, item_days: DataFrame, costed_waste: DataFrame) -> DataFrame:
     """Per clean menu item: units sold, revenue, gross profit before and after
     waste, and both margins.  Unsold items and items without waste get 0.
 
-    Lines are summed per (site_id, item_name) before the join to the menu;
+    Sales are summed per (site_id, item_name) before the join to the menu;
     a line is matched exactly when that pair is on the clean menu.  Waste joins
     by name too, since an item's code may be missing from the export."""
-    units = valid_lines.groupBy("site_id", "item_name").agg(F.sum("qty").alias("units_sold"))
+    units = item_days.groupBy("site_id", "item_name").agg(F.sum("qty").alias("units_sold"))
     waste = costed_waste.groupBy("site_id", "item_name").agg(
         F.sum("waste_qty").alias("waste_qty"), F.sum("waste_cost").alias("waste_cost"))
     perf = (menu.join(units, ["site_id", "item_name"], "left").join(waste, ["site_id", "item_name"], "left")
@@ -137,14 +137,14 @@ def consultant_tags(tagged: DataFrame) -> DataFrame:
     return tagged.select("site_id", "item_id", "tags", "consultant_tags")
 
 
-def topline_metrics(perf: DataFrame, valid_lines: DataFrame) -> DataFrame:
+def topline_metrics(perf: DataFrame, item_days: DataFrame) -> DataFrame:
     """Headline totals per site, with the distinct trading dates of all its
     clean lines, matched or not."""
     totals = perf.groupBy("site_id").agg(
         F.sum("revenue").alias("total_revenue"), F.sum("gross_profit").alias("total_gp"),
         F.sum("gp_after_waste").alias("total_gp_after_waste"), F.sum("waste_cost").alias("total_waste_cost"),
         F.sum("units_sold").alias("total_units_sold"))
-    days = valid_lines.groupBy("site_id").agg(F.countDistinct(F.to_date("order_ts")).alias("days_of_data"))
+    days = item_days.groupBy("site_id").agg(F.countDistinct("sale_date").alias("days_of_data"))
     df = totals.join(days, "site_id", "left").fillna(0, ["days_of_data"])
     return df.select(
         "site_id", "total_revenue", "total_gp", F.col("total_gp").alias("total_gp_before_waste"),
@@ -283,7 +283,7 @@ FROM classified"""
 CONSULTANT_TAGS_SQL = ITEM_TABLES_SQL + "SELECT site_id, item_id, tags, array_to_string(tags, ', ') AS consultant_tags FROM tagged"
 TOPLINE_METRICS_SQL = ITEM_TABLES_SQL + "SELECT * FROM topline"
 CATEGORY_SUMMARY_SQL = ITEM_TABLES_SQL + "SELECT * FROM category_summary"
-CATEGORY_BENCHMARKS_SQL = ITEM_TABLES_SQL + "SELECT * FROM benchmarks"
+CATEGORY_BENCHMARKS_SQL = ITEM_TABLES_SQL + "SELECT * EXCLUDE (item_name) FROM benchmarks"
 CONTRIBUTION_SHARES_SQL = ITEM_TABLES_SQL + """
 SELECT site_id, item_id,
        CASE WHEN sum(gross_profit) OVER w > 0 THEN gross_profit / sum(gross_profit) OVER w ELSE 0.0 END

@@ -52,11 +52,11 @@ def validate_menu(lines_sites: DataFrame, menu: DataFrame) -> DataFrame:
     ])
 
 
-def _lines_profile(lines_sites: DataFrame, clean_lines: DataFrame, costed_waste: DataFrame) -> DataFrame:
-    prof = clean_lines.groupBy("site_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("matched")).alias("unmatched"),
-        F.min("order_ts").alias("first_order"), F.max("order_ts").alias("last_order"),
-        F.countDistinct(F.to_date("order_ts")).alias("days"),
+def _lines_profile(lines_sites: DataFrame, item_days: DataFrame, costed_waste: DataFrame) -> DataFrame:
+    prof = item_days.groupBy("site_id").agg(
+        F.sum("lines").alias("lines"), F.sum(F.when(F.col("matched"), 0).otherwise(F.col("lines"))).alias("unmatched"),
+        F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
+        F.countDistinct("sale_date").alias("days"),
         F.count_if(F.col("qty") <= 0).alias("qty_not_positive"))
     waste = costed_waste.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("waste_rows"), F.sum("waste_cost").alias("waste_total"))
@@ -65,9 +65,9 @@ def _lines_profile(lines_sites: DataFrame, clean_lines: DataFrame, costed_waste:
     return df.withColumn("days_span", F.timestamp_diff("DAY", F.col("first_order"), F.col("last_order")))
 
 
-def validate_orders(lines_sites: DataFrame, clean_lines: DataFrame, costed_waste: DataFrame) -> DataFrame:
-    """Errors, warnings and notes raised on each 'lines' site's clean lines."""
-    p = _lines_profile(lines_sites, clean_lines, costed_waste)
+def validate_orders(lines_sites: DataFrame, item_days: DataFrame, costed_waste: DataFrame) -> DataFrame:
+    """Errors, warnings and notes raised on each 'lines' site's clean sales, given as matched item days."""
+    p = _lines_profile(lines_sites, item_days, costed_waste)
     n, has = F.col("lines"), F.col("lines") > 0
     return _fired(p, [
         (~has, "orders_empty", "error", F.lit(0)),
@@ -79,12 +79,12 @@ def validate_orders(lines_sites: DataFrame, clean_lines: DataFrame, costed_waste
     ])
 
 
-def validation_summary(lines_sites: DataFrame, menu: DataFrame, clean_lines: DataFrame, costed_waste: DataFrame,
+def validation_summary(lines_sites: DataFrame, menu: DataFrame, item_days: DataFrame, costed_waste: DataFrame,
                        menu_findings: DataFrame, order_findings: DataFrame) -> DataFrame:
     """Per 'lines' site: whether the cleaned data may be analysed, with the
     menu, sales, waste and category facts validation reports."""
     m = _menu_profile(lines_sites, menu)
-    o = _lines_profile(lines_sites, clean_lines, costed_waste)
+    o = _lines_profile(lines_sites, item_days, costed_waste)
     errors = (menu_findings.unionByName(order_findings).where(F.col("severity") == "error")
               .groupBy("site_id").agg(F.count(F.lit(1)).alias("_errors")))
     df = m.join(o, "site_id").join(errors, "site_id", "left")
@@ -96,12 +96,12 @@ def validation_summary(lines_sites: DataFrame, menu: DataFrame, clean_lines: Dat
         F.col("waste_total").alias("total_waste"))
 
 
-def data_quality_report(lines_sites: DataFrame, menu: DataFrame, clean_lines: DataFrame, costed_waste: DataFrame,
+def data_quality_report(lines_sites: DataFrame, menu: DataFrame, item_days: DataFrame, costed_waste: DataFrame,
                         roster: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per 'lines' site: row counts of the five sources, date coverage and
     gaps, and counts of price and quantity problems."""
     m = _menu_profile(lines_sites, menu)
-    o = _lines_profile(lines_sites, clean_lines, costed_waste)
+    o = _lines_profile(lines_sites, item_days, costed_waste)
     staff = roster.groupBy("site_id").agg(F.count(F.lit(1)).alias("staff_row_count"))
     book = bookings.groupBy("site_id").agg(F.count(F.lit(1)).alias("bookings_row_count"))
     suspicious = menu.join(m.select("site_id", "_p99"), "site_id").groupBy("site_id").agg(

@@ -123,6 +123,15 @@ class ChainAnalysis:
     def clean_order_lines(self) -> DataFrame:
         return cleaning.match_order_lines(self.valid_lines, self.clean_menu)
 
+    @cached_property
+    def item_days(self) -> DataFrame:
+        """Valid lines summed per site, item name and date."""
+        return cleaning.item_days(self.valid_lines)
+
+    @cached_property
+    def clean_item_days(self) -> DataFrame:
+        return cleaning.match_item_days(self.item_days, self.clean_menu)
+
     # ------------------------------------------------------------ waste, bookings
     @cached_property
     def cost_waste(self) -> DataFrame:
@@ -135,7 +144,7 @@ class ChainAnalysis:
     # ------------------------------------------------------------ items
     @cached_property
     def _performance(self) -> DataFrame:
-        return performance.item_performance(self.clean_menu, self.valid_lines, self.cost_waste)
+        return performance.item_performance(self.clean_menu, self.item_days, self.cost_waste)
 
     @cached_property
     def tagged(self) -> DataFrame:
@@ -162,7 +171,7 @@ class ChainAnalysis:
 
     @cached_property
     def topline(self) -> DataFrame:
-        return self._staged("topline", performance.topline_metrics(self.item_performance, self.valid_lines))
+        return self._staged("topline", performance.topline_metrics(self.item_performance, self.item_days))
 
     @cached_property
     def category_summary(self) -> DataFrame:
@@ -213,11 +222,11 @@ class ChainAnalysis:
 
     @cached_property
     def validate_orders(self) -> DataFrame:
-        return quality.validate_orders(self.lines_sites, self.clean_order_lines, self.cost_waste)
+        return quality.validate_orders(self.lines_sites, self.clean_item_days, self.cost_waste)
 
     @cached_property
     def data_quality_report(self) -> DataFrame:
-        return quality.data_quality_report(self.lines_sites, self.clean_menu, self.clean_order_lines,
+        return quality.data_quality_report(self.lines_sites, self.clean_menu, self.clean_item_days,
                                            self.cost_waste, self.staff_roster, self.current_bookings)
 
     @cached_property
@@ -288,7 +297,7 @@ class ChainAnalysis:
         if name == "tagged":
             self.stage_items = True
 
-    def materialize(self, folder: str, names: tuple[str, ...] = ("clean_menu", "valid_lines", "cost_waste")) -> None:
+    def materialize(self, folder: str, names: tuple[str, ...] = ("clean_menu", "item_days", "cost_waste")) -> None:
         """Write the named shared tables under ``folder`` and read them back,
         so later results start from the written files."""
         for name in names:
@@ -298,16 +307,17 @@ class ChainAnalysis:
 
 
 # Cached tables built from each materialisable table, dropped when it is replaced.
-_DOWNSTREAM = ("clean_order_lines", "_performance", "item_performance", "menu_thresholds", "classified", "tagged", "topline",
+_DOWNSTREAM = ("clean_order_lines", "clean_item_days", "_performance", "item_performance", "menu_thresholds", "classified", "tagged", "topline",
                "category_summary", "scenario_suite", "priced_lines", "staff_performance", "time_granularity",
                "line_gp_after_waste", "weekday_performance", "daypart_performance", "validate_menu",
                "validate_orders", "data_quality_report", "reliability", "issues", "opportunity_range",
                "item_insights", "insight_summary", "opportunity_list", "risk_list")
 _DEPENDENTS = {
     "clean_menu": ("cost_waste",) + _DOWNSTREAM,
-    "valid_lines": _DOWNSTREAM,
+    "valid_lines": ("item_days",) + _DOWNSTREAM,
+    "item_days": tuple(n for n in _DOWNSTREAM if n != "clean_order_lines"),
     "cost_waste": _DOWNSTREAM,
-    "tagged": tuple(n for n in _DOWNSTREAM if n not in ("clean_order_lines", "_performance", "priced_lines",
+    "tagged": tuple(n for n in _DOWNSTREAM if n not in ("clean_order_lines", "clean_item_days", "_performance", "priced_lines",
                                                          "staff_performance", "time_granularity", "validate_menu",
                                                          "validate_orders", "data_quality_report", "reliability")),
     "topline": ("opportunity_range", "item_insights", "insight_summary", "opportunity_list", "risk_list", "issues"),

@@ -19,8 +19,8 @@ def export_results(spark: SparkSession, source_dir: str, output_dir: str | None
     and the number of records written."""
     out = output_folder(spark, "export_results", output_dir, source_dir)
     a = ChainAnalysis(spark, source_dir, cfg, stage_items=True)
-    a.materialize(f"{a.stage_folder}/clean")
-    summary = quality.validation_summary(a.lines_sites, a.clean_menu, a.clean_order_lines, a.cost_waste,
+    a.materialize(f"{a.stage_folder}/clean", ("clean_menu", "valid_lines", "item_days", "cost_waste"))
+    summary = quality.validation_summary(a.lines_sites, a.clean_menu, a.clean_item_days, a.cost_waste,
                                          a.validate_menu, a.validate_orders)
     notes = quality.data_quality_notes(a.data_quality_report)
     written = []

@@ -68,7 +68,7 @@ def analyze_sites(a: ChainAnalysis, out: str, resume: bool = False) -> DataFrame
 
     # Clean tables next; everything after starts from the written files.
     write("clean_order_lines", analysed(a.clean_order_lines))
-    for name in ("clean_menu", "valid_lines", "cost_waste"):
+    for name in ("clean_menu", "valid_lines", "item_days", "cost_waste"):
         a.use(name, write(name, analysed(getattr(a, name))))
 
     items = write("item_performance", analysed(a.tagged))

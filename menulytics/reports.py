@@ -26,9 +26,10 @@ def _a(spark: SparkSession, source_dir: str) -> ChainAnalysis:
 
 
 def _deep(spark: SparkSession, source_dir: str) -> ChainAnalysis:
-    """An analysis for reports that combine many results: the clean tables
-    and the item-grain hub are written once to the shared folder and every
-    branch reads them back, instead of re-cleaning the exports per branch."""
+    """An analysis for reports that combine many results: the clean menu, the
+    costed waste, the daily sales per item and the item-grain hub are written
+    once to the shared folder and every branch reads them back, instead of
+    re-cleaning the exports per branch.  The till lines are never copied."""
     analysis = ChainAnalysis(spark, source_dir, stage_items=True)
     analysis.materialize(f"{analysis.stage_folder}/clean")
     return analysis
@@ -349,7 +350,7 @@ def validate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each site's cleaned data may be analysed, with its facts."""
     a = _a(spark, source_dir)
-    return quality.validation_summary(a.lines_sites, a.clean_menu, a.clean_order_lines, a.cost_waste,
+    return quality.validation_summary(a.lines_sites, a.clean_menu, a.clean_item_days, a.cost_waste,
                                       a.validate_menu, a.validate_orders)
 
 

@@ -38,3 +38,14 @@ def test_no_window_without_partition_over_lines(spark, sample):
     plan = _plan(reports.clean_order_lines(spark, sample))
     windows = [line for line in plan.splitlines() if " Window " in f" {line.strip()} "]
     assert all("windowspecdefinition(site_id" in line or "windowspecdefinition(order_id" in line for line in windows)
+
+
+def test_item_reports_never_copy_the_till_lines(spark, sample):
+    folder = spark.sparkContext.getCheckpointDir()
+    files = spark.sparkContext._jvm.java.io.File(folder.removeprefix("file:"))
+    before = set(files.list())
+    for report in ("opportunity_list", "item_insights"):
+        getattr(reports, report)(spark, sample).collect()
+    new = [name for name in files.list() if name not in before and name.startswith("menulytics-")]
+    written = [sorted(spark._jvm.java.io.File(f"{files.getPath()}/{name}/clean").list()) for name in new]
+    assert written == [["clean_menu", "cost_waste", "item_days"]] * 2
