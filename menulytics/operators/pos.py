@@ -14,7 +14,7 @@ from menulytics.functions.dates import POS_LAYOUTS, parse_timestamp
 from menulytics.functions.numbers import plain_decimal, round_half_even
 from menulytics.functions.text import is_missing_text, strip
 from menulytics.operators.cleaning import sql_plain_decimal, sql_strip
-from menulytics.operators.headers import MissingColumnsError, guess_roles
+from menulytics.operators.headers import guess_roles, rename_to_roles
 from menulytics.operators.stats import with_group_stats
 
 # Cost share ranges by category keyword (first substring match wins), and
@@ -88,9 +88,7 @@ def line_total_to_unit_price(df: DataFrame, price: str = "price", qty: str = "qt
 
 def _standardize_strict_all(pos: DataFrame) -> DataFrame:
     roles = guess_roles([c for c in pos.columns if c != "site_id"], strict=True)
-    missing = [role for role in ("order_date", "item", "price") if not roles[role]]
-    if missing:
-        raise MissingColumnsError("point-of-sale", missing, pos.columns)
+    rename_to_roles(pos, roles)  # refuses exports without a date, item or price
     qty = F.coalesce(plain_decimal(_role(pos, roles, "quantity")), F.lit(1.0))
     df = pos.select("site_id", parse_timestamp(_role(pos, roles, "order_date"), POS_LAYOUTS).alias("order_datetime"),
                     _role(pos, roles, "item").alias("item_name"), _role(pos, roles, "category").alias("category"),

@@ -506,31 +506,28 @@ HEADER_KINDS = (("menu_items", "menu"), ("order_lines", "sales"), ("waste_logs",
 
 
 def map_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How each export's headers map to the standard names (by alias for
-    menus, sales and waste, by role keywords for POS exports), whether the
-    required columns are present, and how many rows fill each column."""
+    """Every export renamed to the standard columns (by alias for menus, sales
+    and waste, by role keywords for POS exports): where each column came from and
+    how many rows fill it.  An export that lacks a required column is refused."""
     a = _a(spark, source_dir)
     parts = []
     for table, kind in HEADER_KINDS:
         df = a.table(table)
-        mapping = headers.alias_mapping(df.columns, kind)
-        missing = [c for c in headers.REQUIRED[kind] if c not in mapping.values()]
-        parts.append(_header_rows(df, table, mapping, "alias", missing))
-    raw = a.pos_exports
+        parts.append(_header_rows(headers.map_columns(df, kind), table, headers.alias_mapping(df.columns, kind), "alias"))
+    raw = a.pos_exports.drop("site_id")
     for strict, method in ((True, "role_strict"), (False, "role_lenient")):
-        roles = headers.guess_roles([c for c in raw.columns if c != "site_id"], strict=strict)
-        mapping = {col: role for role, col in roles.items() if col}
-        missing = [role for role, col in roles.items() if col is None and role in ("order_date", "item", "price")]
-        parts.append(_header_rows(raw.select(*mapping), "pos_exports", mapping, method, missing))
+        roles = headers.guess_roles(raw.columns, strict=strict)
+        mapped = headers.rename_to_roles(raw, roles)
+        parts.append(_header_rows(mapped, "pos_exports", {col: role for role, col in roles.items() if col}, method))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _header_rows(df: DataFrame, table: str, mapping: dict, method: str, missing: list) -> DataFrame:
-    filled = df.agg(*[F.count(F.col(c)).alias(c) for c in mapping])
-    entries = ", ".join(f"'{src}', '{dst}', `{src}`" for src, dst in mapping.items())
+def _header_rows(mapped: DataFrame, table: str, mapping: dict, method: str) -> DataFrame:
+    filled = mapped.agg(*[F.count(F.col(name)).alias(name) for name in mapping.values()])
+    entries = ", ".join(f"'{src}', '{dst}', `{dst}`" for src, dst in mapping.items())
     rows = filled.selectExpr(f"stack({len(mapping)}, {entries}) as (source_column, standard_name, filled_rows)")
     return rows.select(F.lit(table).alias("table"), F.lit(method).alias("method"), "source_column", "standard_name",
-                       "filled_rows", F.array(*[F.lit(m) for m in missing]).cast("array<string>").alias("missing_required"))
+                       "filled_rows", F.array().cast("array<string>").alias("missing_required"))
 
 
 # ---------------------------------------------------------------- writing jobs and streams
