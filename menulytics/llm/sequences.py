@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,10 @@ from menulytics.llm.wordscan import chunks, text_bytes
 
 #: Distinct words a Python worker remembers with their tokens (about 150 MB), and bytes read at a time.
 REMEMBERED, READ_BYTES = 500_000, 4 << 20
+#: Words encoded as the lines of one text, and what they look like.
+LINES, PLAIN = 2000, re.compile(r" ?[^\s\u180e]+")
+LETTER = np.zeros(256, bool)
+LETTER[0x41:0x5B] = LETTER[0x61:0x7B] = True
 HEAD = np.dtype([("width", "<u4"), ("doc_id", "<i8")])
 NO_ID = np.iinfo(np.int64).min
 INDEX = "part int, file string, at long, size long, doc_id long, n_tokens long, before long"
@@ -78,8 +83,9 @@ class Encoder:
     """Encodes texts with a model of the tokenizers library, each distinct word once.
 
     Models that split texts by byte-level rules never let a token run from a
-    visible character into white space, nor across the last space before a
-    visible character, so the texts between such places encode on their own.
+    visible character into white space, from a letter into punctuation, nor across
+    the last space before a visible character, so the texts between such places
+    encode on their own.
     Texts of other models are encoded whole."""
 
     def __init__(self, model: str):
@@ -93,8 +99,14 @@ class Encoder:
         self.visible, self.follows = np.zeros(256, bool), np.zeros(256, bool)
         self.visible[0x21:0x7F] = True
         self.follows[0x21:0x7F] = self.follows[0xC3:0xE0] = self.follows[0xE4:0xF5] = True  # lead bytes of no white space
+        self.closes = self.visible & ~LETTER
+        self.closes[0x30:0x3A] = False
         for token in self.model.get_added_tokens_decoder().values():
             self.follows[token.content.encode()[0]] = False
+            self.closes[list(token.content.encode())] = False
+        breaks = self.model.encode("\n", add_special_tokens=False).ids
+        self.by_word &= len(breaks) == 1
+        self.line_break = breaks[0] if breaks else -1
         self.width = 2 if self.model.get_vocab_size() <= 1 << 16 else 4
         self.forget()
 
@@ -108,26 +120,43 @@ class Encoder:
         begins = np.zeros(len(data) + 1, bool)
         if self.by_word and len(data):
             begins[:-2] = (data[:-1] == 0x20) & self.follows[data[1:]]
-            begins[1:-1] |= (data[1:] == 0x0A) & self.visible[data[:-1]]
+            begins[1:-1] |= (data[1:] == 0x0A) & self.visible[data[:-1]] | self.closes[data[1:]] & LETTER[data[:-1]]
         begins[offsets[:-1]] = True
         begins[-1] = False
         starts = np.flatnonzero(begins)
         return (pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)),
                 np.searchsorted(starts, offsets))
 
+    def _encode_lines(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of words without inner or trailing white space, in a row,
+        and how many each has.  As lines of a text they encode faster than one by
+        one, and no token crosses a line break that has visible text before it."""
+        texts = ["\n".join((*words[low : low + LINES], "")) for low in range(0, len(words), LINES)]
+        found = [np.array(e.ids, np.uint32) for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        tokens = np.concatenate([np.zeros(0, np.uint32), *found])
+        ends = np.flatnonzero(tokens == self.line_break)
+        return np.delete(tokens, ends), np.diff(ends, prepend=-1) - 1
+
+    def _encode_each(self, words: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The words in some order, their tokens in a row, and how many each has."""
+        words = list(words)
+        found = [e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return words, np.fromiter((t for ids in found for t in ids), np.uint32, int(sizes.sum())), sizes
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in a row, and where each text's tokens start (one more entry than texts)."""
         words, first = self._words(texts)
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.number) > REMEMBERED:
             self.forget()
         fresh = [w for w in distinct if w not in self.number]
-        found = [e.ids for e in self.model.encode_batch_fast(fresh, add_special_tokens=False)]
-        self.number.update(zip(fresh, range(len(self.number), len(self.number) + len(fresh))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.tokens = np.concatenate([self.tokens, np.fromiter((t for ids in found for t in ids), np.uint32, int(sizes.sum()))])
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+        plain = [w for w in fresh if self.by_word and PLAIN.fullmatch(w)]
+        for known, tokens, sizes in (plain, *self._encode_lines(plain)), self._encode_each(set(fresh).difference(plain)):
+            self.number.update(zip(known, range(len(self.number), len(self.number) + len(known))))
+            self.tokens = np.concatenate([self.tokens, tokens])
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
         number = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         sizes = self.starts[number + 1] - self.starts[number]
         ends = np.cumsum(sizes)
