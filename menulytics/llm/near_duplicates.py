@@ -10,7 +10,8 @@ still share the points of the weight they have in common.  Texts that share a
 band of the signature are candidates and their multiset overlap decides.
 
 Candidates first meet one text of each band bucket, which joins large groups at
-little cost; then every two that are still in different groups are compared."""
+little cost.  Texts whose buckets still hold several groups then meet over their
+rarest sequences, which finds every similar pair among them."""
 
 from __future__ import annotations
 
@@ -29,8 +30,10 @@ SHINGLE, SIMILARITY, COMPONENTS = 5, 0.8, 128
 BANDS = (4, 8)
 #: Fixed-point scale of process times: sums are then exact and do not depend on how points are batched.
 TICKS = float(1 << 36)
-#: 64-bit words of a text's parities, and members of a bucket that one task compares with as many others.
-PARITY_WORDS, BLOCK = 8, 500
+#: 64-bit words of a text's parities, and texts of a common item that one task compares with others.
+PARITY_WORDS, BLOCK = 8, 1000
+#: Slack of comparisons with a share of a size.
+ROUNDING = 1e-6
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,13 +145,17 @@ def sketch(documents: DataFrame) -> DataFrame:
 
 
 def bags(documents: DataFrame) -> DataFrame:
-    """Per document: its multiset as a set, each repeat of a sequence with its own hash."""
+    """The documents, one row per doc_id, with ``bag`` in place of their text:
+    the multiset as a set, each repeat of a sequence with its own hash."""
+    others = [c for c in documents.columns if c != "text"]
+
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, hashes, count = shingles(*text_bytes(batch.column("text")))
         at, items = single_items(hashes, count)
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists(owner[at], items.view(np.int64), len(batch), pa.int64())], ["doc_id", "bag"])
+        return pa.RecordBatch.from_arrays([*map(batch.column, others), lists(owner[at], items.view(np.int64), len(batch), pa.int64())], [*others, "bag"])
 
-    return map_texts(documents, kernel, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, bag array<long>")
+    kinds = ", ".join(f"{c} {documents.schema[c].dataType.simpleString()}" for c in others)
+    return map_texts(documents, kernel, f"{kinds}, bag array<long>").dropDuplicates(["doc_id"])
 
 
 def bucket_members(texts: DataFrame) -> DataFrame:
@@ -179,30 +186,58 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     )
 
 
-def open_pairs(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs (a, b) that share a bucket but no component of ``found``.
-
-    Large buckets are cut into blocks, and each two blocks meet in a task of their own."""
-    texts = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def open_texts(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts (doc_id, component) that share a bucket with a text of another component of ``found``."""
+    texts = shared.select("bucket", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     several = texts.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    texts = staged(texts.join(several, "bucket").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = texts.withColumn("other", others)
-    right = texts.withColumnRenamed("block", "other").withColumn("block", others)
-    x, y = left.alias("x"), right.alias("y")
-    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("bucket", "block", "other")]
-    apart = (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-    return x.join(y, [*same, apart, can_be_similar("x", "y")]).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-
-
-def verified(pairs: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs whose multisets overlap enough."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bag = staged_for_some(documents, named, lambda texts: bags(texts).dropDuplicates(["doc_id"]))
+    return texts.join(several, "bucket", "left_semi").select("doc_id", "component").distinct()
+
+
+def rare_items(bag: DataFrame) -> DataFrame:
+    """The items by which each text (doc_id, component, bag) can be found: item,
+    and how many rarer items the text has ``before`` it.
+
+    Two texts of the least similarity share one of the rarest fifth of their
+    items.  Items that no other text has come first in this order and lead to
+    no one, so a text with many of them is left out."""
+    items = bag.select("doc_id", F.explode("bag").alias("item"))
+    usual = items.groupBy("item").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = items.join(usual, "item").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("texts", "item"))).alias("usual"))
+    own = F.col("size") - F.size("usual")
+    reach = F.size("usual") - F.ceil(SIMILARITY * F.col("size") - ROUNDING) + 1
+    return (
+        ordered.join(bag.select("doc_id", "component", F.size("bag").alias("size")), "doc_id").where(reach > 0)
+        .select("doc_id", "component", "size", own.alias("own"), F.posexplode(F.slice("usual", F.lit(1), reach.cast("int"))).alias("at", "found"))
+        .select("doc_id", "component", "size", (F.col("own") + F.col("at")).alias("before"), "found.item")
+    )
+
+
+def open_pairs(bag: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts (doc_id, component, bag) of different components that can be similar.
+
+    Texts meet over their rare items.  Of two texts one is outside the item's
+    largest component, so members of a large group are not compared with one
+    another.  Texts of a very common item are dealt over several blocks."""
+    rare = staged(rare_items(bag))
+    largest = (rare.groupBy("item", "component").agg(F.count("*").alias("texts"))
+               .groupBy("item").agg(F.max(F.struct("texts", "component")).alias("most"), F.sum("texts").alias("all")).where("most.texts < all")
+               .select("item", F.col("most.component").alias("largest"), F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks")))
+    texts = staged(rare.join(largest, "item"))
+    x = texts.where("component != largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("x")
+    y = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).alias("y")
+    apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id")))
+    left = F.least(F.col("x.size") - F.col("x.before"), F.col("y.size") - F.col("y.before"))  # items the two can still share
+    enough = left >= SIMILARITY / (1 + SIMILARITY) * (F.col("x.size") + F.col("y.size")) - ROUNDING
+    pairs = x.join(y, [F.col("x.item") == F.col("y.item"), F.col("x.block") == F.col("y.block"), apart, enough])
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
+def similar(pairs: DataFrame, bag: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose multisets (doc_id, bag) overlap enough."""
+    bag = bag.select("doc_id", "bag")
     both = pairs.join(bag.toDF("a", "bag_a"), "a").join(bag.toDF("b", "bag_b"), "b")
     common = F.size(F.array_intersect("bag_a", "bag_b"))
-    return both.where(common >= similarity * (F.size("bag_a") + F.size("bag_b") - common)).select("a", "b")
+    return both.where(common >= SIMILARITY * (F.size("bag_a") + F.size("bag_b") - common)).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -219,7 +254,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = staged(groups)
     firsts = groups.where("doc_id = first").select("doc_id")
     shared = bucket_members(sketches.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    links = staged(verified(staged(hub_pairs(shared)), texts))
-    more = verified(staged(open_pairs(shared, components(links))), texts)
+    pairs = staged(hub_pairs(shared))
+    links = staged(similar(pairs, staged_for_some(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), bags)))
+    bag = staged_for_some(texts, open_texts(shared, components(links)), bags)
+    more = similar(staged(open_pairs(bag)), bag)
     found = components(links.union(more))
     return groups.join(found.withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("group_id"))

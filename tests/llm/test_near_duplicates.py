@@ -76,13 +76,28 @@ def test_near_copies_among_many_texts_with_one_long_passage(spark):
     assert {r.doc_id: r.group_id for r in found} == {i: i // 2 * 2 for i in range(300)}
 
 
-def test_large_buckets_are_compared_whole(spark, monkeypatch):
+def test_rare_items_find_every_similar_pair(spark, monkeypatch):
     monkeypatch.setattr(nd, "BLOCK", 3)
-    rows = [(i, 50, [0] * nd.PARITY_WORDS, 1, 20) for i in range(20)]
-    shared = spark.createDataFrame(rows, "doc_id long, size long, odd array<long>, bucket long, members long")
-    found = spark.createDataFrame([(0, 0), (1, 0)], "node long, component long")
-    pairs = {(r.a, r.b) for r in nd.open_pairs(shared, found).collect()}
-    assert pairs == {(a, b) for a in range(20) for b in range(a + 1, 20)} - {(0, 1)}
+    draw = random.Random(5)
+    rows = []
+    for family in range(6):
+        base = list(range(family * 1000, family * 1000 + draw.randrange(5, 60))) + list(range(-40, 0)) * (family % 2)
+        for _ in range(8):
+            kept = [x for x in base if draw.random() > 0.07]
+            rows.append((len(rows), draw.choice([family * 8, len(rows)]), kept + [10**6 + len(rows) * 100 + i for i in range(draw.randrange(6))]))
+    bag = spark.createDataFrame(rows, "doc_id long, component long, bag array<long>")
+    share = lambda x, y: len(set(x) & set(y)) / len(set(x) | set(y))
+    expected = {(a, b) for a, c, x in rows for b, d, y in rows if a < b and c != d and share(x, y) >= 0.8}
+    pairs = nd.open_pairs(bag)
+    assert len(expected) > 20 and {(r.a, r.b) for r in nd.similar(pairs, bag).collect()} == expected
+    found = {(r.a, r.b) for r in pairs.collect()}
+    assert len(found) < len(rows) ** 2 / 8
+
+
+def test_members_of_one_group_do_not_meet(spark):
+    rows = [(i, 0, [*range(50), 100 + i]) for i in range(40)] + [(40, 40, [*range(48), 200])]
+    pairs = nd.open_pairs(spark.createDataFrame(rows, "doc_id long, component long, bag array<long>")).collect()
+    assert {(r.a, r.b) for r in pairs} == {(i, 40) for i in range(40)}
 
 
 def test_empty_table(spark):
