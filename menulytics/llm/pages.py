@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,21 +28,45 @@ WITHIN = OUTSIDE - set("aside dialog footer form head menu nav title".split())
 #: Elements inside a line of text; all others start a block of their own.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output q "
              "ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
-#: Words in the class, id or role of an element that mark parts around an article, unless the element holds the article itself.
-AROUND = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|gdpr|masthead|menu|nav\w*|"
-                    r"newsletter|notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|site-?header|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+#: Words in the class, id or role of an element that mark parts around an article, and words that leave their meaning as it is.
+#: With others, as in related-work, the name is in doubt.
+AROUND = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|masthead|menu|nav\w*|"
+                    r"newsletter|notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|siteheader|social|sponsor\w*|subscribe|toolbar|widget", re.I)
+NEUTRAL = set("area articles bar block bottom box button buttons container form group header icons inner item items left links list main page panel "
+              "post posts reader right section site slot stories top unit user wrap wrapper".split())
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CLOSED_BY = {"p": set(), "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 SPACE = re.compile(r"\s+")
 
 
+#: Elements that mark an article, the surest highest.
+MARKS = {"article": 3, "main": 2, "h1": 1}
+
+
+def surrounding(names: str) -> int:
+    """Whether a class, id or role names a part around an article: 2 surely, 1 in doubt, 0 not."""
+    found = 0
+    for name in names.split():
+        parts = PART.findall(name)
+        if AROUND.fullmatch("".join(parts)):
+            return 2
+        others = [p for p in parts if not AROUND.fullmatch(p)]
+        if len(others) < len(parts):
+            found = max(found, 1 if any(p.lower() not in NEUTRAL for p in others) else 2)
+    return found
+
+
 class Block:
     """A block element: its parts in page order (texts and blocks), and counts of what it holds."""
 
-    __slots__ = ("tag", "parent", "parts", "characters", "tags", "linked", "links", "density", "outside", "around", "holds", "plain")
+    __slots__ = ("tag", "parent", "parts", "characters", "tags", "linked", "links", "density", "outside", "around", "beside", "within", "before", "holds", "plain")
 
-    def __init__(self, tag: str, parent: Block | None, outside: bool, around: bool = False):
-        self.tag, self.parent, self.outside, self.around = tag, parent, outside, around
-        self.holds, self.plain = 0 if around else {"article": 2, "main": 2, "h1": 1}.get(tag, 0), 0
+    def __init__(self, tag: str, parent: Block | None, outside: bool, around: int = 0, before: int = 0):
+        self.tag, self.parent, self.outside, self.around, self.before = tag, parent, outside, around, before
+        own = MARKS.get(tag, 0)
+        self.holds, self.plain = 0 if around else own, 0
+        self.beside = outside or around == 2 or parent is not None and parent.beside
+        self.within = max(own if own > 1 else 0, parent.within if parent else 0)
         self.parts: list[str | Block] = []
         self.characters = self.linked = self.links = 0
         self.tags, self.density = 1, 0.0
@@ -53,7 +78,8 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.block = Block("", None, False)
-        self.link = 0
+        self.link = self.marked = 0
+        self.open: Counter[str] = Counter()
         self.feed(html)
         self.close()
         self._leave_out_surroundings()
@@ -70,27 +96,36 @@ class Page(HTMLParser):
         if tag not in WITHIN:
             self.link = 0
         if tag not in WITHIN and self.block.tag in CLOSED_BY.get(tag, set()) | {"p"}:
-            self.block = self.block.parent
+            self._leave()
         named = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
-        outside = self.block.outside or tag in OUTSIDE - {"form"} or tag == "header" and not self._within("article")
-        block = Block(tag, self.block, outside, tag == "form" or bool(AROUND.search(named)))
+        outside = self.block.outside or tag in OUTSIDE - {"form"} or tag == "header" and not self.block.within
+        block = Block(tag, self.block, outside, 2 if tag == "form" else surrounding(named), self.marked)
+        if not block.beside:
+            self.marked = max(self.marked, block.holds)
         self.block.parts.append(block)
         self.block = block
+        self.open[tag] += 1
+
+    def _leave(self) -> None:
+        self.open[self.block.tag] -= 1
+        self.block = self.block.parent
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.link = 0
-        if tag in INLINE or not self._within(tag):
+        if tag in INLINE or not self.open[tag]:
             return
         self.link = 0
         while self.block.tag != tag:
-            self.block = self.block.parent
-        self.block = self.block.parent
+            self._leave()
+        self._leave()
 
     def _leave_out_surroundings(self) -> None:
         """Mark forms and blocks named as surroundings as outside, except those
-        that hold an article, main or h1 element or, on a page without article
-        and main elements, most of the unlinked text."""
+        that hold the first article, main or h1 element or, on a page without
+        article and main elements, most of the unlinked text.  Within an
+        article, a name in doubt counts only if all text is in links.  Lists
+        of nothing but links go too, unless an article element holds them."""
         inside = blocks(self.root)
         for block in reversed(inside):
             block.plain += sum(len(p.strip()) for p in block.parts if isinstance(p, str)) - block.linked
@@ -98,14 +133,13 @@ class Page(HTMLParser):
                 block.parent.plain += block.plain
                 block.parent.holds = max(block.parent.holds, block.holds)
         for block in inside:
-            if block.around and block.tag not in ("html", "body", "article", "main"):
-                block.outside = not block.holds and (self.root.holds == 2 or 2 * block.plain <= self.root.plain)
-
-    def _within(self, tag: str) -> bool:
-        block = self.block
-        while block and block.tag != tag:
-            block = block.parent
-        return block is not None and block.parent is not None
+            most = 2 * block.plain > self.root.plain
+            if block.tag in ("ul", "ol") and self.root.holds > 1 and block.within < 3 and not block.plain:
+                block.outside = True
+            elif block.around == 1 and block.within and block.plain:
+                continue
+            elif block.around and (block.tag not in ("html", "body", "article", "main") or block.tag == "article" and block.parent.within == 3):
+                block.outside = block.holds <= block.before and not (most and (block.holds or self.root.holds < 2))
 
     def handle_data(self, data: str) -> None:
         if not self.block.outside:

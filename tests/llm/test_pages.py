@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from menulytics.llm.pages import article, with_article
 
@@ -43,6 +44,26 @@ def test_wrappers_named_like_surroundings_keep_their_article():
     assert article(f'<body><div class="with-sidebar"><h1>Title</h1>{inner}</div>{comments}</body>') == f"Title\n{text}\n{text}"
 
 
+def test_names_inside_an_article_and_parts_after_it():
+    text = PARAGRAPH.strip()
+    p = f"<p>{text}</p>"
+    kept = f'<section class="related-work">{p}</section><p class="share-price">{text}</p><div id="notice-period">{p}</div>'
+    assert article(f"<article><h1>Title</h1>{p}{kept}</article>") == "\n".join(["Title"] + [text] * 4)
+    assert article(f"<main><header><h1>Title</h1></header>{p}{p}</main>") == f"Title\n{text}\n{text}"
+    for name in ("commentSection", "relatedPosts", "siteFooter", "comments", "reader-comments"):
+        for inner in (p, f"<h1>Comments</h1>{p}", f"<article>{p}</article>"):
+            assert article(f'<body><article><h1>Title</h1>{p}{p}<div class="{name}">{inner}</div></article></body>') == f"Title\n{text}\n{text}"
+            assert article(f'<body><main><article><h1>Title</h1>{p}{p}</article><div class="{name}">{inner}</div></main></body>') == f"Title\n{text}\n{text}"
+    stories = '<ul><li><a href="/a">Another story</a></li><li><a href="/b">One more story</a></li></ul>'
+    assert article(f"<main><h1>Title</h1>{p}{p}{stories}</main>") == f"Title\n{text}\n{text}"
+
+
+def test_many_stray_end_tags_take_little_time():
+    start = time.process_time()
+    assert article("<div>" * 20_000 + "</p>" * 20_000 + "deep") == "deep"
+    assert time.process_time() - start < 5
+
+
 def test_sample_pages_keep_exactly_their_article(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
     import html as decoder
