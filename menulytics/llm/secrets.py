@@ -78,9 +78,12 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 def tested_strings(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
     """Other strings with an encoding: start, end, length band, and p-value as steps below 1."""
-    out = []
+    out, at, reach = [], 0, 0  # reach: the last end among known spans that start before the string ends
     for m in TOKEN.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in known):
+        while at < len(known) and known[at][0] < m.end():
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach > m.start():
             continue
         if (p := randomness(m[0])) is not None:
             out.append((m.start(), m.end(), len(m[0]).bit_length(), min(300, int(-math.log10(max(p, 1e-30)) * STEPS))))

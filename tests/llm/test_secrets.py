@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
+from menulytics.llm import secrets
 from menulytics.llm.queries import secrets_in_documents
-from menulytics.llm.secrets import KINDS, randomness, secret_spans
+from menulytics.llm.secrets import KINDS, known_spans, randomness, secret_spans
 
 NAMES = "|".join("".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in name) for name in ("password", "passwd", "secret", "token")) + "|[Aa][Pp][Ii]_?[Kk][Ee][Yy]"
 
@@ -40,6 +42,14 @@ def test_keys_of_letters_and_of_capitals_with_digits_look_random():
         assert sum(p is not None and p > 0.01 for p in values) >= 190
 
 
+def test_texts_of_many_hashes_take_time_in_proportion():
+    hashes = " ".join(hashlib.sha256(b"%d" % i).hexdigest() for i in range(16_000)) + " ABCDEFGHIJ-KLMNOPQRSTUV"
+    start = time.process_time()
+    known = known_spans(hashes)
+    assert len(known) == 16_000 and [x[:2] for x in secrets.tested_strings(hashes, known)] == [(len(hashes) - 23, len(hashes))]
+    assert time.process_time() - start < 5
+
+
 def test_query_on_sample_tables(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     for r in secrets_in_documents(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id").collect():
