@@ -90,18 +90,22 @@ def whole_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | No
 
 
 def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
-    """Start, end, header and block of each record of an archive, plain or with
-    one compressed member per record; header None for bytes left out."""
+    """Start, end, header and block of each record of an archive, plain or of
+    compressed members; header None for bytes left out.  Records and gaps
+    within a member have the member's start and end."""
     at = bad = 0
     while at < len(data):
         found = None
         if data.startswith(MEMBER, at):
-            member = member_at(data, at)
-            if member and not member[0] and bad == at:
-                at = bad = member[1]
+            if member := member_at(data, at):
+                inner = [x[2:] for x in read_records(member[0])]
+                if any(head for head, _ in inner) or not inner and bad == at:
+                    if bad < at:
+                        yield bad, at, None, b""
+                    yield from ((at, member[1], *x) for x in inner)
+                    bad = member[1]
+                at = member[1]
                 continue
-            inner = member and whole_record(member[0], 0)
-            found = inner and (*inner[:2], member[1])
         else:
             found = whole_record(data, at)
         if found:

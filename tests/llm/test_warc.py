@@ -49,3 +49,13 @@ def test_members_end_in_a_zero_byte():
         member = warc.compressed(record)
         assert member[-1] == 0 and gzip.decompress(member) == record
         assert [(h and h["warc-record-id"]) for *_, h, _ in warc.read_records(member * 2)] == ["<urn:page:1>"] * 2
+
+
+def test_members_of_several_records():
+    records = [warc.record(i, "u", b"payload %d" % i * 20, None, "2024-01-01T00:00:00Z") for i in range(4)]
+    names = lambda data: [h and h["warc-record-id"] for *_, h, _ in warc.read_records(data)]
+    page = lambda i: f"<urn:page:{i}>"
+    assert names(gzip.compress(b"".join(records))) == [page(i) for i in range(4)]
+    assert names(gzip.compress(records[0] + records[1][:-30] + records[2]) + gzip.compress(records[3])) == [page(0), None, page(2), page(3)]
+    data = gzip.compress(b"no record") + gzip.compress(records[3])
+    assert names(data) == [None, page(3)]
