@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menulytics.llm.staging import staged
 from menulytics.llm.wordscan import Words, lists, map_texts, text_bytes
 
 #: Terms that are swapped for the next one of their line.
@@ -118,8 +119,10 @@ def fit(sample: pa.Table, totals: dict[int, int]) -> tuple[np.ndarray, float]:
 
 
 def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Fit the model on labelled documents; the sample is bounded by :data:`SAMPLE_PER_CLASS`."""
+    """Fit the model on labelled documents; the sample is bounded by :data:`SAMPLE_PER_CLASS`.
+    Labels of documents that are not there have no part in it."""
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    labels = staged(labels.join(documents.select("doc_id"), "doc_id", "left_semi"))
     totals = {0: 0, 1: 0} | {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     chosen = None
     for kind in (0, 1):

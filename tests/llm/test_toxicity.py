@@ -45,3 +45,13 @@ def test_without_labels_or_documents(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert all(r.score < 0.5 for r in toxicity.with_score(documents, labels).collect())
     assert toxicity.with_score(documents.limit(0), labels).count() == 0
+
+
+def test_labels_of_other_documents_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 300)
+    rows = corpus(count=600)
+    documents = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    others = spark.range(10_000, 200_000).selectExpr("id as doc_id", "int(id % 2) as toxic")
+    score = lambda known: {r.doc_id: round(r.score, 6) for r in toxicity.with_score(documents, known).collect()}
+    assert score(labels) == score(labels.union(others))
