@@ -8,7 +8,7 @@ from menulytics.operators import cleaning
 from menulytics.operators.cleaning import INGEST_BOOKINGS_SQL
 from menulytics.plans.outputs import output_folder
 from menulytics.sources.tables import SCHEMAS
-from menulytics.streaming.upserts import current_versions, file_stream, latest_by_key, run_change_log
+from menulytics.streaming.upserts import current_versions, file_stream, run_change_log
 
 BOOKING_COLUMNS = ("site_id", "booking_datetime", "covers", "source", "status", "updated_at")
 
@@ -20,8 +20,8 @@ def ingest_bookings(spark: SparkSession, source_dir: str, output_dir: str | None
     weekday of the reserved slot."""
     out = output_folder(spark, "ingest_bookings", output_dir, source_dir)
     stream = file_stream(spark, source_dir, "bookings", SCHEMAS["bookings"], max_files_per_trigger)
-    run_change_log(latest_by_key(stream, ("booking_id",), "updated_at", BOOKING_COLUMNS), out)
-    return cleaning.booking_state(current_versions(spark, out, ("booking_id",)))
+    run_change_log(stream.select("booking_id", *BOOKING_COLUMNS), out)
+    return cleaning.booking_state(current_versions(spark, out, ("booking_id",), "updated_at", BOOKING_COLUMNS))
 
 
 # The batch definition the stream converges to.

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from menulytics import reports
-from menulytics.sources.tables import TABLES
+from menulytics.sources.tables import SCHEMAS, TABLES
 from menulytics.streaming.bookings import ingest_bookings
 from menulytics.streaming.order_lines import ingest_order_lines_stream, stream_daily_site_revenue
+from tests.conftest import ts, write_exports
 
 STREAMED = {"order_lines": "ingested_at", "bookings": "updated_at"}
 
@@ -133,3 +134,23 @@ def test_stream_reads_a_table_stored_as_part_files(spark, data_dir, tmp_path):
         shutil.copyfile(f"{src}/{table}.parquet", folder / f"{table}.parquet")
     final = ingest_bookings(spark, str(folder), str(tmp_path / "out"), max_files_per_trigger=2)
     assert _same(final, reports.ingest_bookings_batch(spark, src))
+
+
+def _arrive(spark, folder, name, *lines):
+    """Add a file of till lines: (line_no, order time, item, quantity, arrival day)."""
+    rows = [(1, 7, no, time, None, item, qty, None, None, ts(f"2024-03-{day:02}")) for no, time, item, qty, day in lines]
+    spark.createDataFrame(rows, SCHEMAS["order_lines"]).coalesce(1).write.parquet(f"{folder}/order_lines_{name}.parquet")
+
+
+def test_upserts_keep_no_state_per_line(spark, tmp_path):
+    # Made-up lines: line 1 is corrected, then its first version arrives again; line 2 is voided.
+    folder, out = write_exports(spark, str(tmp_path / "tables")), str(tmp_path / "lines")
+    _arrive(spark, folder, "a", (1, "2024-03-01 12:00:00", "Soup", "1", 1), (2, "2024-03-01 12:00:00", "Pie", "1", 1))
+    ingest_order_lines_stream(spark, folder, out)
+    _arrive(spark, folder, "b", (1, "2024-03-01 12:00:00", "Soup", "3", 4), (2, "2024-03-01 12:00:00", "Pie", "0", 4))
+    ingest_order_lines_stream(spark, folder, out)
+    _arrive(spark, folder, "c", (1, "2024-03-01 12:00:00", "Soup", "1", 2))
+    final = ingest_order_lines_stream(spark, folder, out)
+    assert [(r.line_no, r.item_name, r.qty) for r in final.collect()] == [(1, "Soup", 3)]
+    assert [r.item_name for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["Pie"]
+    assert not (tmp_path / "lines" / "_checkpoint" / "state").exists()
