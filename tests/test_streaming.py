@@ -154,3 +154,16 @@ def test_upserts_keep_no_state_per_line(spark, tmp_path):
     assert [(r.line_no, r.item_name, r.qty) for r in final.collect()] == [(1, "Soup", 3)]
     assert [r.item_name for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["Pie"]
     assert not (tmp_path / "lines" / "_checkpoint" / "state").exists()
+
+
+def test_daily_revenue_retracts_across_restarts_without_state(spark, tmp_path):
+    # Made-up lines: line 1 moves to another day, line 2 is voided, and old versions arrive late.
+    folder, out = write_exports(spark, str(tmp_path / "tables")), str(tmp_path / "revenue")
+    _arrive(spark, folder, "a", (1, "2024-03-01 12:00:00", "Soup", "1", 2), (2, "2024-03-01 12:00:00", "Pie", "5", 2))
+    first = stream_daily_site_revenue(spark, folder, out).collect()
+    assert [(str(r.sale_date), r.lines, r.units) for r in first] == [("2024-03-01", 2, 6)]
+    _arrive(spark, folder, "b", (1, "2024-03-02 12:00:00", "Soup", "3", 4), (2, "2024-03-01 12:00:00", "Pie", "0", 4))
+    _arrive(spark, folder, "c", (1, "2024-03-01 12:00:00", "Soup", "9", 1), (3, "2024-03-02 12:00:00", "Pie", "2", 1))
+    last = stream_daily_site_revenue(spark, folder, out).collect()
+    assert [(str(r.sale_date), r.lines, r.units) for r in last] == [("2024-03-02", 2, 5)]
+    assert not (tmp_path / "revenue" / "_checkpoint" / "state").exists()
