@@ -10,6 +10,9 @@ def demand_forecast(clean_lines: DataFrame, menu: DataFrame, days: int = 28, lea
     """Daily units of every menu item for the ``days`` after its site's last
     order date, and for the last ``days`` up to it as a test.
 
+    The lines are read several times; lines already summed per item and date
+    give the same forecasts for less work.
+
     A forecast is the item's mean on that weekday, drawn towards its mean over all
     days as if ``weight`` more such weekdays had brought that: a few quiet weeks
     then say less than many.  Dates without a sale count as 0.  Test dates are

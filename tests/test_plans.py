@@ -49,3 +49,8 @@ def test_item_reports_never_copy_the_till_lines(spark, sample):
     new = [name for name in files.list() if name not in before and name.startswith("menulytics-")]
     written = [sorted(spark._jvm.java.io.File(f"{files.getPath()}/{name}/clean").list()) for name in new]
     assert written == [["clean_menu", "cost_waste", "item_days"]] * 2
+
+
+def test_forecasts_start_from_written_item_days(spark, sample):
+    plan = _plan(reports.demand_forecast(spark, sample))
+    assert not [line for line in plan.splitlines() if "FileScan parquet" in line and "order_id" in line]
