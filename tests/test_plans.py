@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from menulytics import reports
+from menulytics.operators import timeline
 
 
 def _plan(df) -> str:
@@ -54,3 +55,9 @@ def test_item_reports_never_copy_the_till_lines(spark, sample):
 def test_forecasts_start_from_written_item_days(spark, sample):
     plan = _plan(reports.demand_forecast(spark, sample))
     assert not [line for line in plan.splitlines() if "FileScan parquet" in line and "order_id" in line]
+
+
+def test_dayparts_choose_sites_after_summing_lines(spark):
+    lines = spark.createDataFrame([], "site_id long, order_ts timestamp_ntz, order_id long, line_revenue double, line_gp_after_waste double")
+    timed = spark.createDataFrame([], "site_id long, has_date_only boolean")
+    assert "LeftSemi" not in _plan(timeline.daypart_performance(lines, timed))
