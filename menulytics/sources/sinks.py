@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Quoted text may hold line breaks, so a CSV file is read back by one task; this keeps files small.
+CSV_RECORDS_PER_FILE = 500_000
+
+
 def flatten_arrays(df: DataFrame, sep: str = ", ") -> DataFrame:
     """Array columns joined into text, for formats without arrays."""
     cols = []
@@ -25,7 +29,8 @@ def flatten_arrays(df: DataFrame, sep: str = ", ") -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    flatten_arrays(df).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (flatten_arrays(df).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("maxRecordsPerFile", CSV_RECORDS_PER_FILE).csv(path))
     return _count(df.sparkSession, path, "csv")
 
 

@@ -79,3 +79,11 @@ def test_quoted_text_and_overlong_rows(spark, tmp_path):
     (tmp_path / "menu.csv").write_bytes(b'Item,Price\n"Fish, ""fresh""\nand chips",9\nSoup,6,\nStew,7,8,9\n"a,b",1\n')
     assert [(r.Item, r.Price) for r in read_table(spark, str(tmp_path / "menu.csv")).collect()] == [
         ('Fish, "fresh"\nand chips', "9"), ("a,b", "1")]
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    from menulytics.sources import sinks
+    monkeypatch.setattr(sinks, "CSV_RECORDS_PER_FILE", 2)
+    rows = spark.createDataFrame([(i, f"two\nlines {i}") for i in range(5)], "id long, note string").coalesce(1)
+    assert sinks.write_csv(rows, str(tmp_path / "notes")) == 5
+    assert len(list((tmp_path / "notes").glob("*.csv"))) == 3
