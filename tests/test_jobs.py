@@ -168,3 +168,20 @@ def test_menu_price_history_on_made_up_exports(spark, tmp_path):
     pie = rows[("Pie", second)]
     assert (pie.previous_price, pie.sell_price, pie.previous_gp_per_unit, pie.gp_per_unit) == (12.0, 13.0, 8.0, 9.0)
     assert rows[("Tea", second)].previous_price is None
+
+
+def test_full_site_analysis_cleans_the_till_lines_once(spark, data_dir, tmp_path):
+    from menulytics.plans.analysis import ChainAnalysis
+    from menulytics.plans.site_analysis import analyze_sites
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    a = ChainAnalysis(spark, f"{data_dir}/sf0.001")
+    lines = a.order_lines.count()
+    a.use("order_lines", a.order_lines.where(counted("line_no")))
+    analyze_sites(a, str(tmp_path / "out")).collect()
+    assert read.value == lines
